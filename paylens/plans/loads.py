@@ -23,6 +23,7 @@ from paylens.operators.cleaning import (ANSWER_COLUMNS, CLEAN_COLUMNS, CORE_COLU
 from paylens.operators.lookups import resolve_current_rate
 from paylens.operators.reports import (salary_by_experience, salary_by_title,
                                        salary_by_work_setting)
+from paylens.plans.sql_cleaning import KEPT, PREPARED, WIDE_KEPT, parsed_rate
 from paylens.session import new_run_dir
 from paylens.sources.store import STORED_TABLE, conform_table, query_table, read_stored, \
     table_columns, write_table
@@ -130,7 +131,8 @@ def append_batch_load(spark: SparkSession, tables_dir: str, target: str | None =
     ledger = ledger or f"{run}/completed_batches"
     raw = read_table(spark, tables_dir, "pay_records")
     append_batches(raw, target, ledger, "batch_id", rate, batches_per_commit)
-    return read_stored(spark, target).select("batch_id", *CLEAN_COLUMNS)
+    stored = read_stored(spark, target)
+    return stored.select(F.col("batch_id").cast(raw.schema["batch_id"].dataType), *CLEAN_COLUMNS)
 
 
 def batch_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,3 +195,67 @@ def stored_table_query(spark: SparkSession, tables_dir: str, sql: str = SAMPLE_S
     path = _target(spark, "stored-query", None)
     salary_clean_load(spark, tables_dir, path)
     return query_table(spark, path, sql)
+
+
+# Reference SQL (DuckDB) for the loads, used by the test suite.
+SALARY_CLEAN_LOAD_SQL = "WITH " + KEPT + """
+SELECT job_title, salary_in_usd, experience_level, work_setting, salary_in_eur FROM kept"""
+
+SALARY_CLEAN_LOAD_WIDE_SQL = "WITH " + WIDE_KEPT + " SELECT * FROM wide"
+
+REJECTED_ROWS_REPORT_SQL = "WITH " + PREPARED + """,
+f AS (SELECT quantile_cont(salary_in_usd, 0.05) AS p05, quantile_cont(salary_in_usd, 0.95) AS p95 FROM prep),
+r AS (
+  SELECT p.row_id, p.raw_salary_in_usd,
+    CASE WHEN p.raw_salary_in_usd IS NULL THEN 'missing_salary'
+         WHEN p.salary_in_usd IS NULL THEN 'unparsable_salary'
+         WHEN NOT (p.salary_in_usd BETWEEN f.p05 - 1.5 * (f.p95 - f.p05) AND f.p95 + 1.5 * (f.p95 - f.p05))
+           THEN 'outlier'
+         WHEN p.job_title IS NULL THEN 'missing_title' END AS reason
+  FROM prep p, f)
+SELECT * FROM r WHERE reason IS NOT NULL"""
+
+_BATCH_FENCE = """,
+bf AS (SELECT batch_id, quantile_cont(salary_in_usd, 0.05) AS p05, quantile_cont(salary_in_usd, 0.95) AS p95
+       FROM prep GROUP BY batch_id),
+tagged AS (
+  SELECT p.*, CASE WHEN p.raw_salary_in_usd IS NULL THEN 'missing_salary'
+         WHEN p.salary_in_usd IS NULL THEN 'unparsable_salary'
+         WHEN b.p05 IS NULL OR NOT (p.salary_in_usd BETWEEN b.p05 - 1.5 * (b.p95 - b.p05)
+                                    AND b.p95 + 1.5 * (b.p95 - b.p05)) THEN 'outlier'
+         WHEN p.job_title IS NULL THEN 'missing_title' END AS reason
+  FROM prep p LEFT JOIN bf b USING (batch_id))"""
+
+BATCH_LOAD_AUDIT_SQL = "WITH " + PREPARED + _BATCH_FENCE + """
+SELECT batch_id, count(*) AS raw_rows, count(*) FILTER (WHERE reason IS NULL) AS kept_rows,
+       count(*) FILTER (WHERE reason = 'missing_salary') AS missing_salary,
+       count(*) FILTER (WHERE reason = 'unparsable_salary') AS unparsable_salary,
+       count(*) FILTER (WHERE reason = 'outlier') AS outlier,
+       count(*) FILTER (WHERE reason = 'missing_title') AS missing_title,
+       count(*) - count(DISTINCT row_id) AS repeated_rows
+FROM tagged GROUP BY batch_id"""
+
+APPEND_BATCH_LOAD_SQL = "WITH " + PREPARED + _BATCH_FENCE + """
+SELECT batch_id, job_title, salary_in_usd, experience_level, work_setting,
+       salary_in_usd * 0.94::DOUBLE AS salary_in_eur
+FROM tagged WHERE reason IS NULL"""
+
+VALIDATED_CLEAN_LOAD_SQL = "WITH " + KEPT + """
+SELECT count(*) AS rows,
+       count(*) FILTER (WHERE job_title IS NULL OR salary_in_usd IS NULL OR experience_level IS NULL)
+         AS null_violations,
+       count(*) FILTER (WHERE salary_in_usd <= 0) AS nonpositive_violations,
+       (count(*) FILTER (WHERE job_title IS NULL OR salary_in_usd IS NULL OR experience_level IS NULL) = 0
+        AND count(*) FILTER (WHERE salary_in_usd <= 0) = 0) AS is_valid
+FROM kept"""
+
+STORED_TABLE_COLUMNS_SQL = """
+SELECT * FROM (VALUES (1, 'job_title'), (2, 'salary_in_usd'), (3, 'experience_level'),
+                      (4, 'work_setting'), (5, 'salary_in_eur')) AS t(position, column_name)"""
+
+SALARY_ETL_RUN_SQL = "WITH " + KEPT + f""",
+latest AS (SELECT * FROM rate_responses ORDER BY fetched_at DESC, response_id DESC LIMIT 1),
+settled AS (SELECT coalesce(max({parsed_rate()}), 0.94::DOUBLE) AS rate FROM latest)
+SELECT k.job_title, k.salary_in_usd, k.experience_level, k.work_setting, k.salary_in_usd * s.rate AS salary_in_eur,
+       s.rate
+FROM kept k, settled s"""

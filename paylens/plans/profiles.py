@@ -13,6 +13,7 @@ from paylens.operators.cleaning import (CLEAN_COLUMNS, CORE_COLUMNS, PRESET_TEXT
                                         prepare_answers)
 from paylens.operators.dedupe import redelivery_dedupe as dedupe
 from paylens.plans.loads import clean_rows
+from paylens.plans.sql_cleaning import KEPT, PREPARED, clean as _c, nz as _nz, num as _num
 from paylens.sources.tables import read_answers, read_table
 
 ARRIVAL = ["received_at", "row_id"]
@@ -119,3 +120,86 @@ def clean_dataframe_preset(spark: SparkSession, tables_dir: str) -> DataFrame:
 def redelivery_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """pay_records with lines delivered twice removed (one row per row_id)."""
     return dedupe(read_table(spark, tables_dir, "pay_records"))
+
+
+# Reference SQL (DuckDB) for the profiles, used by the test suite.
+
+ROW_COUNTS_SQL = "WITH " + KEPT + """
+SELECT 'raw' AS stage, count(*) AS rows FROM pay_records
+UNION ALL SELECT 'clean', count(*) FROM kept"""
+
+DESCRIBE_SALARY_SQL = "WITH " + PREPARED + """
+SELECT 'salary_in_usd' AS column_name, count(salary_in_usd) AS count, avg(salary_in_usd) AS mean,
+       stddev_samp(salary_in_usd) AS stddev, min(salary_in_usd) AS min,
+       quantile_cont(salary_in_usd, 0.25) AS p25, quantile_cont(salary_in_usd, 0.5) AS p50,
+       quantile_cont(salary_in_usd, 0.75) AS p75, max(salary_in_usd) AS max
+FROM prep"""
+
+_RAW4 = "WITH " + PREPARED.split("),\nprep AS")[0] + ")"
+MISSING_COUNTS_SQL = _RAW4 + """
+SELECT * FROM (
+  SELECT 'job_title' AS column_name, count(*) FILTER (WHERE job_title IS NULL) AS missing FROM raw
+  UNION ALL SELECT 'salary_in_usd', count(*) FILTER (WHERE salary_in_usd IS NULL) FROM raw
+  UNION ALL SELECT 'experience_level', count(*) FILTER (WHERE experience_level IS NULL) FROM raw
+  UNION ALL SELECT 'work_setting', count(*) FILTER (WHERE work_setting IS NULL) FROM raw)
+WHERE missing > 0"""
+
+MISSING_COUNTS_AFTER_CLEAN_SQL = "WITH " + PREPARED + """,
+fence AS (SELECT quantile_cont(salary_in_usd, 0.05) AS p05, quantile_cont(salary_in_usd, 0.95) AS p95 FROM prep),
+fenced AS (SELECT p.*, p.salary_in_usd * 0.94::DOUBLE AS salary_in_eur FROM prep p, fence f
+           WHERE p.salary_in_usd BETWEEN f.p05 - 1.5 * (f.p95 - f.p05) AND f.p95 + 1.5 * (f.p95 - f.p05))
+SELECT * FROM (
+  SELECT 'job_title' AS column_name, count(*) FILTER (WHERE job_title IS NULL) AS missing FROM fenced
+  UNION ALL SELECT 'salary_in_usd', count(*) FILTER (WHERE salary_in_usd IS NULL) FROM fenced
+  UNION ALL SELECT 'experience_level', count(*) FILTER (WHERE experience_level IS NULL) FROM fenced
+  UNION ALL SELECT 'work_setting', count(*) FILTER (WHERE work_setting IS NULL) FROM fenced
+  UNION ALL SELECT 'salary_in_eur', count(*) FILTER (WHERE salary_in_eur IS NULL) FROM fenced)
+WHERE missing > 0"""
+
+PREVIEW_ROWS_SQL = _RAW4 + """
+SELECT CAST(row_number() OVER (ORDER BY received_at, row_id) AS INTEGER) AS position,
+       job_title, salary_in_usd, experience_level, work_setting
+FROM raw ORDER BY received_at, row_id LIMIT 3"""
+
+PREVIEW_CLEAN_SQL = "WITH " + KEPT + """
+SELECT CAST(row_number() OVER (ORDER BY received_at, row_id) AS INTEGER) AS position,
+       job_title, salary_in_usd, experience_level, work_setting, salary_in_eur
+FROM kept ORDER BY received_at, row_id LIMIT 3"""
+
+TEXT_CARDINALITY_SQL = _RAW4 + """
+SELECT 'job_title' AS column_name, count(DISTINCT job_title) AS distinct_values FROM raw
+UNION ALL SELECT 'experience_level', count(DISTINCT experience_level) FROM raw
+UNION ALL SELECT 'work_setting', count(DISTINCT work_setting) FROM raw"""
+
+SMALL_DOMAINS_SQL = _RAW4 + """,
+pairs AS (
+  SELECT DISTINCT 'job_title' AS column_name, job_title AS value FROM raw WHERE job_title IS NOT NULL
+  UNION SELECT DISTINCT 'experience_level', experience_level FROM raw WHERE experience_level IS NOT NULL
+  UNION SELECT DISTINCT 'work_setting', work_setting FROM raw WHERE work_setting IS NOT NULL)
+SELECT column_name, list_sort(list(value)) AS "values" FROM pairs
+GROUP BY column_name HAVING count(*) < 10"""
+
+VALIDATE_RAW_INPUT_SQL = _RAW4 + f""",
+v AS (SELECT job_title, experience_level, {_num('salary_in_usd')} AS s FROM raw)
+SELECT count(*) AS rows,
+       count(*) FILTER (WHERE job_title IS NULL OR s IS NULL OR experience_level IS NULL) AS null_violations,
+       count(*) FILTER (WHERE s IS NULL OR s <= 0) AS nonpositive_violations,
+       (count(*) FILTER (WHERE job_title IS NULL OR s IS NULL OR experience_level IS NULL) = 0
+        AND count(*) FILTER (WHERE s IS NULL OR s <= 0) = 0) AS is_valid
+FROM v"""
+
+OUTLIER_BOUNDS_SQL = "WITH " + PREPARED + """,
+f AS (SELECT quantile_cont(salary_in_usd, 0.05) AS p05, quantile_cont(salary_in_usd, 0.95) AS p95 FROM prep)
+SELECT p05, p95, p05 - 1.5 * (p95 - p05) AS lower, p95 + 1.5 * (p95 - p05) AS upper FROM f"""
+
+_YEAR = _num(_nz("work_year"))
+COERCE_WORK_YEAR_SQL = f"""
+SELECT row_id, CASE WHEN {_YEAR} = floor({_YEAR}) THEN CAST({_YEAR} AS BIGINT) END AS work_year
+FROM pay_records"""
+
+CLEAN_DATAFRAME_PRESET_SQL = f"""
+SELECT row_id, {_c(_nz('job_title'))} AS job_title, {_c(_nz('job_category'))} AS job_category,
+       {_c(_nz('experience_level'))} AS experience_level, {_c(_nz('work_setting'))} AS work_setting
+FROM pay_records"""
+
+REDELIVERY_DEDUPE_SQL = "SELECT DISTINCT * FROM pay_records"

@@ -9,6 +9,8 @@ from paylens.functions.numbers import parse_number
 from paylens.functions.rates import parse_rate
 from paylens.operators import lookups, reports
 from paylens.plans.loads import clean_rows
+from paylens.plans.reports import _SETTING_STATS
+from paylens.plans.sql_cleaning import INTERVALS, KEPT, clean, money, num, nz, parsed_rate
 from paylens.sources.tables import read_answers, read_table
 
 
@@ -84,3 +86,62 @@ def salary_by_work_setting_localised(spark: SparkSession, tables_dir: str, local
     settings = clean.select("work_setting").distinct()
     labelled = lookups.translate_labels(settings, labels, locale)
     return reports.salary_by_work_setting_localised(clean, labelled)
+
+
+# Reference SQL (DuckDB) for the rate and label jobs, used by the test suite.
+PARSE_RATE_RESPONSES_SQL = f"SELECT response_id, fetched_at, {parsed_rate()} AS rate FROM rate_responses"
+
+RESOLVE_CURRENT_RATE_SQL = f"""
+WITH latest AS (SELECT * FROM rate_responses ORDER BY fetched_at DESC, response_id DESC LIMIT 1),
+one AS (SELECT 1 AS k)
+SELECT l.response_id, l.fetched_at, coalesce({parsed_rate('l.status_code', 'l.body')}, 0.94::DOUBLE) AS rate,
+       CASE WHEN {parsed_rate('l.status_code', 'l.body')} IS NOT NULL THEN 'live' ELSE 'fallback' END AS source
+FROM one LEFT JOIN latest l ON true"""
+
+RATE_VALIDITY_INTERVALS_SQL = "WITH " + INTERVALS + " SELECT * FROM intervals"
+
+RATE_REPLY_HEALTH_SQL = f"""
+WITH p AS (SELECT fetched_at, status_code, {parsed_rate()} AS rate FROM rate_responses)
+SELECT CAST(fetched_at AS DATE) AS day, count(*) AS replies, count(rate) AS successful,
+       count(*) FILTER (WHERE status_code <> 200) AS failed_status,
+       count(*) FILTER (WHERE status_code = 200 AND rate IS NULL) AS failed_body
+FROM p GROUP BY 1 ORDER BY 1"""
+
+_ASOF_ROWS = f"""
+rows_ AS (SELECT row_id, reported_at, {num(nz('salary_in_usd'))} AS salary_in_usd FROM pay_records),
+conv AS (
+  SELECT r.row_id, r.reported_at, r.salary_in_usd, coalesce(i.rate, 0.94::DOUBLE) AS rate,
+         i.rate IS NOT NULL AS fresh
+  FROM rows_ r LEFT JOIN intervals i ON r.reported_at >= i.valid_from AND r.reported_at < i.valid_to)"""
+
+CONVERT_ASOF_RATE_SQL = "WITH " + INTERVALS + "," + _ASOF_ROWS + """
+SELECT row_id, reported_at, salary_in_usd, rate, salary_in_usd * rate AS salary_in_eur FROM conv"""
+
+ASOF_RATE_COVERAGE_SQL = "WITH " + INTERVALS + "," + _ASOF_ROWS + """
+SELECT count(*) AS rows, count(*) FILTER (WHERE fresh) AS fresh_rows,
+       count(*) FILTER (WHERE NOT fresh) AS fallback_rows,
+       count(*) FILTER (WHERE reported_at IS NULL) AS null_time_rows
+FROM conv"""
+
+SALARY_BY_TITLE_ASOF_SQL = "WITH " + INTERVALS + "," + KEPT + f""",
+kc AS (SELECT k.job_title, k.salary_in_usd * coalesce(i.rate, 0.94::DOUBLE) AS salary_in_eur
+       FROM kept k LEFT JOIN intervals i ON k.reported_at >= i.valid_from AND k.reported_at < i.valid_to)
+SELECT CAST(row_number() OVER (ORDER BY avg_salary_eur DESC, job_title) AS INTEGER) AS position,
+       job_title, avg_salary_eur, total
+FROM (SELECT job_title, {money('avg(salary_in_eur)')} AS avg_salary_eur, count(*) AS total
+      FROM kc GROUP BY job_title)
+ORDER BY avg_salary_eur DESC, job_title LIMIT 10"""
+
+_SETTING_KEY = f"replace({clean(nz('work_setting'))}, '-', '_')"
+_DICT = "dict AS (SELECT key, min(label) AS label FROM label_translations WHERE locale = 'fr' GROUP BY key)"
+
+TRANSLATE_SETTING_LABELS_SQL = f"""
+WITH {_DICT}, r AS (SELECT row_id, work_setting, {_SETTING_KEY} AS setting_key FROM pay_records)
+SELECT r.row_id, r.work_setting, r.setting_key, d.label FROM r LEFT JOIN dict d ON r.setting_key = d.key"""
+
+SALARY_BY_WORK_SETTING_LOCALISED_SQL = "WITH " + KEPT + _SETTING_STATS + f""",
+{_DICT}
+SELECT st.work_setting, d.label AS mode_travail, salaire_moyen, salaire_min, salaire_max, ecart_type,
+       nombre_postes, moy_senior, moy_mid, moy_entry, pourcentage_postes
+FROM st LEFT JOIN dict d ON replace({clean(nz('st.work_setting'))}, '-', '_') = d.key
+ORDER BY salaire_moyen DESC"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paylens.operators import reports
 from paylens.plans.loads import clean_rows, wide_rows
+from paylens.plans.sql_cleaning import KEPT, WIDE_KEPT, money as _m, whole as _w
 
 
 def salary_by_title(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -81,3 +82,93 @@ def salary_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 def salary_by_title_wide(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Ten best-paid titles after the wide cleaning."""
     return reports.salary_by_title(wide_rows(spark, tables_dir), k)
+
+
+# Reference SQL (DuckDB) for the reports, used by the test suite.
+
+_TOP = """
+SELECT CAST(row_number() OVER (ORDER BY avg_salary_eur DESC, job_title) AS INTEGER) AS position,
+       job_title, avg_salary_eur, total
+FROM (SELECT job_title, {avg} AS avg_salary_eur, count(*) AS total FROM {src} GROUP BY job_title)
+ORDER BY avg_salary_eur DESC, job_title LIMIT 10"""
+
+SALARY_BY_TITLE_SQL = "WITH " + KEPT + _TOP.format(avg=_m("avg(salary_in_eur)"), src="kept")
+SALARY_BY_TITLE_WIDE_SQL = "WITH " + WIDE_KEPT + _TOP.format(avg=_m("avg(salary_in_eur)"), src="wide")
+
+_SPREAD = (f"{_m('avg(salary_in_eur)')} AS salaire_moyen, {_m('min(salary_in_eur)')} AS salaire_min, "
+           f"{_m('max(salary_in_eur)')} AS salaire_max, {_m('stddev_samp(salary_in_eur)')} AS ecart_type, "
+           f"count(*) AS nombre_postes")
+_RANK = ("CAST(CASE experience_level WHEN 'entry' THEN 1 WHEN 'mid' THEN 2 WHEN 'senior' THEN 3 "
+         "WHEN 'executive' THEN 4 ELSE 5 END AS INTEGER)")
+
+SALARY_BY_EXPERIENCE_SQL = "WITH " + KEPT + f"""
+SELECT experience_level, {_SPREAD}, {_RANK} AS sort_rank
+FROM kept GROUP BY experience_level ORDER BY sort_rank, experience_level"""
+
+_SETTING_STATS = f""",
+s AS (
+  SELECT work_setting, {_SPREAD},
+    {_m("avg(CASE WHEN experience_level = 'senior' THEN salary_in_eur END)")} AS moy_senior,
+    {_m("avg(CASE WHEN experience_level = 'mid' THEN salary_in_eur END)")} AS moy_mid,
+    {_m("avg(CASE WHEN experience_level = 'entry' THEN salary_in_eur END)")} AS moy_entry
+  FROM kept GROUP BY work_setting),
+t AS (SELECT sum(nombre_postes) AS total FROM s),
+st AS (SELECT s.*, CAST(CAST((20000 * s.nombre_postes + t.total) // (2 * t.total) AS DECIMAL(18,0)) / 100
+                      AS DECIMAL(5,2)) AS pourcentage_postes FROM s, t)"""
+
+SALARY_BY_WORK_SETTING_SQL = "WITH " + KEPT + _SETTING_STATS + """
+SELECT CASE work_setting WHEN 'Remote' THEN 'Télétravail' WHEN 'In-person' THEN 'Présentiel'
+            WHEN 'Hybrid' THEN 'Hybride' END AS mode_travail,
+       salaire_moyen, salaire_min, salaire_max, ecart_type, nombre_postes, moy_senior, moy_mid, moy_entry,
+       pourcentage_postes
+FROM st ORDER BY salaire_moyen DESC"""
+
+EXPERIENCE_SUMMARY_SQL = "WITH " + KEPT + f"""
+SELECT experience_level, {_w('avg(salary_in_eur)')} AS avg_salary, count(*) AS count
+FROM kept GROUP BY experience_level ORDER BY avg_salary DESC"""
+
+WORK_SETTING_DISTRIBUTION_SQL = "WITH " + KEPT + f"""
+SELECT work_setting, count(*) AS count, {_w('avg(salary_in_eur)')} AS avg_salary
+FROM kept GROUP BY work_setting"""
+
+TOP_TITLES_PER_SETTING_SQL = "WITH " + KEPT + f""",
+g AS (SELECT work_setting, job_title, {_m('avg(salary_in_eur)')} AS avg_salary_eur, count(*) AS total
+      FROM kept GROUP BY work_setting, job_title),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY work_setting ORDER BY avg_salary_eur DESC, job_title)
+                     AS INTEGER) AS position FROM g)
+SELECT work_setting, position, job_title, avg_salary_eur, total FROM r WHERE position <= 10"""
+
+LEVEL_SETTING_MATRIX_SQL = "WITH " + KEPT + f"""
+SELECT work_setting, experience_level, count(*) AS count, {_m('avg(salary_in_eur)')} AS avg_salary_eur
+FROM kept GROUP BY work_setting, experience_level"""
+
+
+def _pay_by_sql(keys: str, ordered: bool) -> str:
+    order = " ORDER BY avg_salary_eur DESC" if ordered else ""
+    return "WITH " + WIDE_KEPT + f"""
+SELECT {keys}, count(*) AS count, {_m('avg(salary_in_eur)')} AS avg_salary_eur,
+       {_m('min(salary_in_eur)')} AS min_salary_eur, {_m('max(salary_in_eur)')} AS max_salary_eur
+FROM wide GROUP BY {keys}{order}"""
+
+
+PAY_BY_YEAR_LEVEL_SQL = _pay_by_sql("work_year, experience_level", False)
+SALARY_BY_LOCATION_SQL = _pay_by_sql("company_location", True)
+SALARY_BY_COMPANY_SIZE_SQL = _pay_by_sql("company_size", False)
+SALARY_BY_CATEGORY_SQL = _pay_by_sql("job_category", True)
+
+
+def _show(e: str) -> str:
+    t = f"CAST(trunc({e}) AS BIGINT)"
+    return f"(CASE WHEN {t} >= 0 THEN ' ' ELSE '' END || CAST({t} AS VARCHAR) || '€')"
+
+
+FORMAT_TITLE_REPORT_SQL = f"""
+SELECT position, '📊 ' || job_title || ': ' || {_show('avg_salary_eur')} || ' (Nombre de postes: '
+       || CAST(total AS VARCHAR) || ')' AS line
+FROM ({SALARY_BY_TITLE_SQL}) ORDER BY position"""
+
+FORMAT_EXPERIENCE_REPORT_SQL = f"""
+SELECT upper(experience_level) AS niveau, {_show('salaire_moyen')} AS salaire_moyen,
+       {_show('salaire_min')} || ' - ' || {_show('salaire_max')} AS fourchette,
+       {_show('ecart_type')} AS ecart_type, nombre_postes, sort_rank
+FROM ({SALARY_BY_EXPERIENCE_SQL})"""

@@ -18,7 +18,10 @@ from paylens.operators.cleaning import CORE_COLUMNS, DEFAULT_RATE, convert_curre
 STREAM_COLUMNS = ("row_id", "received_at", "reported_at")
 CLEAN_STREAM_COLUMNS = ("row_id", "received_at", "reported_at", "job_title", "salary_in_usd",
                         "experience_level", "work_setting", "salary_in_eur")
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -37,12 +40,12 @@ def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
 
 def event_time(ts: Column) -> Column:
     """A TIMESTAMP for a wall-clock TIMESTAMP_NTZ, read as UTC (watermarks need one)."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", EPOCH, ts))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), ts))
 
 
 def wall_clock(ts: Column) -> Column:
     """Back from ``event_time`` to the TIMESTAMP_NTZ wall clock."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), EPOCH)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _epoch())
 
 
 def clean_stream(stream: DataFrame, rate=DEFAULT_RATE) -> tuple[DataFrame, DataFrame]:

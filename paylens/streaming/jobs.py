@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from paylens.functions.money import money
 from paylens.operators import lookups, reports
+from paylens.plans.sql_cleaning import INTERVALS, PREPARED, money as sql_money
 from paylens.session import new_run_dir
 from paylens.sources.tables import table_path
 from paylens.streaming.ingest import (CLEAN_STREAM_COLUMNS, clean_stream, event_time, file_stream,
@@ -171,3 +172,35 @@ def streaming_asof_conversion(spark: SparkSession, tables_dir: str) -> DataFrame
     run_batches(tagged, handle, f"{run}/checkpoints/asof", "append").awaitTermination()
     return _latest(spark, out_log, ["row_id"]).select(
         "row_id", "reported_at", "salary_in_usd", "rate", "salary_in_eur")
+
+
+# Reference SQL (DuckDB) for the final results of the streaming jobs.
+_STREAM_CLEAN = PREPARED + """,
+sclean AS (
+  SELECT DISTINCT row_id, received_at, reported_at, job_title, salary_in_usd, experience_level, work_setting,
+         salary_in_usd * 0.94::DOUBLE AS salary_in_eur
+  FROM prep WHERE job_title IS NOT NULL AND salary_in_usd IS NOT NULL)"""
+
+STREAMING_CLEAN_INGEST_SQL = "WITH " + _STREAM_CLEAN + " SELECT * FROM sclean"
+
+STREAMING_SETTING_COUNTS_SQL = "WITH " + _STREAM_CLEAN + """
+SELECT work_setting, count(*) AS count, avg(salary_in_eur) AS avg_salary_eur FROM sclean GROUP BY work_setting"""
+
+STREAMING_TOP_TITLES_SQL = "WITH " + _STREAM_CLEAN + f"""
+SELECT CAST(row_number() OVER (ORDER BY avg_salary_eur DESC, job_title) AS INTEGER) AS position,
+       job_title, avg_salary_eur, total
+FROM (SELECT job_title, {sql_money('avg(salary_in_eur)')} AS avg_salary_eur, count(*) AS total
+      FROM sclean GROUP BY job_title)
+ORDER BY avg_salary_eur DESC, job_title LIMIT 10"""
+
+STREAMING_DAILY_PAY_SQL = "WITH " + _STREAM_CLEAN + """
+SELECT date_trunc('day', reported_at) AS window_start, date_trunc('day', reported_at) + INTERVAL 1 DAY AS window_end,
+       experience_level, count(*) AS count, avg(salary_in_eur) AS avg_salary_eur
+FROM sclean
+WHERE reported_at IS NOT NULL AND NOT (received_at > reported_at + INTERVAL 7 DAY)
+GROUP BY 1, 2, 3"""
+
+STREAMING_ASOF_CONVERSION_SQL = "WITH " + INTERVALS + "," + _STREAM_CLEAN + """
+SELECT c.row_id, c.reported_at, c.salary_in_usd, coalesce(i.rate, 0.94::DOUBLE) AS rate,
+       c.salary_in_usd * coalesce(i.rate, 0.94::DOUBLE) AS salary_in_eur
+FROM sclean c LEFT JOIN intervals i ON c.reported_at >= i.valid_from AND c.reported_at < i.valid_to"""
