@@ -39,4 +39,4 @@ def show_amount(c: Column | str) -> Column:
     48566.67 shows as ' 48566€' and -12.5 as '-12€'.  Null stays null.
     """
     whole = _col(c).cast(DecimalType(38, 6)).cast("bigint")
-    return F.concat(F.format_string("% d", whole), F.lit("€"))
+    return F.when(whole.isNotNull(), F.concat(F.format_string("% d", whole), F.lit("€")))

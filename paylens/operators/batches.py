@@ -23,7 +23,7 @@ from pyspark.sql.utils import AnalysisException
 
 from paylens.operators.cleaning import (CLEAN_COLUMNS, CORE_COLUMNS, DEFAULT_RATE, FENCE_K,
                                         LOWER_Q, UPPER_Q, convert_currency, drop_missing,
-                                        prepare_answers)
+                                        prepare_staged)
 from paylens.operators.quantiles import grouped_exact_quantiles
 
 log = logging.getLogger("paylens")
@@ -46,27 +46,30 @@ def rejection_reason(raw_amount: Column, amount: Column, title: Column,
             .when(title.isNull(), F.lit("missing_title")))
 
 
-def with_batch_bounds(raw: DataFrame, key: str = "batch_id", keep: Sequence[str] = ()) -> DataFrame:
+def with_batch_bounds(raw: DataFrame, key: str = "batch_id", keep: Sequence[str] = (),
+                      stage_path: str | None = None) -> DataFrame:
     """Prepared rows (tokens null, text cleaned, amount parsed) with their batch's bounds.
 
     The raw dollar text is kept as ``raw_salary_in_usd``.
     """
     frame = raw.select(key, *keep, *CORE_COLUMNS).withColumn("raw_salary_in_usd", F.col("salary_in_usd"))
-    prepared = prepare_answers(frame)
+    prepared = prepare_staged(frame, stage_path)
     bounds = batch_bounds(prepared, key)
     return prepared.join(bounds, key, "left")
 
 
-def clean_by_batch(raw: DataFrame, key: str = "batch_id", rate=DEFAULT_RATE) -> DataFrame:
+def clean_by_batch(raw: DataFrame, key: str = "batch_id", rate=DEFAULT_RATE,
+                   stage_path: str | None = None) -> DataFrame:
     """The standard cleaning run separately for every batch: key + clean columns."""
-    bounded = with_batch_bounds(raw, key)
+    bounded = with_batch_bounds(raw, key, stage_path=stage_path)
     kept = bounded.where(F.col("salary_in_usd").between(F.col("lower"), F.col("upper")))
     return drop_missing(convert_currency(kept, rate)).select(key, *CLEAN_COLUMNS)
 
 
-def audit_batches(raw: DataFrame, key: str = "batch_id", id_column: str = "row_id") -> DataFrame:
+def audit_batches(raw: DataFrame, key: str = "batch_id", id_column: str = "row_id",
+                  stage_path: str | None = None) -> DataFrame:
     """Per batch: raw rows, kept rows, drops by first reason, repeated rows."""
-    bounded = with_batch_bounds(raw, key, keep=[id_column])
+    bounded = with_batch_bounds(raw, key, keep=[id_column], stage_path=stage_path)
     reason = rejection_reason(F.col("raw_salary_in_usd"), F.col("salary_in_usd"), F.col("job_title"),
                               F.col("lower"), F.col("upper"))
     tagged = bounded.withColumn("reason", reason)
@@ -87,7 +90,7 @@ def completed_batches(spark: SparkSession, ledger: str) -> set:
 
 def append_batches(raw: DataFrame, target: str, ledger: str, key: str = "batch_id",
                    rate=DEFAULT_RATE, batches_per_commit: int = 100,
-                   only: Sequence | None = None) -> list:
+                   only: Sequence | None = None, stage_dir: str | None = None) -> list:
     """Load pending batches, in key order, into ``target``; returns those loaded.
 
     ``target`` is partitioned by ``key``.  Each commit writes a group of
@@ -102,7 +105,8 @@ def append_batches(raw: DataFrame, target: str, ledger: str, key: str = "batch_i
     loaded = []
     for start in range(0, len(pending), batches_per_commit):
         group = pending[start:start + batches_per_commit]
-        part = clean_by_batch(raw.where(F.col(key).isin(group)), key, rate)
+        stage_path = f"{stage_dir}/prepared-{group[0]}-{group[-1]}" if stage_dir else None
+        part = clean_by_batch(raw.where(F.col(key).isin(group)), key, rate, stage_path)
         (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(key).parquet(target))
         stamp = F.current_timestamp()

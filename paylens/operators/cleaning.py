@@ -141,15 +141,51 @@ def drop_missing(df: DataFrame, subset: Sequence[str] = REQUIRED_COLUMNS) -> Dat
     return df.dropna(subset=[c for c in subset if c in df.columns])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's cores when the input has fewer splits.
+
+    A large input already has many splits and is left alone; a source that
+    arrives in a few unsplittable pieces is repartitioned once so the text
+    parsing that follows runs in parallel.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
+def stage(df: DataFrame, path: str | None) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and read it back (no-op without a path).
+
+    Multi-pass steps (percentile fences) then read stored, typed columns
+    instead of re-parsing text, and the plan's lineage is cut.
+    """
+    if path is None:
+        return df
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def prepare_answers(df: DataFrame, text_columns: Sequence[str] = LOAD_TEXT_COLUMNS,
                     numeric_columns: Sequence[str] = ("salary_in_usd",)) -> DataFrame:
     """Missing tokens to null, text normalised and amounts parsed; no rows dropped."""
     return coerce_numeric(clean_text_columns(null_missing_tokens(df), text_columns), numeric_columns)
 
 
+def prepare_staged(frame: DataFrame, stage_path: str | None,
+                   text_columns: Sequence[str] = LOAD_TEXT_COLUMNS,
+                   numeric_columns: Sequence[str] = ("salary_in_usd",)) -> DataFrame:
+    """``prepare_answers``, written once to ``stage_path`` when one is given.
+
+    The raw rows are spread over the cores before parsing, so the text work
+    of the one staging pass runs in parallel.
+    """
+    if stage_path is None:
+        return prepare_answers(frame, text_columns, numeric_columns)
+    return stage(prepare_answers(spread(frame), text_columns, numeric_columns), stage_path)
+
+
 def clean_salaries(raw: DataFrame, rate=DEFAULT_RATE, lower: float = LOWER_Q,
                    upper: float = UPPER_Q, k: float = FENCE_K, exact: bool = True,
-                   keep: Sequence[str] = ()) -> DataFrame:
+                   keep: Sequence[str] = (), stage_path: str | None = None) -> DataFrame:
     """The standard load: raw answers -> five-column euro salary table.
 
     ``raw`` must hold job_title, salary_in_usd, experience_level and
@@ -157,10 +193,12 @@ def clean_salaries(raw: DataFrame, rate=DEFAULT_RATE, lower: float = LOWER_Q,
     null, title and level are normalised, the dollar amount is parsed and
     fenced at [p05 - 1.5d, p95 + 1.5d] (d = p95 - p05, percentiles over all
     rows), converted at ``rate`` and untitled rows dropped.  ``keep`` names
-    extra columns (ids, times) to carry through untouched.
+    extra columns (ids, times) to carry through untouched.  With
+    ``stage_path`` the prepared rows are written there once and the fence
+    passes read the stored amounts.
     """
     frame = raw.select(*keep, *CORE_COLUMNS)
-    prepared = prepare_answers(frame)
+    prepared = prepare_staged(frame, stage_path)
     fenced, fence = fence_column(prepared, "salary_in_usd", lower, upper, k, exact)
     if fence.rows is not None:
         log.info("rows before cleaning: %s; fence %s", fence.rows, fence.bounds(k))
@@ -170,7 +208,7 @@ def clean_salaries(raw: DataFrame, rate=DEFAULT_RATE, lower: float = LOWER_Q,
 
 def clean_salaries_wide(raw: DataFrame, rate=DEFAULT_RATE, lower: float = LOWER_Q,
                         upper: float = UPPER_Q, k: float = FENCE_K,
-                        keep: Sequence[str] = ()) -> DataFrame:
+                        keep: Sequence[str] = (), stage_path: str | None = None) -> DataFrame:
     """The load over every answer column.
 
     The local-currency ``salary`` is fenced first over all rows; the dollar
@@ -178,7 +216,7 @@ def clean_salaries_wide(raw: DataFrame, rate=DEFAULT_RATE, lower: float = LOWER_
     parsed to a whole number.
     """
     frame = raw.select(*keep, *ANSWER_COLUMNS)
-    prepared = prepare_answers(frame, LOAD_TEXT_COLUMNS, NUMERIC_COLUMNS)
+    prepared = prepare_staged(frame, stage_path, LOAD_TEXT_COLUMNS, NUMERIC_COLUMNS)
     after_salary, _ = fence_column(prepared, "salary", lower, upper, k)
     after_usd, _ = fence_column(after_salary, "salary_in_usd", lower, upper, k)
     out = convert_currency(coerce_year(after_usd), rate)

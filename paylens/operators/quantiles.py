@@ -5,7 +5,10 @@ distinct value into one task, which does not scale to arbitrary doubles.
 ``exact_quantiles`` gets the same answer in a few passes whose per-task
 state stays small:
 
-1. one pass computes the row count and an approximate-percentile sketch
+0. one pass counts the values; up to ``MAX_BRACKET_VALUES`` of them,
+   Spark's exact ``percentile`` (whose state is bounded by that count)
+   answers in one more pass;
+1. otherwise one pass computes an approximate-percentile sketch
    (mergeable, partial per task) around each target rank;
 2. one pass counts the values below and inside each bracket, which proves
    that the exact order statistics lie inside it (a bracket that fails the
@@ -70,50 +73,61 @@ def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float],
     probs = [float(p) for p in probs]
     x = F.col(column).cast("double")
     eps = 1.0 / accuracy
-    edges = sorted({min(1.0, max(0.0, p + s * _WIDTH * eps)) for p in probs for s in (-1, 1)})
-    first = df.agg(F.count(F.lit(1)).alias("rows"), F.count(x).alias("n"),
-                   F.percentile_approx(x, edges, accuracy).alias("q")).first()
+    first = df.agg(F.count(F.lit(1)).alias("rows"), F.count(x).alias("n")).first()
     rows, n = first["rows"], first["n"]
     if n == 0:
         out = [None] * len(probs)
         return (out, rows, n) if with_counts else out
-    sketch = dict(zip(edges, first["q"]))
     values = df.select(x.alias("x")).where(F.col("x").isNotNull())
+    if n <= max_bracket_values:
+        # At most n distinct values: Spark's exact percentile holds them all
+        # in one bounded map, in a single pass.
+        q = values.agg(F.percentile("x", probs).alias("q")).first()["q"]
+        out = [float(v) for v in q]
+        return (out, rows, n) if with_counts else out
+    edges = sorted({min(1.0, max(0.0, p + s * _WIDTH * eps)) for p in probs for s in (-1, 1)})
+    sketch = dict(zip(edges, values.agg(F.percentile_approx("x", edges, accuracy).alias("q")).first()["q"]))
 
     # Bracket [a, b] per target (None = unbounded), with counts below/inside.
     brackets = []
     for p in probs:
-        lo, hi, _ = _targets(n, p)
-        if n <= max_bracket_values:
-            brackets.append([None, None, 0, n])
-        else:
-            a = sketch[min(1.0, max(0.0, p - _WIDTH * eps))]
-            b = sketch[min(1.0, max(0.0, p + _WIDTH * eps))]
-            brackets.append([a, b, None, None])
-    for _ in range(6):
+        a = sketch[min(1.0, max(0.0, p - _WIDTH * eps))]
+        b = sketch[min(1.0, max(0.0, p + _WIDTH * eps))]
+        brackets.append([a, b, None, None])
+    for attempt in range(6):
         _count_brackets(values, brackets)
-        pending = []
-        for i, p in enumerate(probs):
-            lo, hi, _ = _targets(n, p)
-            a, b, below, inside = brackets[i]
-            if below > lo:
-                brackets[i][0] = None
-                pending.append(i)
-            if below + inside < hi + 1:
-                brackets[i][1] = None
-                pending.append(i)
-        if pending:
-            for i in pending:
-                brackets[i][2] = brackets[i][3] = None
+        if _widen_unproven(brackets, probs, n):
             continue
         wide = [i for i, br in enumerate(brackets) if br[3] > max_bracket_values]
-        if not wide:
+        if not wide or attempt == 5:
             break
         for i in wide:
             _narrow(values, brackets[i], n, probs[i], accuracy)
+    # A bracket left unproven is widened until its counts prove it.
+    for _ in range(3):
+        _count_brackets(values, brackets)
+        if not _widen_unproven(brackets, probs, n):
+            break
     return _finish(values, brackets, probs, n, rows, with_counts)
 
 
+def _widen_unproven(brackets: list, probs: Sequence[float], n: int) -> bool:
+    """Open the side of each bracket its counts do not prove; True if any moved."""
+    changed = False
+    for i, p in enumerate(probs):
+        lo, hi, _ = _targets(n, p)
+        _, _, below, inside = brackets[i]
+        widened = False
+        if below > lo:
+            brackets[i][0], widened = None, True
+        if below + inside < hi + 1:
+            brackets[i][1], widened = None, True
+        if widened:
+            brackets[i][2] = brackets[i][3] = None
+            changed = True
+    return changed
+
+
 def _in_bracket(a, b) -> Column:
     cond = F.lit(True)
     if a is not None:

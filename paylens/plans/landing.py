@@ -48,7 +48,8 @@ def csv_landing_clean_load(spark: SparkSession, tables_dir: str, target: str | N
     quarantine(scan, run)
     staged = f"{run}/accepted"
     write_table(scan.accepted, staged)
-    clean = clean_salaries(read_stored(spark, staged), keep=["file_id", "line_no"])
+    clean = clean_salaries(read_stored(spark, staged), keep=["file_id", "line_no"],
+                           stage_path=f"{run}/prepared")
     kept = f"{run}/kept_lines"
     write_table(clean, kept)
     store_clean(spark, read_stored(spark, kept).select(*CLEAN_COLUMNS), target or f"{run}/salaries")

@@ -19,7 +19,7 @@ from paylens.operators import quality
 from paylens.operators.batches import append_batches, audit_batches, rejection_reason
 from paylens.operators.cleaning import (ANSWER_COLUMNS, CLEAN_COLUMNS, CORE_COLUMNS, DEFAULT_RATE,
                                         clean_salaries, clean_salaries_wide, outlier_fence,
-                                        prepare_answers)
+                                        prepare_answers, prepare_staged)
 from paylens.operators.lookups import resolve_current_rate
 from paylens.operators.reports import (salary_by_experience, salary_by_title,
                                        salary_by_work_setting)
@@ -46,13 +46,18 @@ def store_clean(spark: SparkSession, clean: DataFrame, target: str, mode: str =
 
 def clean_rows(spark: SparkSession, tables_dir: str, rate=DEFAULT_RATE, exact: bool = True,
                keep=()) -> DataFrame:
-    """The rows the standard load keeps, as a lazy plan (the fence is already computed)."""
+    """The rows the standard load keeps (the fence is computed, the rest is lazy).
+
+    The prepared rows are staged once under a new run folder.
+    """
     return clean_salaries(read_answers(spark, tables_dir, [*keep, *CORE_COLUMNS]), rate,
-                          exact=exact, keep=keep)
+                          exact=exact, keep=keep, stage_path=f"{new_run_dir(spark, 'prepared')}/rows")
 
 
 def wide_rows(spark: SparkSession, tables_dir: str, rate=DEFAULT_RATE) -> DataFrame:
-    return clean_salaries_wide(read_answers(spark, tables_dir, ANSWER_COLUMNS), rate)
+    """The rows the wide load keeps, prepared rows staged once."""
+    return clean_salaries_wide(read_answers(spark, tables_dir, ANSWER_COLUMNS), rate,
+                               stage_path=f"{new_run_dir(spark, 'prepared-wide')}/rows")
 
 
 def salary_clean_load(spark: SparkSession, tables_dir: str, target: str | None = None,
@@ -106,7 +111,8 @@ def conform_documented_table(spark: SparkSession, tables_dir: str, target: str |
 def rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw row the standard load drops, with the first reason that applies."""
     raw = read_answers(spark, tables_dir, ["row_id", *CORE_COLUMNS])
-    prepared = prepare_answers(raw.withColumn("raw_salary_in_usd", F.col("salary_in_usd")))
+    prepared = prepare_staged(raw.withColumn("raw_salary_in_usd", F.col("salary_in_usd")),
+                              f"{new_run_dir(spark, 'prepared-rejects')}/rows")
     lo, hi = outlier_fence(prepared, "salary_in_usd").bounds()
     bound = (lambda v: F.lit(v).cast("double"))
     reason = rejection_reason(F.col("raw_salary_in_usd"), F.col("salary_in_usd"), F.col("job_title"),
@@ -130,14 +136,16 @@ def append_batch_load(spark: SparkSession, tables_dir: str, target: str | None =
     target = target or f"{run}/salaries"
     ledger = ledger or f"{run}/completed_batches"
     raw = read_table(spark, tables_dir, "pay_records")
-    append_batches(raw, target, ledger, "batch_id", rate, batches_per_commit)
+    append_batches(raw, target, ledger, "batch_id", rate, batches_per_commit,
+                   stage_dir=new_run_dir(spark, "prepared-batches"))
     stored = read_stored(spark, target)
     return stored.select(F.col("batch_id").cast(raw.schema["batch_id"].dataType), *CLEAN_COLUMNS)
 
 
 def batch_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivery batch: rows in, rows kept, drops by reason, repeated rows."""
-    return audit_batches(read_table(spark, tables_dir, "pay_records"))
+    return audit_batches(read_table(spark, tables_dir, "pay_records"),
+                         stage_path=f"{new_run_dir(spark, 'prepared-audit')}/rows")
 
 
 def salary_etl_run(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -168,7 +176,7 @@ def salary_etl_run(spark: SparkSession, tables_dir: str, run_dir: str | None = N
                                                     ["received_at", "row_id"]))):
         log.info("%s: %s", name, [r.asDict() for r in df.collect()])
 
-    stored = store_clean(spark, clean_salaries(raw, rate), f"{run}/salaries")
+    stored = store_clean(spark, clean_salaries(raw, rate, stage_path=f"{run}/prepared"), f"{run}/salaries")
     log.info("stored table columns: %s", [r["column_name"] for r in
                                           table_columns(spark, f"{run}/salaries").collect()])
     for name, report in (("salary_by_title", salary_by_title(stored)),

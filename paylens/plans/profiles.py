@@ -10,10 +10,11 @@ from paylens.operators import quality
 from paylens.operators.cleaning import (CLEAN_COLUMNS, CORE_COLUMNS, PRESET_TEXT_COLUMNS,
                                         clean_dataframe, coerce_numeric, coerce_year,
                                         convert_currency, filter_outliers, outlier_fence,
-                                        prepare_answers)
+                                        prepare_staged)
 from paylens.operators.dedupe import redelivery_dedupe as dedupe
 from paylens.plans.loads import clean_rows
 from paylens.plans.sql_cleaning import KEPT, PREPARED, clean as _c, nz as _nz, num as _num
+from paylens.session import new_run_dir
 from paylens.sources.tables import read_answers, read_table
 
 ARRIVAL = ["received_at", "row_id"]
@@ -21,7 +22,9 @@ RAW_TEXT = ["job_title", "experience_level", "work_setting"]
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return coerce_numeric(read_answers(spark, tables_dir, ["salary_in_usd"]), ["salary_in_usd"])
+    """The parsed dollar amounts, staged once for the multi-pass statistics."""
+    return prepare_staged(read_answers(spark, tables_dir, ["salary_in_usd"]),
+                          f"{new_run_dir(spark, 'parsed-amounts')}/rows", text_columns=())
 
 
 def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +55,8 @@ def missing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def missing_counts_after_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nulls per column after parsing, fencing and conversion, before the drop."""
-    prepared = prepare_answers(read_answers(spark, tables_dir, CORE_COLUMNS))
+    prepared = prepare_staged(read_answers(spark, tables_dir, CORE_COLUMNS),
+                              f"{new_run_dir(spark, 'prepared-missing')}/rows")
     fenced = filter_outliers(prepared, outlier_fence(prepared, "salary_in_usd"))
     return quality.missing_counts(convert_currency(fenced).select(*CLEAN_COLUMNS))
 
