@@ -79,6 +79,16 @@ def salary_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.pay_by(wide_rows(spark, tables_dir), ["job_category"], best_first=True)
 
 
+def salary_by_employment_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Euro pay per employment type over the wide cleaned rows, best paid first."""
+    return reports.pay_by(wide_rows(spark, tables_dir), ["employment_type"], best_first=True)
+
+
+def salary_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Euro pay per currency the salary was quoted in (as stored), best paid first."""
+    return reports.pay_by(wide_rows(spark, tables_dir), ["salary_currency"], best_first=True)
+
+
 def salary_by_title_wide(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Ten best-paid titles after the wide cleaning."""
     return reports.salary_by_title(wide_rows(spark, tables_dir), k)
@@ -155,6 +165,8 @@ PAY_BY_YEAR_LEVEL_SQL = _pay_by_sql("work_year, experience_level", False)
 SALARY_BY_LOCATION_SQL = _pay_by_sql("company_location", True)
 SALARY_BY_COMPANY_SIZE_SQL = _pay_by_sql("company_size", False)
 SALARY_BY_CATEGORY_SQL = _pay_by_sql("job_category", True)
+SALARY_BY_EMPLOYMENT_TYPE_SQL = _pay_by_sql("employment_type", True)
+SALARY_BY_CURRENCY_SQL = _pay_by_sql("salary_currency", True)
 
 
 def _show(e: str) -> str:
