@@ -17,6 +17,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paylens.operators.joins import small_side
+
 SMOOTHING = 1.0
 MAX_CATEGORIES = 10_000
 
@@ -26,20 +28,33 @@ def title_words(c: Column) -> Column:
     return F.array_distinct(F.filter(F.split(c, r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 0))
 
 
-def majority_category(training: DataFrame, key: str = "job_title",
-                      label: str = "job_category") -> DataFrame:
+def label_counts(answers: DataFrame, key: str = "job_title", label: str = "job_category") -> DataFrame:
+    """key, label, n: how many answers carry each (title, category) pair.
+
+    One partial-per-task aggregate turns every answer into a compact table
+    that all later steps read; a title with a third of all rows is one row
+    per category here.
+    """
+    return answers.where(F.col(key).isNotNull()).groupBy(key, label).agg(F.count(F.lit(1)).alias("n"))
+
+
+def majority_category(pairs: DataFrame, key: str = "job_title", label: str = "job_category") -> DataFrame:
     """key, label: each key's most frequent label (ties to the smallest label)."""
-    counts = training.groupBy(key, label).agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy(key).orderBy(F.col("n").desc(), F.col(label).asc())
-    return counts.withColumn("r", F.row_number().over(w)).where("r = 1").select(key, label)
+    return pairs.where(F.col(label).isNotNull()).withColumn("r", F.row_number().over(w)) \
+        .where("r = 1").select(key, label)
 
 
-def naive_bayes_labels(training: DataFrame, titles: DataFrame, key: str = "job_title",
+def naive_bayes_labels(pairs: DataFrame, titles: DataFrame, key: str = "job_title",
                        label: str = "job_category", alpha: float = SMOOTHING) -> DataFrame:
-    """key, label: the most likely label of each title under a word model."""
-    words = training.select(label, F.explode(title_words(F.col(key))).alias("word"))
-    word_counts = words.groupBy(label, "word").agg(F.count(F.lit(1)).alias("wc"))
-    per_label = training.groupBy(label).agg(F.count(F.lit(1)).alias("docs")).join(
+    """key, label: the most likely label of each title under a word model.
+
+    ``pairs`` holds training counts (key, label, n); every answer counts.
+    """
+    training = pairs.where(F.col(label).isNotNull())
+    words = training.select(label, "n", F.explode(title_words(F.col(key))).alias("word"))
+    word_counts = words.groupBy(label, "word").agg(F.sum("n").alias("wc"))
+    per_label = training.groupBy(label).agg(F.sum("n").alias("docs")).join(
         word_counts.groupBy(label).agg(F.sum("wc").alias("total")), label, "left")
     stats = per_label.limit(MAX_CATEGORIES + 1).collect()
     if len(stats) > MAX_CATEGORIES:
@@ -55,7 +70,8 @@ def naive_bayes_labels(training: DataFrame, titles: DataFrame, key: str = "job_t
     gains = tw.join(word_counts, "word", "inner").groupBy(key, label).agg(
         F.sum(F.log(F.col("wc") + alpha) - math.log(alpha)).alias("gain"))
     gain_maps = gains.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct(label, "gain"))).alias("g"))
-    scored = n_words.join(gain_maps, key, "left")
+    scored = titles.join(n_words, key, "left").join(gain_maps, key, "left") \
+        .withColumn("k", F.coalesce(F.col("k"), F.lit(0)))
     # score = log prior + k * (log alpha - log total) + sum of word gains;
     # the best (score, -rank) wins, so ties go to the smaller label.
     ordered = sorted(consts, key=lambda c: c[0])
@@ -67,23 +83,27 @@ def naive_bayes_labels(training: DataFrame, titles: DataFrame, key: str = "job_t
     return scored.select(key, F.array_max(candidates)["label"].alias(label))
 
 
-def infer_categories(answers: DataFrame, key: str = "job_title", label: str = "job_category") -> DataFrame:
+def infer_categories(answers: DataFrame, key: str = "job_title", label: str = "job_category",
+                     pairs: DataFrame | None = None) -> DataFrame:
     """key, predicted_category for every distinct non-null ``key``.
 
     ``answers`` holds cleaned ``key`` and ``label`` columns; rows with both
-    present are the training set.
+    present are the training set.  ``pairs`` may pass a stored
+    ``label_counts`` of the answers.
     """
-    training = answers.where(F.col(key).isNotNull() & F.col(label).isNotNull()).select(key, label)
-    titles = answers.where(F.col(key).isNotNull()).select(key).distinct()
-    majority = majority_category(training, key, label)
+    pairs = pairs if pairs is not None else label_counts(answers, key, label)
+    titles = pairs.select(key).distinct()
+    majority = majority_category(pairs, key, label)
     unlabelled = titles.join(majority.select(key), key, "left_anti")
-    guessed = naive_bayes_labels(training, unlabelled, key, label)
+    if unlabelled.isEmpty():
+        return majority.withColumnRenamed(label, "predicted_category")
+    guessed = naive_bayes_labels(pairs, unlabelled, key, label)
     return majority.unionByName(guessed).withColumnRenamed(label, "predicted_category")
 
 
 def fill_categories(answers: DataFrame, predicted: DataFrame, key: str = "job_title",
                     label: str = "job_category") -> DataFrame:
     """``answers`` with a missing ``label`` filled from ``predicted``; given values stay."""
-    joined = answers.join(predicted, key, "left")
+    joined = answers.join(small_side(predicted), key, "left")
     return joined.withColumn(label, F.coalesce(F.col(label), F.col("predicted_category"))) \
         .drop("predicted_category")

@@ -11,7 +11,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -97,7 +97,8 @@ class Fence:
 
 
 def outlier_fence(df: DataFrame, column: str = "salary_in_usd", lower: float = LOWER_Q,
-                  upper: float = UPPER_Q, exact: bool = True, accuracy: int = 10_000) -> Fence:
+                  upper: float = UPPER_Q, exact: bool = True, accuracy: int = 10_000,
+                  counts: dict | None = None) -> Fence:
     """Percentiles of the non-null ``column`` that define the fence.
 
     ``exact=True`` interpolates linearly between order statistics;
@@ -105,7 +106,9 @@ def outlier_fence(df: DataFrame, column: str = "salary_in_usd", lower: float = L
     n / accuracy), one pass and no ranking.
     """
     if exact:
-        (lo, hi), rows, n = exact_quantiles(df, column, [lower, upper], accuracy, with_counts=True)
+        known = (counts["rows"], counts[column]) if counts and column in counts else None
+        (lo, hi), rows, n = exact_quantiles(df, column, [lower, upper], accuracy, with_counts=True,
+                                            known_counts=known)
         return Fence(column, lo, hi, rows, n)
     lo, hi = approx_quantiles(df, column, [lower, upper], accuracy)
     return Fence(column, lo, hi)
@@ -120,9 +123,9 @@ def filter_outliers(df: DataFrame, fence: Fence, k: float = FENCE_K) -> DataFram
 
 
 def fence_column(df: DataFrame, column: str, lower: float = LOWER_Q, upper: float = UPPER_Q,
-                 k: float = FENCE_K, exact: bool = True) -> tuple[DataFrame, Fence]:
-    """Compute the fence on ``column`` and apply it."""
-    fence = outlier_fence(df, column, lower, upper, exact)
+                 k: float = FENCE_K, exact: bool = True, counts: dict | None = None) -> tuple[DataFrame, Fence]:
+    """Compute the fence on ``column`` and apply it (``counts``: known row counts of ``df``)."""
+    fence = outlier_fence(df, column, lower, upper, exact, counts=counts)
     return filter_outliers(df, fence, k), fence
 
 
@@ -158,10 +161,22 @@ def stage(df: DataFrame, path: str | None) -> DataFrame:
     Multi-pass steps (percentile fences) then read stored, typed columns
     instead of re-parsing text, and the plan's lineage is cut.
     """
+    return stage_counted(df, path)[0]
+
+
+def stage_counted(df: DataFrame, path: str | None, count: Sequence[str] = ()) -> tuple[DataFrame, dict | None]:
+    """``stage``, also returning counts observed during the write.
+
+    The counts are ``rows`` and the non-null count of each column in
+    ``count``; observing them costs no extra pass.  Without a path nothing
+    is written and the counts are None.
+    """
     if path is None:
-        return df
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+        return df, None
+    obs = Observation("staged")
+    metrics = [F.count(F.lit(1)).alias("rows")] + [F.count(c).alias(c) for c in count]
+    df.observe(obs, *metrics).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path), obs.get
 
 
 def prepare_answers(df: DataFrame, text_columns: Sequence[str] = LOAD_TEXT_COLUMNS,
@@ -178,9 +193,17 @@ def prepare_staged(frame: DataFrame, stage_path: str | None,
     The raw rows are spread over the cores before parsing, so the text work
     of the one staging pass runs in parallel.
     """
+    return prepare_counted(frame, stage_path, text_columns, numeric_columns)[0]
+
+
+def prepare_counted(frame: DataFrame, stage_path: str | None,
+                    text_columns: Sequence[str] = LOAD_TEXT_COLUMNS,
+                    numeric_columns: Sequence[str] = ("salary_in_usd",)) -> tuple[DataFrame, dict | None]:
+    """``prepare_staged`` plus the row and non-null amount counts of the staging write."""
     if stage_path is None:
-        return prepare_answers(frame, text_columns, numeric_columns)
-    return stage(prepare_answers(spread(frame), text_columns, numeric_columns), stage_path)
+        return prepare_answers(frame, text_columns, numeric_columns), None
+    return stage_counted(prepare_answers(spread(frame), text_columns, numeric_columns), stage_path,
+                         numeric_columns)
 
 
 def clean_salaries(raw: DataFrame, rate=DEFAULT_RATE, lower: float = LOWER_Q,
@@ -198,8 +221,8 @@ def clean_salaries(raw: DataFrame, rate=DEFAULT_RATE, lower: float = LOWER_Q,
     passes read the stored amounts.
     """
     frame = raw.select(*keep, *CORE_COLUMNS)
-    prepared = prepare_staged(frame, stage_path)
-    fenced, fence = fence_column(prepared, "salary_in_usd", lower, upper, k, exact)
+    prepared, counts = prepare_counted(frame, stage_path)
+    fenced, fence = fence_column(prepared, "salary_in_usd", lower, upper, k, exact, counts)
     if fence.rows is not None:
         log.info("rows before cleaning: %s; fence %s", fence.rows, fence.bounds(k))
     converted = convert_currency(fenced, rate)
@@ -216,8 +239,8 @@ def clean_salaries_wide(raw: DataFrame, rate=DEFAULT_RATE, lower: float = LOWER_
     parsed to a whole number.
     """
     frame = raw.select(*keep, *ANSWER_COLUMNS)
-    prepared = prepare_staged(frame, stage_path, LOAD_TEXT_COLUMNS, NUMERIC_COLUMNS)
-    after_salary, _ = fence_column(prepared, "salary", lower, upper, k)
+    prepared, counts = prepare_counted(frame, stage_path, LOAD_TEXT_COLUMNS, NUMERIC_COLUMNS)
+    after_salary, _ = fence_column(prepared, "salary", lower, upper, k, counts=counts)
     after_usd, _ = fence_column(after_salary, "salary_in_usd", lower, upper, k)
     out = convert_currency(coerce_year(after_usd), rate)
     return drop_missing(out).select(*keep, *ANSWER_COLUMNS, "salary_in_eur")

@@ -47,16 +47,18 @@ def rate_validity_intervals(responses: DataFrame, max_age_s: int = MAX_AGE_SECON
     per bucket finds the next reply.  No single task sees all replies.
     """
     ok = parse_rate_responses(responses).where(F.col("rate").isNotNull())
-    kept = ok.groupBy("fetched_at").agg(F.max(F.struct("response_id", "rate")).alias("w")) \
-        .select(F.col("w.response_id").alias("response_id"), F.col("w.rate").alias("rate"), "fetched_at")
+    kept = ok.groupBy("fetched_at").agg(F.max("response_id").alias("response_id"),
+                                        F.max_by("rate", "response_id").alias("rate"))
     width = F.expr(f"INTERVAL {int(max_age_s)} SECONDS")
     origin = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     bucket = F.floor(F.timestamp_diff("SECOND", origin, F.col("fetched_at")) / int(max_age_s))
-    own = kept.withColumn("bucket", bucket).withColumn("own", F.lit(True))
-    ahead = kept.withColumn("bucket", bucket - 1).withColumn("own", F.lit(False))
+    # Each reply sits in its own bucket and, as a look-ahead row, in the one before.
+    copies = F.explode(F.array(F.struct(bucket.alias("bucket"), F.lit(True).alias("own")),
+                               F.struct((bucket - 1).alias("bucket"), F.lit(False).alias("own"))))
+    placed = kept.select("response_id", "rate", "fetched_at", copies.alias("c")) \
+        .select("response_id", "rate", "fetched_at", "c.bucket", "c.own")
     w = Window.partitionBy("bucket").orderBy("fetched_at")
-    nxt = own.unionByName(ahead).withColumn("next_at", F.lead("fetched_at").over(w)) \
-        .where(F.col("own"))
+    nxt = placed.withColumn("next_at", F.lead("fetched_at").over(w)).where(F.col("own"))
     return nxt.select("response_id", "rate", F.col("fetched_at").alias("valid_from"),
                       F.least(F.col("next_at"), F.col("fetched_at") + width).alias("valid_to"))
 

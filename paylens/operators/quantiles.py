@@ -63,18 +63,23 @@ def approx_quantiles(df: DataFrame, column: str, probs: Sequence[float],
 def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float],
                     accuracy: int = DEFAULT_ACCURACY,
                     max_bracket_values: int = MAX_BRACKET_VALUES,
-                    with_counts: bool = False):
+                    with_counts: bool = False, known_counts: tuple[int, int] | None = None):
     """Exact linearly interpolated percentiles of the non-null ``column``.
 
     Returns a list of floats (all None when there is no non-null value).
     With ``with_counts`` returns ``(quantiles, rows, non_null)`` where
-    ``rows`` counts every input row; the counts come from the first pass.
+    ``rows`` counts every input row.  ``known_counts`` passes (rows,
+    non_null) already known, for instance observed while the input was
+    written, and saves the counting pass.
     """
     probs = [float(p) for p in probs]
     x = F.col(column).cast("double")
     eps = 1.0 / accuracy
-    first = df.agg(F.count(F.lit(1)).alias("rows"), F.count(x).alias("n")).first()
-    rows, n = first["rows"], first["n"]
+    if known_counts is None:
+        first = df.agg(F.count(F.lit(1)).alias("rows"), F.count(x).alias("n")).first()
+        rows, n = first["rows"], first["n"]
+    else:
+        rows, n = known_counts
     if n == 0:
         out = [None] * len(probs)
         return (out, rows, n) if with_counts else out

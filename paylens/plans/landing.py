@@ -13,8 +13,9 @@ from paylens.sources.store import read_stored, write_table
 from paylens.sources.tables import read_table
 
 
-def _scan(spark: SparkSession, tables_dir: str) -> LandingScan:
-    return scan_landing(read_table(spark, tables_dir, "landing_lines"))
+def _scan(spark: SparkSession, tables_dir: str, run: str | None = None) -> LandingScan:
+    stage_path = f"{run}/classified_lines" if run else None
+    return scan_landing(read_table(spark, tables_dir, "landing_lines"), stage_path=stage_path)
 
 
 def quarantine(scan: LandingScan, run: str) -> None:
@@ -26,15 +27,14 @@ def quarantine(scan: LandingScan, run: str) -> None:
 def csv_landing_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted data lines parsed into the four needed columns, as text."""
     run = new_run_dir(spark, "landing-scan")
-    scan = _scan(spark, tables_dir)
+    scan = _scan(spark, tables_dir, run)
     quarantine(scan, run)
-    write_table(scan.accepted, f"{run}/accepted")
-    return read_stored(spark, f"{run}/accepted")
+    return scan.accepted
 
 
 def landing_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing file: accepted or not, and its lines by outcome."""
-    return _scan(spark, tables_dir).audit
+    return _scan(spark, tables_dir, new_run_dir(spark, "landing-audit")).audit
 
 
 def csv_landing_clean_load(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -44,12 +44,9 @@ def csv_landing_clean_load(spark: SparkSession, tables_dir: str, target: str | N
     itself has the five standard columns.
     """
     run = new_run_dir(spark, "landing-load")
-    scan = _scan(spark, tables_dir)
+    scan = _scan(spark, tables_dir, run)
     quarantine(scan, run)
-    staged = f"{run}/accepted"
-    write_table(scan.accepted, staged)
-    clean = clean_salaries(read_stored(spark, staged), keep=["file_id", "line_no"],
-                           stage_path=f"{run}/prepared")
+    clean = clean_salaries(scan.accepted, keep=["file_id", "line_no"], stage_path=f"{run}/prepared")
     kept = f"{run}/kept_lines"
     write_table(clean, kept)
     store_clean(spark, read_stored(spark, kept).select(*CLEAN_COLUMNS), target or f"{run}/salaries")

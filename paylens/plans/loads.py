@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from paylens.operators import quality
 from paylens.operators.batches import append_batches, audit_batches, rejection_reason
 from paylens.operators.cleaning import (ANSWER_COLUMNS, CLEAN_COLUMNS, CORE_COLUMNS, DEFAULT_RATE,
-                                        clean_salaries, clean_salaries_wide, outlier_fence,
-                                        prepare_answers, prepare_staged)
+                                        LOWER_Q, UPPER_Q, Fence, clean_salaries, clean_salaries_wide,
+                                        convert_currency, drop_missing, filter_outliers, outlier_fence,
+                                        prepare_counted, prepare_staged)
+from paylens.operators.quantiles import exact_quantiles
 from paylens.operators.lookups import resolve_current_rate
 from paylens.operators.reports import (salary_by_experience, salary_by_title,
                                        salary_by_work_setting)
@@ -165,18 +167,27 @@ def salary_etl_run(spark: SparkSession, tables_dir: str, run_dir: str | None = N
     rate = float(settled["rate"])
     log.info("USD->EUR rate %s (%s)", rate, settled["source"])
 
-    raw = read_answers(spark, tables_dir, CORE_COLUMNS)
-    parsed = prepare_answers(raw, text_columns=())
-    log.info("raw rows: %s", raw.count())
-    log.info("column types: %s", raw.dtypes)
-    for name, df in (("summary", quality.describe_numeric(parsed, "salary_in_usd")),
-                     ("missing", quality.missing_counts(raw)),
-                     ("first_rows", quality.preview(read_answers(spark, tables_dir, ["received_at", "row_id",
-                                                                                     *CORE_COLUMNS]),
-                                                    ["received_at", "row_id"]))):
-        log.info("%s: %s", name, [r.asDict() for r in df.collect()])
-
-    stored = store_clean(spark, clean_salaries(raw, rate, stage_path=f"{run}/prepared"), f"{run}/salaries")
+    raw = read_answers(spark, tables_dir, ["received_at", "row_id", *CORE_COLUMNS])
+    log.info("column types: %s", raw.select(*CORE_COLUMNS).dtypes)
+    log.info("first rows: %s", [r.asDict() for r in quality.preview(raw, ["received_at", "row_id"]).collect()])
+    prepared, counts = prepare_counted(raw.withColumn("raw_salary_in_usd", F.col("salary_in_usd")),
+                                       f"{run}/prepared")
+    log.info("raw rows: %s", counts["rows"])
+    # One exact pass gives the fence percentiles and the quartiles of the summary.
+    p05, p95, p25, p50, p75 = exact_quantiles(prepared, "salary_in_usd", [LOWER_Q, UPPER_Q, 0.25, 0.5, 0.75],
+                                              known_counts=(counts["rows"], counts["salary_in_usd"]))
+    x = F.col("salary_in_usd")
+    profile = prepared.agg(
+        F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("stddev"),
+        F.min(x).alias("min"), F.max(x).alias("max"),
+        *[F.count_if(F.col(src).isNull()).alias(f"missing_{name}") for name, src in (
+            ("job_title", "job_title"), ("salary_in_usd", "raw_salary_in_usd"),
+            ("experience_level", "experience_level"), ("work_setting", "work_setting"))]).first().asDict()
+    log.info("summary: %s; quartiles %s", profile, (p25, p50, p75))
+
+    fence = Fence("salary_in_usd", p05, p95, counts["rows"], counts["salary_in_usd"])
+    clean = drop_missing(convert_currency(filter_outliers(prepared, fence), rate)).select(*CLEAN_COLUMNS)
+    stored = store_clean(spark, clean, f"{run}/salaries")
     log.info("stored table columns: %s", [r["column_name"] for r in
                                           table_columns(spark, f"{run}/salaries").collect()])
     for name, report in (("salary_by_title", salary_by_title(stored)),

@@ -60,13 +60,16 @@ class LandingScan:
     audit: DataFrame           # one row per file
 
 
-def scan_landing(lines: DataFrame, columns: Sequence[str] = CORE_COLUMNS) -> LandingScan:
+def scan_landing(lines: DataFrame, columns: Sequence[str] = CORE_COLUMNS,
+                 stage_path: str | None = None) -> LandingScan:
     """Parse landing lines into the needed ``columns`` by header name.
 
     A file whose header lacks a needed column is rejected whole.  Empty
     lines are skipped; a line with more fields than its header is
     rejected; one with fewer gets null for the missing trailing fields.
-    Values stay as text, untrimmed, with missing tokens null.
+    Values stay as text, untrimmed, with missing tokens null.  With
+    ``stage_path`` every data line is split and classified once, written
+    there, and all results read that table.
     """
     columns = list(columns)
     headers = lines.where(F.col("line_no") == 1).select(
@@ -96,13 +99,20 @@ def scan_landing(lines: DataFrame, columns: Sequence[str] = CORE_COLUMNS) -> Lan
         return F.when(at <= nf, field_value(F.try_element_at(F.col("fields"), at))).alias(c)
 
     good = (F.col("status") == "accepted") & (F.col("kind") == "ok")
-    accepted = parsed.where(good).select("file_id", "line_no", *[pick(c) for c in columns])
-    rejected_lines = parsed.where((F.col("status") == "accepted") & (F.col("kind") == "too_many")) \
+    classified = parsed.select(
+        "file_id", "line_no", "kind", "status",
+        F.when(F.col("kind") == "too_many", F.col("line")).alias("line"),
+        *[F.when(good, pick(c)).alias(c) for c in columns])
+    if stage_path is not None:
+        classified.write.mode("overwrite").parquet(stage_path)
+        classified = lines.sparkSession.read.parquet(stage_path)
+    accepted = classified.where(good).select("file_id", "line_no", *columns)
+    rejected_lines = classified.where((F.col("status") == "accepted") & (F.col("kind") == "too_many")) \
         .select("file_id", "line_no", "line")
     rejected_files = info.where(F.col("status") != "accepted").select(
         "file_id", F.col("status").alias("reason"), "missing")
 
-    per_file = parsed.groupBy("file_id").agg(
+    per_file = classified.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("data_lines"),
         F.count_if(F.col("kind") == "blank").alias("blank_lines"),
         F.count_if(F.col("kind") == "too_many").alias("rejected_lines"),
