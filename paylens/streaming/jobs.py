@@ -36,10 +36,19 @@ def _ingest(spark: SparkSession, tables_dir: str, run: str) -> str:
     return f"{run}/clean"
 
 
+def _write_epoch(df: DataFrame, path: str, epoch: int) -> None:
+    """Write one epoch's rows to ``path/epoch=N``.
+
+    A micro-batch that runs again after a failure replaces its own folder,
+    so the log never holds an epoch twice.
+    """
+    df.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
+
+
 def _append_epoch(path: str):
-    """A foreachBatch handler appending each micro-batch with its epoch id."""
+    """A foreachBatch handler logging each micro-batch under its epoch id."""
     def handle(batch: DataFrame, epoch: int) -> None:
-        batch.withColumn("epoch", F.lit(epoch)).write.mode("append").parquet(path)
+        _write_epoch(batch, path, epoch)
     return handle
 
 
@@ -84,8 +93,7 @@ def streaming_top_titles(spark: SparkSession, tables_dir: str, k: int = 10) -> D
 
     def publish(batch: DataFrame, epoch: int) -> None:
         ranking = reports.top_k(batch, "job_title", "avg_salary_eur", k)
-        ranking.select("position", "job_title", "avg_salary_eur", "total") \
-            .withColumn("epoch", F.lit(epoch)).write.mode("append").parquet(path)
+        _write_epoch(ranking.select("position", "job_title", "avg_salary_eur", "total"), path, epoch)
 
     run_batches(per_title, publish, f"{run}/checkpoints/titles", "complete").awaitTermination()
     return _latest_snapshot(spark, path)
@@ -125,23 +133,21 @@ def streaming_daily_pay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _latest(spark, f"{run}/day_updates", ["window_start", "experience_level"])
 
 
-def streaming_asof_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned stream converted at the rate in force when reported.
-
-    Rate replies and survey rows arrive on one tagged stream.  Each epoch
-    stores its new replies and rows, converts the new rows with intervals
-    from every reply stored so far, and re-converts stored rows reported in
-    the hours a new reply can change (a reply moves the end of the previous
-    interval and starts its own, both within an hour).  The final result is
-    the latest conversion of each row, whatever order its inputs came in.
+def asof_stream(spark: SparkSession, replies: DataFrame, rows: DataFrame, run: str, once: bool = True):
+    """Convert a stream of rows at the rate in force, as replies stream in too.
+
+    ``replies`` carries response_id, fetched_at, status_code and body;
+    ``rows`` carries row_id, reported_at and salary_in_usd.  Both arrive on
+    one tagged stream.  Each epoch stores its new replies and rows,
+    converts the new rows with intervals from every reply stored so far,
+    and re-converts stored rows reported in the hours a new reply can
+    change (a reply moves the end of the previous interval and starts its
+    own, both within an hour).  ``latest_conversions(spark, run)`` reads the
+    latest conversion of each row, whatever order its inputs came in.
     """
-    run = new_run_dir(spark, "stream-asof")
-    clean_path = _ingest(spark, tables_dir, run)
-    replies = file_stream(spark, table_path(tables_dir, "rate_responses")).select(
-        F.lit("reply").alias("kind"), "response_id", "fetched_at", "status_code", "body")
-    rows = file_stream(spark, clean_path).select(
-        F.lit("row").alias("kind"), "row_id", "reported_at", "salary_in_usd")
-    tagged = replies.unionByName(rows, allowMissingColumns=True)
+    tagged = replies.select(F.lit("reply").alias("kind"), "response_id", "fetched_at", "status_code", "body") \
+        .unionByName(rows.select(F.lit("row").alias("kind"), "row_id", "reported_at", "salary_in_usd"),
+                     allowMissingColumns=True)
     reply_log, row_log, out_log = f"{run}/replies", f"{run}/rows", f"{run}/converted"
     hour = 3600 * 1_000_000
 
@@ -154,26 +160,38 @@ def streaming_asof_conversion(spark: SparkSession, tables_dir: str) -> DataFrame
         new_replies = batch.where(F.col("kind") == "reply").select("response_id", "fetched_at",
                                                                    "status_code", "body")
         new_rows = batch.where(F.col("kind") == "row").select("row_id", "reported_at", "salary_in_usd")
-        new_replies.write.mode("append").parquet(reply_log)
-        new_rows.write.mode("append").parquet(row_log)
+        _write_epoch(new_replies, reply_log, epoch)
+        _write_epoch(new_rows, row_log, epoch)
         todo = new_rows
         touched = new_replies.select(F.explode(F.array(
             bucket(F.col("fetched_at")) - 1, bucket(F.col("fetched_at")), bucket(F.col("fetched_at")) + 1))
             .alias("b")).distinct()
         if not touched.isEmpty():
-            stored = spark.read.parquet(row_log)
+            stored = spark.read.parquet(row_log).drop("epoch")
             todo = stored.join(touched, bucket(F.col("reported_at")) == F.col("b"), "left_semi") \
                 .unionByName(new_rows).dropDuplicates(["row_id"])
-        intervals = lookups.rate_validity_intervals(spark.read.parquet(reply_log))
-        lookups.convert_asof(todo, intervals).withColumn("epoch", F.lit(epoch)) \
-            .write.mode("append").parquet(out_log)
+        intervals = lookups.rate_validity_intervals(spark.read.parquet(reply_log).drop("epoch"))
+        _write_epoch(lookups.convert_asof(todo, intervals), out_log, epoch)
         batch.unpersist()
 
-    run_batches(tagged, handle, f"{run}/checkpoints/asof", "append").awaitTermination()
-    return _latest(spark, out_log, ["row_id"]).select(
+    return run_batches(tagged, handle, f"{run}/checkpoints/asof", "append", once)
+
+
+def latest_conversions(spark: SparkSession, run: str) -> DataFrame:
+    """The latest conversion of each row written by ``asof_stream``."""
+    return _latest(spark, f"{run}/converted", ["row_id"]).select(
         "row_id", "reported_at", "salary_in_usd", "rate", "salary_in_eur")
 
 
+def streaming_asof_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned stream converted at the rate in force when each row was reported."""
+    run = new_run_dir(spark, "stream-asof")
+    clean_path = _ingest(spark, tables_dir, run)
+    replies = file_stream(spark, table_path(tables_dir, "rate_responses"))
+    asof_stream(spark, replies, file_stream(spark, clean_path), run).awaitTermination()
+    return latest_conversions(spark, run)
+
+
 # Reference SQL (DuckDB) for the final results of the streaming jobs.
 _STREAM_CLEAN = PREPARED + """,
 sclean AS (

@@ -34,3 +34,28 @@ def test_restart_resumes_without_loss_or_repeats(spark, scratch):
     got = sorted((r.row_id, r.job_title, r.salary_in_eur) for r in spark.read.parquet(out).collect())
     assert got == [(1, "data engineer", 94.0), (2, "analyst", 47.0), (4, "lead", 940000000.0)]
     assert spark.read.parquet(out).groupBy("row_id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_asof_stream_settles_whatever_arrives_first(spark, scratch):
+    from paylens.streaming.jobs import asof_stream, latest_conversions
+
+    replies_dir, rows_dir, run = f"{scratch}/replies", f"{scratch}/rows", f"{scratch}/run"
+    reply_schema = "response_id long, fetched_at timestamp_ntz, status_code int, body string"
+    row_schema = "row_id long, reported_at timestamp_ntz, salary_in_usd double"
+    # Made-up rows first: no reply yet, so they fall back to 0.94.
+    spark.createDataFrame([(1, T + timedelta(minutes=30), 100.0), (2, T + timedelta(hours=5), 100.0)],
+                          row_schema).coalesce(1).write.parquet(rows_dir)
+    spark.createDataFrame([], reply_schema).write.parquet(replies_dir)
+
+    def run_once():
+        asof_stream(spark, file_stream(spark, replies_dir + "/"), file_stream(spark, rows_dir + "/"),
+                    run).awaitTermination()
+
+    run_once()
+    assert sorted((r.row_id, r.rate) for r in latest_conversions(spark, run).collect()) == [(1, 0.94), (2, 0.94)]
+    # A reply from before row 1 arrives late; row 1 is converted again.
+    spark.createDataFrame([(7, T, 200, '{"conversion_rate":0.9}')], reply_schema) \
+        .coalesce(1).write.mode("append").parquet(replies_dir)
+    run_once()
+    got = sorted((r.row_id, r.rate, r.salary_in_eur) for r in latest_conversions(spark, run).collect())
+    assert got == [(1, 0.9, 90.0), (2, 0.94, 94.0)]
