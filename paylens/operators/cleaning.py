@@ -148,11 +148,12 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread rows over the session's cores when the input has fewer splits.
 
     A large input already has many splits and is left alone; a source that
-    arrives in a few unsplittable pieces is repartitioned once so the text
+    arrives in a few unsplittable pieces is hash-partitioned on all its
+    columns once (no sort, unlike a round-robin repartition), so the text
     parsing that follows runs in parallel.
     """
     want = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+    return df.repartition(want, *df.columns) if df.rdd.getNumPartitions() < want else df
 
 
 def stage(df: DataFrame, path: str | None) -> DataFrame:

@@ -46,3 +46,14 @@ def test_conform_table(spark):
     assert str(got[0].salary_in_usd) == "1.000001"
     assert conformed.select(F.count_distinct("id")).first()[0] == 2
     assert quarantined.count() == 2
+
+
+def test_jdbc_replace(spark):
+    # An in-memory embedded database inside this process; nothing listens on a port.
+    from paylens.sources.store import write_jdbc
+    url = "jdbc:derby:memory:paylens_store;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    write_jdbc(clean_frame(spark, [("a", 1.0, "mid", "Remote", 0.94)] * 2), url, "SALARIES", properties=props)
+    write_jdbc(clean_frame(spark, [("b", 2.0, "mid", "Hybrid", 1.88)]), url, "SALARIES", properties=props)
+    back = spark.read.jdbc(url, "SALARIES", properties=props)
+    assert [tuple(r) for r in back.collect()] == [("b", 2.0, "mid", "Hybrid", 1.88)]
