@@ -34,6 +34,16 @@ def resolve_current_rate(responses: DataFrame, fallback: float = DEFAULT_RATE) -
         F.when(rate.isNotNull(), F.lit("live")).otherwise(F.lit("fallback")).alias("source"))
 
 
+def convert_with_fallback(df: DataFrame, responses: DataFrame, fallback: float = DEFAULT_RATE,
+                          source: str = "salary_in_usd", target: str = "salary_in_eur") -> tuple[DataFrame, float]:
+    """Convert at the run's single rate; returns (converted rows, rate used).
+
+    The rate is settled once (one tiny aggregate) and applied as a literal.
+    """
+    rate = float(resolve_current_rate(responses, fallback).first()["rate"])
+    return df.withColumn(target, F.col(source) * F.lit(rate)), rate
+
+
 def rate_validity_intervals(responses: DataFrame, max_age_s: int = MAX_AGE_SECONDS) -> DataFrame:
     """When each usable reply is the rate in force: [valid_from, valid_to).
 

@@ -108,6 +108,21 @@ def text_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
 
 
+def check_required(df: DataFrame, required: Sequence[str] = VALIDATED_COLUMNS) -> bool:
+    """Every ``required`` column exists (exact names); no job runs."""
+    return all(c in df.columns for c in required)
+
+
+def check_not_null(df: DataFrame, required: Sequence[str] = VALIDATED_COLUMNS) -> bool:
+    """No row holds a missing value in any present ``required`` column."""
+    return validate(df, required).first()["null_violations"] == 0
+
+
+def check_positive(df: DataFrame, column: str = "salary_in_usd") -> bool:
+    """Every value of ``column`` is above 0; a missing one fails."""
+    return validate(df, (), column).first()["nonpositive_violations"] == 0
+
+
 def validate(df: DataFrame, required: Sequence[str] = VALIDATED_COLUMNS,
              positive: str = "salary_in_usd") -> DataFrame:
     """rows, null_violations, nonpositive_violations, is_valid (one row).

@@ -146,6 +146,17 @@ def level_setting_matrix(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("count"), money(F.avg(AMOUNT)).alias("avg_salary_eur"))
 
 
+def group_stats(df: DataFrame, keys: Sequence[str], value: str = AMOUNT,
+                stats: Sequence[str] = ("avg", "min", "max", "stddev", "count")) -> DataFrame:
+    """Unrounded statistics of ``value`` per key combination; null keys form groups.
+
+    ``stats`` picks from avg, min, max, stddev (sample) and count (rows).
+    """
+    make = {"avg": F.avg, "min": F.min, "max": F.max, "stddev": F.stddev_samp,
+            "count": lambda c: F.count(F.lit(1))}
+    return df.groupBy(*keys).agg(*[make[s](value).alias(s) for s in stats])
+
+
 def pay_by(clean: DataFrame, keys: Sequence[str], best_first: bool = False) -> DataFrame:
     """Count, mean, min and max euro pay per key combination."""
     out = clean.groupBy(*keys).agg(
