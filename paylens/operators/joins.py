@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A lookup side with at most this many rows is shipped to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+# A lookup side with at most this many rows is shipped to every task.  The
+# default suits narrow rows (a key and a few numbers, under 100 bytes);
+# callers with wider rows pass a smaller bound.
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

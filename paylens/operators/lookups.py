@@ -121,5 +121,5 @@ def translate_labels(df: DataFrame, labels: DataFrame, locale: str = "fr",
                      column: str = "work_setting") -> DataFrame:
     """Add ``setting_key`` and its ``label`` for ``locale`` (null when unknown)."""
     keyed = df.withColumn("setting_key", setting_key(column))
-    dic = small_side(label_dictionary(labels, locale))
+    dic = small_side(label_dictionary(labels, locale), max_rows=100_000)
     return keyed.join(dic, keyed["setting_key"] == dic["key"], "left").drop(dic["key"])

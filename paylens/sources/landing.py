@@ -86,7 +86,8 @@ def scan_landing(lines: DataFrame, columns: Sequence[str] = CORE_COLUMNS,
         "status", F.when(F.size("missing") == 0, F.lit("accepted")).otherwise(F.lit("missing_column")))
 
     data = lines.where(F.col("line_no") > 1)
-    parsed = data.join(small_side(info), "file_id", "inner").withColumn(
+    # One header row per file, each with its column list: a few hundred bytes.
+    parsed = data.join(small_side(info, max_rows=200_000), "file_id", "inner").withColumn(
         "fields", F.when(F.col("line") != "", split_fields(F.col("line"))))
     nf = F.size("fields")
     parsed = parsed.withColumn(
