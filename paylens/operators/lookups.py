@@ -82,9 +82,13 @@ def _hour_buckets(start, end, max_age_s: int):
 
 def convert_asof(rows: DataFrame, intervals: DataFrame, ts: str = "reported_at",
                  amount: str = "salary_in_usd", target: str = "salary_in_eur",
-                 fallback: float = DEFAULT_RATE, max_age_s: int = MAX_AGE_SECONDS) -> DataFrame:
+                 fallback: float = DEFAULT_RATE, max_age_s: int = MAX_AGE_SECONDS,
+                 fresh: str | None = None) -> DataFrame:
     """Add ``rate`` (in force at ``ts``, else ``fallback``) and ``target``.
 
+    With ``fresh`` a boolean column of that name tells whether a captured
+    rate was in force (false for the fallback).
+
     A backward as-of join without a range join: intervals are at most
     ``max_age_s`` long, so each covers at most two time buckets of that
     width.  Intervals are exploded into their buckets and equi-joined with
@@ -103,6 +107,8 @@ def convert_asof(rows: DataFrame, intervals: DataFrame, ts: str = "reported_at",
     joined = keyed.join(iv, (F.col("_row_bucket") == F.col("_bucket"))
                         & (F.col(ts) >= F.col("_from")) & (F.col(ts) < F.col("_to")), "left")
     out = joined.withColumn("rate", F.coalesce(F.col("_rate"), F.lit(float(fallback))))
+    if fresh:
+        out = out.withColumn(fresh, F.col("_rate").isNotNull())
     out = out.withColumn(target, F.col(amount) * F.col("rate"))
     return out.drop("_row_bucket", "_rate", "_from", "_to", "_bucket")
 

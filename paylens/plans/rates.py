@@ -55,13 +55,12 @@ def convert_asof_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def asof_rate_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many rows found a fresh rate at their reporting time."""
-    rows = read_table(spark, tables_dir, "pay_records").select("reported_at", F.lit(0.0).alias("salary_in_usd"))
-    intervals = lookups.rate_validity_intervals(_responses(spark, tables_dir)).withColumn(
-        "rate", F.lit(1.0))
-    tagged = lookups.convert_asof(rows, intervals, fallback=0.0)
-    fresh = F.col("rate") == 1.0
-    return tagged.agg(F.count(F.lit(1)).alias("rows"), F.count_if(fresh).alias("fresh_rows"),
-                      F.count_if(~fresh).alias("fallback_rows"),
+    rows = read_table(spark, tables_dir, "pay_records").select("reported_at", F.lit(None).cast("double")
+                                                               .alias("salary_in_usd"))
+    intervals = lookups.rate_validity_intervals(_responses(spark, tables_dir))
+    tagged = lookups.convert_asof(rows, intervals, fresh="fresh")
+    return tagged.agg(F.count(F.lit(1)).alias("rows"), F.count_if("fresh").alias("fresh_rows"),
+                      F.count_if(~F.col("fresh")).alias("fallback_rows"),
                       F.count_if(F.col("reported_at").isNull()).alias("null_time_rows"))
 
 
