@@ -88,26 +88,50 @@ def completed_batches(spark: SparkSession, ledger: str) -> set:
         return set()
 
 
+def commit_groups(sizes: dict, pending: Sequence, rows_per_commit: int,
+                  batches_per_commit: int | None = None) -> list[list]:
+    """Split pending batches, in order, into commits of about ``rows_per_commit`` rows.
+
+    A batch larger than the target gets a commit of its own; a commit never
+    holds more than ``batches_per_commit`` batches when that is given.
+    """
+    groups, current, rows = [], [], 0
+    for b in pending:
+        full = batches_per_commit is not None and len(current) >= batches_per_commit
+        if current and (rows + sizes.get(b, 0) > rows_per_commit or full):
+            groups.append(current)
+            current, rows = [], 0
+        current.append(b)
+        rows += sizes.get(b, 0)
+    if current:
+        groups.append(current)
+    return groups
+
+
 def append_batches(raw: DataFrame, target: str, ledger: str, key: str = "batch_id",
-                   rate=DEFAULT_RATE, batches_per_commit: int = 100,
-                   only: Sequence | None = None, stage_dir: str | None = None) -> list:
+                   rate=DEFAULT_RATE, batches_per_commit: int | None = None,
+                   only: Sequence | None = None, stage_dir: str | None = None,
+                   rows_per_commit: int = 50_000_000) -> list:
     """Load pending batches, in key order, into ``target``; returns those loaded.
 
     ``target`` is partitioned by ``key``.  Each commit writes a group of
-    batches with dynamic partition overwrite and then appends their keys
-    to ``ledger``.  ``only`` restricts the run to some batches (for
-    instance to re-run one batch).
+    batches (about ``rows_per_commit`` rows; see ``commit_groups``) with
+    dynamic partition overwrite and then appends their keys to
+    ``ledger``, so a stop loses at most one commit's work.  ``only``
+    restricts the run to some batches (for instance to re-run one batch).
     """
     spark = raw.sparkSession
     done = completed_batches(spark, ledger)
-    keys = sorted(r[0] for r in raw.select(key).distinct().collect())
-    pending = [b for b in keys if b not in done] if only is None else sorted(only)
+    # One row per batch: the batch count, not the data, bounds this list.
+    sizes = {r[0]: r[1] for r in raw.groupBy(key).agg(F.count(F.lit(1))).collect()}
+    pending = [b for b in sorted(sizes) if b not in done] if only is None else sorted(only)
     loaded = []
-    for start in range(0, len(pending), batches_per_commit):
-        group = pending[start:start + batches_per_commit]
+    for group in commit_groups(sizes, pending, rows_per_commit, batches_per_commit):
         stage_path = f"{stage_dir}/prepared-{group[0]}-{group[-1]}" if stage_dir else None
         part = clean_by_batch(raw.where(F.col(key).isin(group)), key, rate, stage_path)
-        (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Rebalancing on the key writes few files per batch; adaptive
+        # execution still splits a very large batch over several tasks.
+        (part.hint("rebalance", key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(key).parquet(target))
         stamp = F.current_timestamp()
         spark.createDataFrame([(b,) for b in group], f"batch {raw.schema[key].dataType.simpleString()}") \

@@ -204,7 +204,9 @@ def grouped_exact_quantiles(df: DataFrame, keys: Sequence[str], column: str,
     """Exact percentiles per group, without collecting any group.
 
     Returns ``keys + [n, q0, q1, ...]`` with one row per group that has a
-    non-null value.  Small groups are ranked whole; a large group is first
+    non-null value.  When no group holds more than ``max_bracket_values``
+    values, one aggregate of Spark's exact ``percentile`` answers.
+    Otherwise small groups are ranked whole; a large group is first
     bracketed with its own sketch and checked with exact counts, and a
     group whose bracket fails the check is ranked whole instead.
     """
@@ -212,6 +214,12 @@ def grouped_exact_quantiles(df: DataFrame, keys: Sequence[str], column: str,
     probs = [float(p) for p in probs]
     eps = _WIDTH / accuracy
     values = df.select(*keys, F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
+    largest = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    if largest is None or largest <= max_bracket_values:
+        # Every group is proven small: Spark's exact percentile per group
+        # holds at most that many values, in one aggregate.
+        q = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.percentile("x", probs).alias("q"))
+        return q.select(*keys, "n", *[F.col("q")[i].alias(f"q{i}") for i in range(len(probs))])
     edges = [e for p in probs for e in (max(0.0, p - eps), min(1.0, p + eps))]
     stats = values.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.percentile_approx("x", edges, accuracy).alias("sk"))

@@ -132,7 +132,7 @@ def rejected_rows_report(spark: SparkSession, tables_dir: str, target: str | Non
 
 def append_batch_load(spark: SparkSession, tables_dir: str, target: str | None = None,
                       ledger: str | None = None, rate=DEFAULT_RATE,
-                      batches_per_commit: int = 100) -> DataFrame:
+                      batches_per_commit: int | None = None) -> DataFrame:
     """Load pay_records batch by batch, each with its own fence, restart-safe."""
     run = None if target and ledger else new_run_dir(spark, "batch-load")
     target = target or f"{run}/salaries"

@@ -57,3 +57,10 @@ def test_audit_adds_up(spark):
     assert one.kept_rows == 20 and audit[2].repeated_rows == 1
     for r in audit.values():
         assert r.kept_rows + r.missing_salary + r.unparsable_salary + r.outlier + r.missing_title == r.raw_rows
+
+
+def test_commit_groups():
+    from paylens.operators.batches import commit_groups
+    sizes = {1: 5, 2: 5, 3: 20, 4: 1, 5: 1}
+    assert commit_groups(sizes, [1, 2, 3, 4, 5], 10) == [[1, 2], [3], [4, 5]]
+    assert commit_groups(sizes, [1, 2, 3, 4, 5], 100, batches_per_commit=2) == [[1, 2], [3, 4], [5]]
