@@ -168,6 +168,18 @@ def pay_by(clean: DataFrame, keys: Sequence[str], best_first: bool = False) -> D
     return out
 
 
+def level_mix(clean: DataFrame, by: str = "work_year") -> DataFrame:
+    """Share of each experience level within each value of ``by``.
+
+    count is the rows of the (by, level) pair; share_pct is 100 * count /
+    rows of that ``by`` value, rounded to 2 decimals (exact integer math).
+    The per-``by`` totals come from a window over the grouped pairs.
+    """
+    pairs = clean.groupBy(by, "experience_level").agg(F.count(F.lit(1)).alias("count"))
+    total = F.sum("count").over(Window.partitionBy(by))
+    return pairs.withColumn("share_pct", share_percent("count", total))
+
+
 # Display ---------------------------------------------------------------------
 
 def _range(lo: str, hi: str) -> Column:

@@ -89,6 +89,21 @@ def salary_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.pay_by(wide_rows(spark, tables_dir), ["salary_currency"], best_first=True)
 
 
+def salary_by_residence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Euro pay per employee residence and company country over the wide cleaned rows.
+
+    Residence is kept as stored, company country as cleaned; comparing the
+    two shows what people living in one country earn from companies in
+    another.
+    """
+    return reports.pay_by(wide_rows(spark, tables_dir), ["employee_residence", "company_location"])
+
+
+def level_mix_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each cleaned experience level per work year over the wide cleaned rows."""
+    return reports.level_mix(wide_rows(spark, tables_dir), "work_year")
+
+
 def salary_by_title_wide(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Ten best-paid titles after the wide cleaning."""
     return reports.salary_by_title(wide_rows(spark, tables_dir), k)
@@ -167,6 +182,13 @@ SALARY_BY_COMPANY_SIZE_SQL = _pay_by_sql("company_size", False)
 SALARY_BY_CATEGORY_SQL = _pay_by_sql("job_category", True)
 SALARY_BY_EMPLOYMENT_TYPE_SQL = _pay_by_sql("employment_type", True)
 SALARY_BY_CURRENCY_SQL = _pay_by_sql("salary_currency", True)
+SALARY_BY_RESIDENCE_SQL = _pay_by_sql("employee_residence, company_location", False)
+LEVEL_MIX_BY_YEAR_SQL = "WITH " + WIDE_KEPT + """,
+p AS (SELECT work_year, experience_level, count(*) AS count FROM wide GROUP BY work_year, experience_level),
+t AS (SELECT p.*, sum(count) OVER (PARTITION BY work_year) AS total FROM p)
+SELECT work_year, experience_level, count,
+       CAST(CAST((20000 * count + total) // (2 * total) AS DECIMAL(18,0)) / 100 AS DECIMAL(5,2)) AS share_pct
+FROM t"""
 
 
 def _show(e: str) -> str:

@@ -36,6 +36,8 @@ PAIRS = {
     "salary_by_title_wide": (reports.salary_by_title_wide, reports.SALARY_BY_TITLE_WIDE_SQL),
     "salary_by_employment_type": (reports.salary_by_employment_type, reports.SALARY_BY_EMPLOYMENT_TYPE_SQL),
     "salary_by_currency": (reports.salary_by_currency, reports.SALARY_BY_CURRENCY_SQL),
+    "salary_by_residence": (reports.salary_by_residence, reports.SALARY_BY_RESIDENCE_SQL),
+    "level_mix_by_year": (reports.level_mix_by_year, reports.LEVEL_MIX_BY_YEAR_SQL),
     "row_counts": (profiles.row_counts, profiles.ROW_COUNTS_SQL),
     "describe_salary": (profiles.describe_salary, profiles.DESCRIBE_SALARY_SQL),
     "missing_counts": (profiles.missing_counts, profiles.MISSING_COUNTS_SQL),
