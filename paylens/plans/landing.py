@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paylens.operators.cleaning import CLEAN_COLUMNS, clean_salaries
 from paylens.plans.loads import store_clean

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paylens.functions.numbers import parse_number
 from paylens.operators import quality
 from paylens.operators.cleaning import (CLEAN_COLUMNS, CORE_COLUMNS, PRESET_TEXT_COLUMNS,
-                                        clean_dataframe, coerce_numeric, coerce_year,
+                                        clean_dataframe, coerce_year,
                                         convert_currency, filter_outliers, outlier_fence,
                                         prepare_staged)
 from paylens.operators.dedupe import redelivery_dedupe as dedupe
