@@ -93,7 +93,7 @@ def validate_raw_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.validate(raw.withColumn("salary_in_usd", parse_number("salary_in_usd")))
 
 
-def _bounds(fence) -> DataFrame:
+def _bounds(fence) -> tuple:
     lo, hi = fence.bounds()
     return (fence.p_low, fence.p_high, lo, hi)
 

@@ -123,3 +123,18 @@ def test_top_k_ties_go_to_smaller_title(spark):
     df = spark.createDataFrame([(f"t{i:02d}", 100.0) for i in range(11)], "job_title string, salary_in_eur double")
     top = rows(reports.salary_by_title(df))
     assert len(top) == 10 and top[-1][1] == "t09"
+
+
+def test_partitioning_does_not_change_results(raw, clean):
+    spread = clean_salaries(raw.repartition(5, "row_id"))
+    assert sorted(rows(spread), key=str) == sorted(rows(clean), key=str)
+    assert rows(reports.salary_by_title(spread)) == rows(reports.salary_by_title(clean))
+
+
+def test_group_counts_add_up(clean):
+    n = clean.count()
+    for report, col in ((reports.salary_by_experience(clean), "nombre_postes"),
+                        (reports.salary_by_work_setting(clean), "nombre_postes"),
+                        (reports.work_setting_distribution(clean), "count"),
+                        (reports.level_setting_matrix(clean), "count")):
+        assert sum(r[col] for r in report.collect()) == n
