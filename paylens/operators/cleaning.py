@@ -152,8 +152,12 @@ def spread(df: DataFrame) -> DataFrame:
     columns once (no sort, unlike a round-robin repartition), so the text
     parsing that follows runs in parallel.
     """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(want, *df.columns) if df.rdd.getNumPartitions() < want else df
+    try:
+        want = df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:  # sessions without a SparkContext (Spark Connect) plan remotely
+        return df
+    return df.repartition(want, *df.columns) if have < want else df
 
 
 def stage(df: DataFrame, path: str | None) -> DataFrame:

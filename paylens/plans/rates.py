@@ -71,6 +71,25 @@ def salary_by_title_asof(spark: SparkSession, tables_dir: str, k: int = 10) -> D
     return reports.salary_by_title(lookups.convert_asof(kept, intervals), k)
 
 
+def rate_gap_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reporting day: what converting at the fixed 0.94 costs against the rate in force.
+
+    Over the rows the standard load keeps: rows, fresh_rows (a captured
+    rate was in force), avg_rate (as-of rate, 0.94 when none),
+    avg_eur_fixed and avg_eur_asof (mean euro salary at 0.94 and at the
+    as-of rate) and gap = avg_eur_asof - avg_eur_fixed.  Rows without a
+    reporting time form the null day.
+    """
+    kept = clean_rows(spark, tables_dir, keep=["reported_at"]).withColumnRenamed("salary_in_eur", "eur_fixed")
+    intervals = lookups.rate_validity_intervals(_responses(spark, tables_dir))
+    conv = lookups.convert_asof(kept, intervals, fresh="fresh")
+    per_day = conv.groupBy(F.to_date("reported_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("fresh").alias("fresh_rows"),
+        F.avg("rate").alias("avg_rate"), F.avg("eur_fixed").alias("avg_eur_fixed"),
+        F.avg("salary_in_eur").alias("avg_eur_asof"))
+    return per_day.withColumn("gap", F.col("avg_eur_asof") - F.col("avg_eur_fixed")).orderBy("day")
+
+
 def translate_setting_labels(spark: SparkSession, tables_dir: str, locale: str = "fr") -> DataFrame:
     """Each row's work setting with its localised label from the dictionary."""
     rows = read_table(spark, tables_dir, "pay_records").select("row_id", "work_setting")
@@ -144,3 +163,12 @@ SELECT st.work_setting, d.label AS mode_travail, salaire_moyen, salaire_min, sal
        nombre_postes, moy_senior, moy_mid, moy_entry, pourcentage_postes
 FROM st LEFT JOIN dict d ON replace({clean(nz('st.work_setting'))}, '-', '_') = d.key
 ORDER BY salaire_moyen DESC"""
+
+RATE_GAP_BY_DAY_SQL = "WITH " + INTERVALS + "," + KEPT + """,
+kc AS (SELECT k.reported_at, k.salary_in_eur AS eur_fixed, coalesce(i.rate, 0.94::DOUBLE) AS rate,
+              i.rate IS NOT NULL AS fresh, k.salary_in_usd * coalesce(i.rate, 0.94::DOUBLE) AS eur_asof
+       FROM kept k LEFT JOIN intervals i ON k.reported_at >= i.valid_from AND k.reported_at < i.valid_to)
+SELECT CAST(reported_at AS DATE) AS day, count(*) AS rows, count(*) FILTER (WHERE fresh) AS fresh_rows,
+       avg(rate) AS avg_rate, avg(eur_fixed) AS avg_eur_fixed, avg(eur_asof) AS avg_eur_asof,
+       avg(eur_asof) - avg(eur_fixed) AS gap
+FROM kc GROUP BY 1 ORDER BY 1"""

@@ -58,6 +58,7 @@ PAIRS = {
     "convert_asof_rate": (rates.convert_asof_rate, rates.CONVERT_ASOF_RATE_SQL),
     "asof_rate_coverage": (rates.asof_rate_coverage, rates.ASOF_RATE_COVERAGE_SQL),
     "salary_by_title_asof": (rates.salary_by_title_asof, rates.SALARY_BY_TITLE_ASOF_SQL),
+    "rate_gap_by_day": (rates.rate_gap_by_day, rates.RATE_GAP_BY_DAY_SQL),
     "translate_setting_labels": (rates.translate_setting_labels, rates.TRANSLATE_SETTING_LABELS_SQL),
     "salary_by_work_setting_localised": (rates.salary_by_work_setting_localised,
                                          rates.SALARY_BY_WORK_SETTING_LOCALISED_SQL),
