@@ -27,6 +27,7 @@ def test_missing_tokens_become_null(spark):
     assert [r.o for r in out] == [None] * len(MISSING_TOKENS) + [" NA", "na", "x"]
 
 
+# Made-up titles padded with assorted whitespace and non-Latin capitals.
 @pytest.mark.parametrize("raw,expected", [
     ("\t Data Engineer \n", "data engineer"), ("\xa0ML　", "ml"), ("   ", ""), (None, None),
     ("İstatistik Uzmanı", "İstatistik Uzmanı".lower()), ("ΑΝΑΛΥΤΗΣ ΔΕΔΟΜΕΝΩΝ", "αναλυτης δεδομενων"),
@@ -98,6 +99,7 @@ def test_map_labels_and_setting_key(spark):
         "in_person", "remote", None, "in_person"]
 
 
+# Made-up service replies: good, quoted, failed, cut off and malformed bodies.
 @pytest.mark.parametrize("status,body,expected", [
     (200, '{"result":"success","conversion_rate":0.9263}', 0.9263),
     (200, '{\n  "conversion_rate": "0.93",\n  "base_code": "USD"\n}', 0.93),

@@ -65,3 +65,47 @@ def test_files_lines_and_audit(spark):
     assert audit[1] == ("accepted", [], 6, 1, 1, 4)
     assert audit[2] == ("missing_column", ["job_title"], 1, 0, 0, 0)
     assert audit[3] == ("missing_column", NEEDED, 1, 0, 0, 0)
+
+
+def python_scan(rows):
+    """The landing rules in plain Python: csv module per line, exact header names."""
+    by_file = {}
+    for file_id, line_no, line in rows:
+        by_file.setdefault(file_id, {})[line_no] = line
+    accepted, audit = [], {}
+    for file_id, lines in by_file.items():
+        header = next(csv.reader([lines[1]])) if 1 in lines else None
+        missing = [c for c in NEEDED if header is None or c not in header]
+        data = {no: text for no, text in lines.items() if no > 1}
+        blank = sum(1 for t in data.values() if t == "")
+        too_many = 0
+        ok = 0
+        for no, text in sorted(data.items()):
+            if text == "":
+                continue
+            fields = next(csv.reader([text]))
+            if header is not None and len(fields) > len(header):
+                too_many += 1
+                continue
+            if missing:
+                continue
+            ok += 1
+            rec = dict(zip(header, fields))
+            accepted.append((file_id, no, *[None if rec.get(c) is None or rec[c] in MISSING_TOKENS else rec[c]
+                                            for c in NEEDED]))
+        audit[file_id] = ("accepted" if not missing else "missing_column", missing, len(data), blank,
+                          too_many, ok if not missing else 0)
+    return accepted, audit
+
+
+def test_real_landing_files_match_python(spark, data_dir):
+    import pyarrow.parquet as pq
+    for sf in ("sf0.001", "sf0.01"):
+        path = f"{data_dir}/{sf}/landing_lines.parquet"
+        t = pq.read_table(path).to_pydict()
+        rows = list(zip(t["file_id"], t["line_no"], t["line"]))
+        want_rows, want_audit = python_scan(rows)
+        scan = scan_landing(spark.read.parquet(path))
+        assert sorted(map(tuple, scan.accepted.collect()), key=str) == sorted(want_rows, key=str)
+        got_audit = {r.file_id: tuple(r)[1:] for r in scan.audit.collect()}
+        assert got_audit == want_audit
