@@ -2,6 +2,8 @@
 
 from datetime import datetime, timedelta
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from paylens.streaming.ingest import clean_stream, file_stream, run_to_sink
@@ -59,3 +61,26 @@ def test_asof_stream_settles_whatever_arrives_first(spark, scratch):
     run_once()
     got = sorted((r.row_id, r.rate, r.salary_in_eur) for r in latest_conversions(spark, run).collect())
     assert got == [(1, 0.9, 90.0), (2, 0.94, 94.0)]
+
+
+def test_daily_pay_sets_late_lines_aside(spark, scratch):
+    from paylens.streaming.jobs import streaming_daily_pay
+    tables = f"{scratch}/tables"
+    cols = ("row_id long, batch_id long, received_at timestamp_ntz, reported_at timestamp_ntz, work_year string, "
+            "job_title string, job_category string, experience_level string, employment_type string, "
+            "salary string, salary_currency string, salary_in_usd string, employee_residence string, "
+            "work_setting string, company_location string, company_size string")
+
+    def line(i, reported, late_days, level="Mid", amount="1000"):
+        received = reported + timedelta(days=late_days, seconds=1) if reported else T
+        return (i, 1, received, reported, "2024", "Analyst", None, level, None, amount, "USD", amount,
+                None, "Remote", None, "M")
+
+    # Made-up lines: on time, 6 days late (counted), 8 days late (set aside), no time.
+    rows = [line(1, T, 0), line(2, T + timedelta(hours=5), 6, amount="3000"), line(3, T, 8, amount="9000"),
+            line(4, T + timedelta(days=1), 0, level="Senior"), line(5, None, 0)]
+    spark.createDataFrame(rows, cols).write.parquet(f"{tables}/pay_records.parquet")
+    got = sorted((r.window_start, r.window_end, r.experience_level, r["count"], r.avg_salary_eur)
+                 for r in streaming_daily_pay(spark, tables).collect())
+    assert got == [(T, T + timedelta(days=1), "mid", 2, pytest.approx(1880.0)),
+                   (T + timedelta(days=1), T + timedelta(days=2), "senior", 1, pytest.approx(940.0))]
