@@ -14,9 +14,10 @@ BROADCAST_MAX_ROWS = 1_000_000
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` with a broadcast hint when it provably has at most ``max_rows`` rows.
 
-    The bound is checked with a count of the (small) side; a larger side is
-    returned unhinted, so Spark shuffles both sides on the join key and
-    adaptive execution splits skewed partitions.
+    The bound is checked with a count of the (small) side.  A larger side
+    gets a sort-merge hint instead, so a size estimate that misses growth
+    (an explode, say) cannot trigger a broadcast: both sides shuffle on the
+    join key and adaptive execution splits skewed partitions.
     """
     n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if n <= max_rows else df.hint("merge")

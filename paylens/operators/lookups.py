@@ -73,36 +73,53 @@ def rate_validity_intervals(responses: DataFrame, max_age_s: int = MAX_AGE_SECON
                       F.least(F.col("next_at"), F.col("fetched_at") + width).alias("valid_to"))
 
 
-def _hour_buckets(start, end, max_age_s: int):
+def _micros(c):
     origin = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    first = F.floor(F.timestamp_diff("MICROSECOND", origin, start) / (max_age_s * 1_000_000))
-    last = F.floor((F.timestamp_diff("MICROSECOND", origin, end) - 1) / (max_age_s * 1_000_000))
-    return first, last
+    return F.timestamp_diff("MICROSECOND", origin, c)
+
+
+def bucket_width_us(intervals: DataFrame, max_age_s: int = MAX_AGE_SECONDS,
+                    min_width_us: int = 1_000) -> int:
+    """Time-bucket width for the as-of join: about the mean gap between intervals.
+
+    Buckets as wide as the mean gap give each bucket about one interval, so
+    the range test after the equi-join stays cheap however dense replies
+    get; exploding intervals into buckets then yields at most about twice
+    as many rows as intervals.  The width never exceeds the longest
+    interval (``max_age_s``) nor drops below ``min_width_us``.
+    """
+    row = intervals.agg(F.count(F.lit(1)).alias("n"), F.min(_micros(F.col("valid_from"))).alias("lo"),
+                        F.max(_micros(F.col("valid_to"))).alias("hi")).first()
+    cap = max_age_s * 1_000_000
+    if not row["n"]:
+        return cap
+    return int(min(cap, max(min_width_us, (row["hi"] - row["lo"]) // row["n"])))
 
 
 def convert_asof(rows: DataFrame, intervals: DataFrame, ts: str = "reported_at",
                  amount: str = "salary_in_usd", target: str = "salary_in_eur",
                  fallback: float = DEFAULT_RATE, max_age_s: int = MAX_AGE_SECONDS,
-                 fresh: str | None = None) -> DataFrame:
+                 fresh: str | None = None, bucket_us: int | None = None) -> DataFrame:
     """Add ``rate`` (in force at ``ts``, else ``fallback``) and ``target``.
 
     With ``fresh`` a boolean column of that name tells whether a captured
     rate was in force (false for the fallback).
 
-    A backward as-of join without a range join: intervals are at most
-    ``max_age_s`` long, so each covers at most two time buckets of that
-    width.  Intervals are exploded into their buckets and equi-joined with
-    the rows' bucket, then the exact [valid_from, valid_to) test picks the
-    one interval in force (they never overlap, so rows never multiply).
-    The interval side is broadcast only when its size is proven small.
+    A backward as-of join without a range join.  Time is cut into buckets
+    (``bucket_width_us``: about the mean gap between intervals, at most
+    ``max_age_s``; ``bucket_us`` overrides it); each interval is exploded
+    into the buckets it touches and equi-joined with the rows' bucket,
+    then the exact [valid_from, valid_to) test picks the one interval in
+    force (they never overlap, so rows never multiply).  The interval side
+    is broadcast only when its size is proven small; otherwise both sides
+    shuffle on the bucket, and fine buckets spread even a busy hour.
     """
-    first, last = _hour_buckets(F.col("valid_from"), F.col("valid_to"), max_age_s)
+    width = bucket_width_us(intervals, max_age_s) if bucket_us is None else int(bucket_us)
+    first = F.floor(_micros(F.col("valid_from")) / width)
+    last = F.floor((_micros(F.col("valid_to")) - 1) / width)
     iv = intervals.select(F.col("rate").alias("_rate"), F.col("valid_from").alias("_from"),
-                          F.col("valid_to").alias("_to"),
-                          F.explode(F.array_distinct(F.array(first, last))).alias("_bucket"))
-    origin = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    row_bucket = F.floor(F.timestamp_diff("MICROSECOND", origin, F.col(ts)) / (max_age_s * 1_000_000))
-    keyed = rows.withColumn("_row_bucket", row_bucket)
+                          F.col("valid_to").alias("_to"), F.explode(F.sequence(first, last)).alias("_bucket"))
+    keyed = rows.withColumn("_row_bucket", F.floor(_micros(F.col(ts)) / width))
     iv = small_side(iv)
     joined = keyed.join(iv, (F.col("_row_bucket") == F.col("_bucket"))
                         & (F.col(ts) >= F.col("_from")) & (F.col(ts) < F.col("_to")), "left")

@@ -80,3 +80,24 @@ def test_translate_labels(spark):
     assert [(r.setting_key, r.label) for r in out] == [
         ("in_person", "Présentiel"), ("remote", "Télétravail"), ("other", None), ("hybrid", "Hybride"),
         (None, None), (None, None)]
+
+
+def test_asof_with_fine_buckets(spark):
+    s = timedelta(seconds=1)
+    log = [(1, T, 200, ok(0.9)), (2, T + 100 * s, 200, ok(0.8)), (3, T + 7200 * s, 200, ok(0.7))]
+    rows = spark.createDataFrame([(i, t, 1000.0) for i, t in enumerate(
+        [T - s, T + 50 * s, T + 100 * s, T + 3699 * s, T + 3700 * s, T + 7300 * s, None])],
+        "row_id long, reported_at timestamp_ntz, salary_in_usd double")
+    iv = rate_validity_intervals(replies(spark, log))
+    for width in (7 * 1_000_000, 3_600_000_000, 1_000_000):
+        out = convert_asof(rows, iv, bucket_us=width).orderBy("row_id")
+        assert [r.rate for r in out.collect()] == [0.94, 0.9, 0.8, 0.8, 0.94, 0.7, 0.94]
+
+
+def test_large_lookup_side_is_not_broadcast(spark):
+    from paylens.operators.joins import small_side
+    big = spark.range(50)
+    plan = spark.range(10).join(small_side(big, max_rows=10), "id")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan
+    plan = spark.range(10).join(small_side(big, max_rows=100), "id")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
