@@ -101,3 +101,24 @@ def test_large_lookup_side_is_not_broadcast(spark):
     assert "BroadcastHashJoin" not in plan
     plan = spark.range(10).join(small_side(big, max_rows=100), "id")._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_localised_setting_report_keeps_spellings_apart(spark):
+    from paylens.operators.reports import salary_by_work_setting_localised
+    labels = spark.createDataFrame([
+        ("fr", "remote", "Télétravail"), ("es", "remote", "Remoto"), ("es", "remote ", "A distancia"),
+        ("de", "in_person", "Vor Ort"), ("de", "In_Person", "Präsenz")], "locale string, key string, label string")
+    # Made-up cleaned rows with two spellings of one setting and an unknown one.
+    clean = spark.createDataFrame([("a", 100.0, "mid", "Remote", 94.0), ("b", 200.0, "mid", "Remote ", 188.0),
+                                   ("c", 300.0, "mid", "In-Person", 282.0), ("d", 50.0, "mid", "Onsite", 47.0)],
+                                  "job_title string, salary_in_usd double, experience_level string, "
+                                  "work_setting string, salary_in_eur double")
+    settings = clean.select("work_setting").distinct()
+
+    def labelled(locale):
+        report = salary_by_work_setting_localised(clean, translate_labels(settings, labels, locale))
+        return {r.work_setting: r.mode_travail for r in report.collect()}
+
+    assert labelled("fr") == {"Remote": "Télétravail", "Remote ": "Télétravail", "In-Person": None, "Onsite": None}
+    assert labelled("es")["Remote "] == "Remoto"
+    assert labelled("de")["In-Person"] == "Vor Ort"
