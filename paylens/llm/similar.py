@@ -11,7 +11,7 @@ a threshold.  The join treats small and large sets differently:
 The size at which listing subsets costs more than scanning lists is the
 boundary between the two.  The result is connected components, so documents of
 a list are first compared with one of them, and only those that remain in
-different components with each other.
+different components with each other, unless cheap bounds rule a link out.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paylens.llm.batches import output, text_pieces
@@ -35,6 +35,8 @@ SUBSET_COST = 0.5
 # Sets this large are looked up by the shingles in a fixed part of the hash range.
 SAMPLED_FROM = 512
 RANGE_PARTS = 64
+# Longs in a set's parity sketch.
+PARITY_LONGS = 8
 
 
 def shared_least(a: int, b: int, percent: int) -> int:
@@ -72,8 +74,18 @@ def set_hash(shingles: np.ndarray) -> int:
     return int(mix(np.array([total]))[0].view(np.int64))
 
 
+def parity(shingles: np.ndarray) -> list[int]:
+    """One bit per hash class: whether the set has an odd number of shingles in it.
+
+    Two sets differ in at least as many shingles as their sketches in bits.
+    """
+    classes = (shingles >> np.uint64(40)) % np.uint64(64 * PARITY_LONGS)
+    odd = np.bincount(classes.astype(np.int64), minlength=64 * PARITY_LONGS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
 def _sets(width: int, parts: int):
-    """Per row: doc_id, set_id, n_shingles, and how many lie in the sampled hash range."""
+    """Per row: doc_id, set_id, n_shingles, how many lie in the sampled hash range, and parity."""
     in_range = lambda s: int(np.count_nonzero(s % np.uint64(RANGE_PARTS) < parts))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +94,8 @@ def _sets(width: int, parts: int):
             yield output({"doc_id": (rows.column(0), rows.schema.field(0).type),
                           "set_id": ([set_hash(s) for s in sets], pa.int64()),
                           "n_shingles": ([len(s) for s in sets], pa.int64()),
-                          "n_sampled": ([in_range(s) for s in sets], pa.int64())})
+                          "n_sampled": ([in_range(s) for s in sets], pa.int64()),
+                          "parity": ([parity(s) for s in sets], pa.list_(pa.int64()))})
     return run
 
 
@@ -155,29 +168,49 @@ def small_links(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def rare_lists(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
-    """The inverted lists that linked sets must meet in: list, set_id, n_shingles.
+    """The inverted lists that linked sets must meet in: way, shingle, set_id, n_shingles, position.
 
     Shingles of one set only can't be shared; they still use up the number in
     which linked sets may differ.  A set that has more of them than that has
-    no partner and is in no list.
+    no partner and is in no list.  ``position`` is the shingle's place among
+    the set's shingles, rarest first.
     """
     postings = docs.select("doc_id", "text").mapInArrow(_postings(width, percent), "shingle long, set_id long")
-    postings = postings.repartition("shingle")
-    spread = (postings.groupBy("shingle").agg(F.count("*").alias("n"), F.min("set_id").alias("low"),
-                                              F.max("set_id").alias("high")).where("low < high"))
-    shared = (postings.join(spread, "shingle").groupBy("set_id")
+    held = Window.partitionBy("shingle")
+    shared = (postings.select("shingle", "set_id", F.count("*").over(held).alias("n"),
+                              F.min("set_id").over(held).alias("low"), F.max("set_id").over(held).alias("high"))
+              .where("low < high").groupBy("set_id")
               .agg(F.array_sort(F.collect_set(F.struct("n", "shingle"))).alias("shared")))
     in_range = lambda x: F.pmod(x["shingle"], F.lit(RANGE_PARTS)) < sampled_parts(percent)
-    free = F.floor(F.col("n_shingles") * (100 - percent) / 100)
-    size, shared_all, shared_sampled = F.col("n_shingles"), F.col("shared"), F.filter("shared", in_range)
-    pick = lambda found, total: F.slice(found, 1, F.greatest(
-        F.lit(0), free + 1 - (total - F.size(found))).cast("int"))
-    ways = F.array(
-        F.struct(F.lit(0).alias("way"), F.when(size < SAMPLED_FROM, pick(shared_all, size)).alias("found")),
-        F.struct(F.lit(1).alias("way"), F.when(size >= partners(SAMPLED_FROM, percent)[0],
-                                               pick(shared_sampled, F.col("n_sampled"))).alias("found")))
+    free, size = F.floor(F.col("n_shingles") * (100 - percent) / 100), F.col("n_shingles")
+
+    def way(number: int, applies: Column, found: Column, total: Column) -> Column:
+        own = (total - F.size(found)).alias("own")
+        first = F.slice(found["shingle"], 1, F.greatest(F.lit(0), free + 1 - own).cast("int"))
+        return F.struct(F.lit(number).alias("way"), own, F.when(applies, first).alias("found"))
+
+    ways = F.array(way(0, size < SAMPLED_FROM, F.col("shared"), size),
+                   way(1, size >= partners(SAMPLED_FROM, percent)[0], F.filter("shared", in_range), F.col("n_sampled")))
     return (shared.join(sets, "set_id").select("set_id", "n_shingles", F.explode(ways).alias("w"))
-            .select("set_id", "n_shingles", "w.way", F.explode("w.found.shingle").alias("shingle")))
+            .select("set_id", "n_shingles", "w.way", "w.own", F.posexplode("w.found").alias("nth", "shingle"))
+            .select("way", "shingle", "set_id", "n_shingles", (F.col("own") + F.col("nth")).alias("position")))
+
+
+def can_link(a: str, b: str, percent: int) -> Column:
+    """Whether two sets can link that meet for the first time in this list.
+
+    All that stands before the shingle in either set is missing from the other,
+    and so is the surplus of what the larger set has left.
+    """
+    before = [F.col(f"{x}position") for x in (a, b)]
+    sizes = [F.col(f"{x}n_shingles") for x in (a, b)]
+    surplus = F.abs(sizes[0] - before[0] - sizes[1] + before[1])
+    return may_differ(before[0] + before[1] + surplus, sizes[0] + sizes[1], percent)
+
+
+def may_differ(shingles: Column, sizes: Column, percent: int) -> Column:
+    """Whether linked sets of these summed sizes can differ in so many shingles."""
+    return shingles * (100 + percent) <= sizes * (100 - percent)
 
 
 def verified(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
@@ -201,32 +234,40 @@ def similar_groups(docs: DataFrame, width: int, percent: int, id_column: str = "
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     members = stage(docs.mapInArrow(_sets(width, sampled_parts(percent)),
-                                    f"doc_id {kind}, set_id long, n_shingles long, n_sampled long"), "shingle_sets")
+                                    f"doc_id {kind}, set_id long, n_shingles long, n_sampled long, parity array<long>"),
+                    "shingle_sets")
     docs = docs.where("doc_id IS NOT NULL")
     sets = stage(members.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_id")
                  .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"),
-                      F.first("n_sampled").alias("n_sampled")), "distinct_sets")
+                      F.first("n_sampled").alias("n_sampled"), F.first("parity").alias("parity")), "distinct_sets")
 
     lists = stage(rare_lists(docs, sets, width, percent), "rare_lists")
-    hubs = stage(lists.groupBy("way", "shingle").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last"))
-                 .where("hub < last").drop("last"), "list_hubs")
+    # The set with the fewest rare shingles is the likeliest to resemble the others of its list.
+    central = F.min(F.struct("position", "set_id", "n_shingles")).alias("hub")
+    hubs = (lists.groupBy("way", "shingle").agg(central, F.count("*").alias("n")).where("n > 1")
+            .select("way", "shingle", F.col("hub.set_id").alias("hub"), F.col("hub.position").alias("hub_position"),
+                    F.col("hub.n_shingles").alias("hub_n_shingles")))
+    hubs = stage(hubs, "list_hubs")
     lists = stage(lists.join(hubs, ["way", "shingle"]), "shared_lists")
     wanted = lists.select("set_id").distinct().join(sets, "set_id").select(F.col("first_id").alias("doc_id"))
     shingles = stage(docs.join(wanted, "doc_id", "left_semi").mapInArrow(
         _shingles(width), "set_id long, shingles array<long>"), "compared_sets")
-    with_hub = lists.where("set_id <> hub").select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct()
+    with_hub = lists.where((F.col("set_id") != F.col("hub")) & can_link("", "hub_", percent)).select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct()
     links = stage(verified(with_hub, shingles, percent).union(small_links(docs, width, percent)), "links")
     roots = components(links)
 
     apart = lists.join(roots, lists["set_id"] == roots["node"], "left").select(
-        "way", "shingle", "set_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))
+        "way", "shingle", "set_id", "n_shingles", "position", F.coalesce("root", "set_id").alias("root"))
     apart = stage(apart, "rooted_lists")
     mixed = stage(apart.groupBy("way", "shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"))
                   .where("low < high").select("way", "shingle"), "mixed_lists")
-    a, b = (apart.join(mixed, ["way", "shingle"]).select(
-        "way", "shingle", *(F.col(c).alias(f"{x}_{c}") for c in ("set_id", "n_shingles", "root"))) for x in "ab")
-    fits = lambda x, y: F.col(f"{x}_n_shingles") * 100 >= F.col(f"{y}_n_shingles") * percent
-    rest = (a.join(b, ["way", "shingle"]).where((F.col("a_root") < F.col("b_root")) & fits("a", "b") & fits("b", "a"))
+    apart = stage(apart.join(mixed, ["way", "shingle"]).join(sets.select("set_id", "parity"), "set_id"), "apart")
+    a, b = (apart.select("way", "shingle", *(F.col(c).alias(f"{x}_{c}") for c in (
+        "set_id", "n_shingles", "position", "root", "parity"))) for x in "ab")
+    odd = sum(F.bit_count(F.col("a_parity")[i].bitwiseXOR(F.col("b_parity")[i])) for i in range(PARITY_LONGS))
+    rest = (a.join(b, ["way", "shingle"])
+            .where((F.col("a_root") < F.col("b_root")) & can_link("a_", "b_", percent)
+                   & may_differ(odd, F.col("a_n_shingles") + F.col("b_n_shingles"), percent))
             .select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b")).distinct())
     more = stage(verified(rest, shingles, percent), "further_links")
     if not more.isEmpty():
