@@ -26,6 +26,7 @@ BUCKETS = 1 << 16
 FIT_DOCUMENTS = 20_000
 # Every document weighs as much as a text of this many n-grams.
 STANDARD_LENGTH = 1000
+GOOD_WEIGHT = 50
 
 
 def buckets(text: bytes) -> np.ndarray:
@@ -73,14 +74,14 @@ def importance(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
 def best_cut(weights: np.ndarray, good: np.ndarray) -> float:
     """The log weight that best tells good rows from bad ones.
 
-    Good and bad rows count equally as groups, so the cut doesn't depend on
-    how many of each were labelled.  Without both kinds, everything passes.
+    Losing a share of the good rows weighs GOOD_WEIGHT times as much as letting
+    the same share of the bad ones pass.  Without both kinds, everything passes.
     """
     if good.all() or not good.any():
         return -np.inf
     order = np.argsort(weights)
     values, good = weights[order], good[order]
-    wrong = np.cumsum(good) / good.sum() - np.cumsum(~good) / (~good).sum()
+    wrong = GOOD_WEIGHT * np.cumsum(good) / good.sum() - np.cumsum(~good) / (~good).sum()
     last = int(np.argmin(wrong))
     if wrong[last] >= 0:
         return -np.inf
