@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from paylens.functions.numbers import parse_number
 from paylens.functions.text import _col
 
-_REPLY_SCHEMA = "conversion_rate string, _corrupt_record string"
+# The body is parsed as the first of two array elements.  Text that closes its
+# object early, or goes on after it, breaks the array or hides the end marker.
+_REPLY_SCHEMA = "array<struct<conversion_rate: string, end: string>>"
+_END_MARKER = "closed"
 _OBJECT_PATTERN = r"(?s)^\s*\{.*\}\s*$"
 
 
@@ -22,7 +25,7 @@ def parse_rate(status: Column | str, body: Column | str) -> Column:
     null or non-numeric rates give null.
     """
     status, body = _col(status), _col(body)
-    parsed = F.from_json(body, _REPLY_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record",
-                                               "mode": "PERMISSIVE"})
-    well_formed = body.rlike(_OBJECT_PATTERN) & parsed["_corrupt_record"].isNull()
-    return F.when((status == 200) & well_formed, parse_number(parsed["conversion_rate"]))
+    wrapped = F.concat(F.lit("["), body, F.lit(f',{{"end":"{_END_MARKER}"}}]'))
+    parsed = F.from_json(wrapped, _REPLY_SCHEMA, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    well_formed = body.rlike(_OBJECT_PATTERN) & (F.size(parsed) == 2) & (F.get(parsed, F.lit(1))["end"] == _END_MARKER)
+    return F.when((status == 200) & well_formed, parse_number(F.get(parsed, F.lit(0))["conversion_rate"]))

@@ -119,16 +119,24 @@ def append_batches(raw: DataFrame, target: str, ledger: str, key: str = "batch_i
     dynamic partition overwrite and then appends their keys to
     ``ledger``, so a stop loses at most one commit's work.  ``only``
     restricts the run to some batches (for instance to re-run one batch).
+    With ``stage_dir`` the source is read once, however many commits follow.
     """
     spark = raw.sparkSession
     done = completed_batches(spark, ledger)
     # One row per batch: the batch count, not the data, bounds this list.
     sizes = {r[0]: r[1] for r in raw.groupBy(key).agg(F.count(F.lit(1))).collect()}
     pending = [b for b in sorted(sizes) if b not in done] if only is None else sorted(only)
+    if not pending:
+        return []
+    # All pending batches are prepared in one pass over the source.
+    waiting = raw if only is None and not done else raw.where(F.col(key).isin(pending))
+    clean = clean_by_batch(waiting, key, rate, f"{stage_dir}/prepared" if stage_dir else None)
+    if stage_dir:
+        clean.hint("rebalance", key).write.partitionBy(key).parquet(f"{stage_dir}/clean")
+        clean = spark.read.schema(clean.schema).parquet(f"{stage_dir}/clean")
     loaded = []
     for group in commit_groups(sizes, pending, rows_per_commit, batches_per_commit):
-        stage_path = f"{stage_dir}/prepared-{group[0]}-{group[-1]}" if stage_dir else None
-        part = clean_by_batch(raw.where(F.col(key).isin(group)), key, rate, stage_path)
+        part = clean.where(F.col(key).isin(group))
         # Rebalancing on the key writes few files per batch; adaptive
         # execution still splits a very large batch over several tasks.
         (part.hint("rebalance", key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -5,9 +5,8 @@ labels gets its most frequent cleaned category.  A title never labelled
 gets the category of a multinomial naive Bayes model over its words,
 trained on every labelled row.  Word and category counts are Spark
 aggregations (partial per task); scoring joins each title's words with
-the per-word counts.  Only the per-category totals - one row per
-category, a set whose size is checked - are brought to the driver and
-applied as constants.
+the per-word counts and the per-category totals.  Without any labelled
+answer every prediction is null.
 """
 
 from __future__ import annotations
@@ -17,10 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paylens.operators.joins import small_side
-
 SMOOTHING = 1.0
-MAX_CATEGORIES = 10_000
 
 
 def title_words(c: Column) -> Column:
@@ -54,33 +50,27 @@ def naive_bayes_labels(pairs: DataFrame, titles: DataFrame, key: str = "job_titl
     training = pairs.where(F.col(label).isNotNull())
     words = training.select(label, "n", F.explode(title_words(F.col(key))).alias("word"))
     word_counts = words.groupBy(label, "word").agg(F.sum("n").alias("wc"))
-    per_label = training.groupBy(label).agg(F.sum("n").alias("docs")).join(
+    totals = training.groupBy(label).agg(F.sum("n").alias("docs")).join(
         word_counts.groupBy(label).agg(F.sum("wc").alias("total")), label, "left")
-    stats = per_label.limit(MAX_CATEGORIES + 1).collect()
-    if len(stats) > MAX_CATEGORIES:
-        raise ValueError(f"more than {MAX_CATEGORIES} categories; clean the labels first")
     vocab = word_counts.select("word").distinct().count()
-    n_docs = sum(r["docs"] for r in stats)
-    # Per category: log prior and the log of its smoothed word total.
-    consts = [(r[label], math.log(r["docs"] / n_docs), math.log((r["total"] or 0) + alpha * vocab))
-              for r in stats]
-
-    tw = titles.select(key, F.explode(title_words(F.col(key))).alias("word"))
-    n_words = tw.groupBy(key).agg(F.count(F.lit(1)).alias("k"))
-    gains = tw.join(word_counts, "word", "inner").groupBy(key, label).agg(
-        F.sum(F.log(F.col("wc") + alpha) - math.log(alpha)).alias("gain"))
-    gain_maps = gains.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct(label, "gain"))).alias("g"))
-    scored = titles.join(n_words, key, "left").join(gain_maps, key, "left") \
-        .withColumn("k", F.coalesce(F.col("k"), F.lit(0)))
-    # score = log prior + k * (log alpha - log total) + sum of word gains;
-    # the best (score, -rank) wins, so ties go to the smaller label.
-    ordered = sorted(consts, key=lambda c: c[0])
-    candidates = F.array(*[
-        F.struct((F.lit(prior) + F.col("k") * (math.log(alpha) - denom)
-                  + F.coalesce(F.try_element_at(F.col("g"), F.lit(name)), F.lit(0.0))).alias("s"),
-                 F.lit(-i).alias("tie"), F.lit(name).alias("label"))
-        for i, (name, prior, denom) in enumerate(ordered)])
-    return scored.select(key, F.array_max(candidates)["label"].alias(label))
+    n_docs = totals.agg(F.sum("docs")).first()[0] or 0
+    # Per category: its log prior, and what each word costs that it has never seen.
+    unseen = math.log(alpha) - F.log(F.coalesce("total", F.lit(0)) + alpha * max(vocab, 1))
+    totals = totals.select(label, F.log(F.col("docs") / max(n_docs, 1)).alias("prior"), unseen.alias("unseen"))
+
+    split = titles.select(key, title_words(F.col(key)).alias("words")).withColumn("k", F.size("words"))
+    gains = (split.select(key, "k", F.explode("words").alias("word")).join(word_counts, "word")
+             .groupBy(key, "k", label).agg(F.sum(F.log(F.col("wc") + alpha) - math.log(alpha)).alias("gain")))
+    score = F.col("prior") + F.col("k") * F.col("unseen")
+    related = gains.join(totals, label).select(key, label, (score + F.col("gain")).alias("score"))
+    # A category that shares no word with a title scores by the number of words
+    # alone, so the best of those is found once per number.
+    longest = split.agg(F.max("k")).first()[0] or 0
+    by_length = totals.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(longest)))).select("k", label, score.alias("score"))
+    first = lambda group: F.row_number().over(Window.partitionBy(group).orderBy(F.desc("score"), label))
+    by_length = by_length.withColumn("r", first("k")).where("r = 1").drop("r")
+    unrelated = split.select(key, "k").join(by_length, "k", "left").select(key, label, "score")
+    return (related.unionByName(unrelated).withColumn("r", first(key)).where("r = 1").select(key, label))
 
 
 def infer_categories(answers: DataFrame, key: str = "job_title", label: str = "job_category",
@@ -104,6 +94,6 @@ def infer_categories(answers: DataFrame, key: str = "job_title", label: str = "j
 def fill_categories(answers: DataFrame, predicted: DataFrame, key: str = "job_title",
                     label: str = "job_category") -> DataFrame:
     """``answers`` with a missing ``label`` filled from ``predicted``; given values stay."""
-    joined = answers.join(small_side(predicted), key, "left")
+    joined = answers.join(predicted, key, "left")
     return joined.withColumn(label, F.coalesce(F.col(label), F.col("predicted_category"))) \
         .drop("predicted_category")

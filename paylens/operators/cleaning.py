@@ -107,7 +107,7 @@ def outlier_fence(df: DataFrame, column: str = "salary_in_usd", lower: float = L
     """
     if exact:
         known = (counts["rows"], counts[column]) if counts and column in counts else None
-        (lo, hi), rows, n = exact_quantiles(df, column, [lower, upper], accuracy, with_counts=True,
+        (lo, hi), rows, n = exact_quantiles(df, column, [lower, upper], with_counts=True,
                                             known_counts=known)
         return Fence(column, lo, hi, rows, n)
     lo, hi = approx_quantiles(df, column, [lower, upper], accuracy)
@@ -144,22 +144,6 @@ def drop_missing(df: DataFrame, subset: Sequence[str] = REQUIRED_COLUMNS) -> Dat
     return df.dropna(subset=[c for c in subset if c in df.columns])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the session's cores when the input has fewer splits.
-
-    A large input already has many splits and is left alone; a source that
-    arrives in a few unsplittable pieces is hash-partitioned on all its
-    columns once (no sort, unlike a round-robin repartition), so the text
-    parsing that follows runs in parallel.
-    """
-    try:
-        want = df.sparkSession.sparkContext.defaultParallelism
-        have = df.rdd.getNumPartitions()
-    except Exception:  # sessions without a SparkContext (Spark Connect) plan remotely
-        return df
-    return df.repartition(want, *df.columns) if have < want else df
-
-
 def stage(df: DataFrame, path: str | None) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and read it back (no-op without a path).
 
@@ -194,9 +178,6 @@ def prepare_staged(frame: DataFrame, stage_path: str | None,
                    text_columns: Sequence[str] = LOAD_TEXT_COLUMNS,
                    numeric_columns: Sequence[str] = ("salary_in_usd",)) -> DataFrame:
     """``prepare_answers``, written once to ``stage_path`` when one is given.
-
-    The raw rows are spread over the cores before parsing, so the text work
-    of the one staging pass runs in parallel.
     """
     return prepare_counted(frame, stage_path, text_columns, numeric_columns)[0]
 
@@ -207,7 +188,7 @@ def prepare_counted(frame: DataFrame, stage_path: str | None,
     """``prepare_staged`` plus the row and non-null amount counts of the staging write."""
     if stage_path is None:
         return prepare_answers(frame, text_columns, numeric_columns), None
-    return stage_counted(prepare_answers(spread(frame), text_columns, numeric_columns), stage_path,
+    return stage_counted(prepare_answers(frame, text_columns, numeric_columns), stage_path,
                          numeric_columns)
 
 

@@ -19,5 +19,5 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     (an explode, say) cannot trigger a broadcast: both sides shuffle on the
     join key and adaptive execution splits skewed partitions.
     """
-    n = df.limit(max_rows + 1).count()
+    n = df.count()
     return F.broadcast(df) if n <= max_rows else df.hint("merge")

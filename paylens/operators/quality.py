@@ -61,7 +61,7 @@ def describe_numeric(df: DataFrame, column: str, exact: bool = True,
     base = [F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("stddev"),
             F.min(x).alias("min"), F.max(x).alias("max")]
     if exact:
-        q = exact_quantiles(df, column, QUARTILES, accuracy)
+        q = exact_quantiles(df, column, QUARTILES)
         quartiles = [F.lit(v).cast("double").alias(n) for v, n in zip(q, ("p25", "p50", "p75"))]
         stats = df.agg(*base)
     else:
@@ -104,10 +104,6 @@ def small_domains(df: DataFrame, columns: Sequence[str], below: int = 10) -> Dat
         .groupBy("column_name").agg(F.array_sort(F.collect_list("value")).alias("values"))
 
 
-def text_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
-
-
 def check_required(df: DataFrame, required: Sequence[str] = VALIDATED_COLUMNS) -> bool:
     """Every ``required`` column exists (exact names); no job runs."""
     return all(c in df.columns for c in required)

@@ -1,21 +1,12 @@
 """Exact and approximate percentiles that scale to very large inputs.
 
-Spark's ``percentile`` aggregate is exact but merges a count for every
-distinct value into one task, which does not scale to arbitrary doubles.
-``exact_quantiles`` gets the same answer in a few passes whose per-task
-state stays small:
+The exact method is the same at every size and per group or over all rows:
 
-0. one pass counts the values; up to ``MAX_BRACKET_VALUES`` of them,
-   Spark's exact ``percentile`` (whose state is bounded by that count)
-   answers in one more pass;
-1. otherwise one pass computes an approximate-percentile sketch
-   (mergeable, partial per task) around each target rank;
-2. one pass counts the values below and inside each bracket, which proves
-   that the exact order statistics lie inside it (a bracket that fails the
-   proof, or is still too wide, is narrowed again or widened);
-3. one pass ranks only the distinct values inside the brackets, with a
-   running count per bracket, and reads off the two neighbours of each
-   target rank.
+1. count every distinct value, with a partial count per task, so a common
+   salary is one row however often it repeats;
+2. add the counts up per bucket, a narrow range of values on a logarithmic
+   scale, and find the buckets that hold the target ranks;
+3. rank the distinct values of those buckets only.
 
 The result interpolates linearly between the values at 0-based ranks
 floor((n-1)p) and floor((n-1)p)+1 of the sorted non-null values, like
@@ -24,33 +15,25 @@ NumPy's default ``linear`` method.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
-# A bracket holding at most this many values is ranked exactly in one task.
-MAX_BRACKET_VALUES = 2_000_000
-_WIDTH = 4.0  # bracket half-width, in units of the sketch's rank error
+# Buckets per unit of log(1 + |x|): each spans about 0.02 % of its values.
+BUCKETS_PER_UNIT = 4096
 
 
-def lerp(lo: float, hi: float, g: float) -> float:
-    """Linear interpolation as NumPy does it (exact at both ends)."""
-    d = hi - lo
-    return hi - d * (1.0 - g) if g >= 0.5 else lo + d * g
+def _bucket(x: Column) -> Column:
+    """A number that never falls as ``x`` grows; infinities get the outermost buckets."""
+    return F.floor(F.signum(x) * F.least(F.log1p(F.abs(x)), F.lit(1000.0)) * BUCKETS_PER_UNIT)
 
 
-def _lerp_col(lo: Column, hi: Column, g: Column) -> Column:
+def _lerp(lo: Column, hi: Column, g: Column) -> Column:
+    """Linear interpolation as NumPy does it (exact at both ends)."""
     d = hi - lo
-    return F.when(g >= 0.5, hi - d * (1.0 - g)).otherwise(lo + d * g)
-
-
-def _targets(n: int, p: float) -> tuple[int, int, float]:
-    v = (n - 1) * p
-    lo = int(math.floor(v))
-    return lo, min(lo + 1, n - 1), v - lo
+    return F.when(lo == hi, lo).when(g >= 0.5, hi - d * (1.0 - g)).otherwise(lo + d * g)
 
 
 def approx_quantiles(df: DataFrame, column: str, probs: Sequence[float],
@@ -60,10 +43,43 @@ def approx_quantiles(df: DataFrame, column: str, probs: Sequence[float],
     return list(row["q"]) if row["q"] is not None else [None] * len(probs)
 
 
-def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float],
-                    accuracy: int = DEFAULT_ACCURACY,
-                    max_bracket_values: int = MAX_BRACKET_VALUES,
-                    with_counts: bool = False, known_counts: tuple[int, int] | None = None):
+def grouped_exact_quantiles(df: DataFrame, keys: Sequence[str], column: str,
+                            probs: Sequence[float]) -> DataFrame:
+    """Exact percentiles per group: ``keys + [n, q0, q1, ...]``.
+
+    One row per group that has a non-null value, n being how many it has.
+    """
+    keys, sides = list(keys), ("low", "high")
+    counts = (df.select(*keys, F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
+              .groupBy(*keys, "x").agg(F.count(F.lit(1)).alias("c")).withColumn("bucket", _bucket(F.col("x"))))
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    place = lambda p: (F.col("n") - 1) * F.lit(float(p))
+    rank = {"low": lambda p: F.floor(place(p)), "high": lambda p: F.least(F.floor(place(p)) + 1, F.col("n") - 1)}
+    targets = F.array(*(F.struct(F.lit(f"{side}{i}").alias("target"), rank[side](p).alias("rank"))
+                        for i, p in enumerate(probs) for side in sides))
+    wanted = (counts.groupBy(*keys, "bucket").agg(F.sum("c").alias("held"))
+              .withColumn("n", F.sum("held").over(group))
+              .withColumn("before", F.coalesce(F.sum("held").over(earlier), F.lit(0)))
+              .select(*(F.col(k).alias(f"_{k}") for k in keys), F.col("bucket").alias("_bucket"), "n", "before",
+                      "held", F.explode(targets).alias("t"))
+              .where((F.col("t.rank") >= F.col("before")) & (F.col("t.rank") < F.col("before") + F.col("held")))
+              .select("*", "t.target", (F.col("t.rank") - F.col("before")).alias("nth")))
+    same = F.col("bucket") == F.col("_bucket")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    upto = Window.partitionBy(*keys, "bucket", "target").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+    found = (counts.join(wanted, same).withColumn("reached", F.sum("c").over(upto))
+             .where((F.col("reached") > F.col("nth")) & (F.col("reached") - F.col("c") <= F.col("nth")))
+             .groupBy(*keys, "n").agg(*(F.max(F.when(F.col("target") == f"{side}{i}", F.col("x"))).alias(f"{side}{i}")
+                                        for i in range(len(probs)) for side in sides)))
+    return found.select(*keys, "n", *(
+        _lerp(F.col(f"low{i}"), F.col(f"high{i}"), place(p) - F.floor(place(p))).alias(f"q{i}")
+        for i, p in enumerate(probs)))
+
+
+def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], with_counts: bool = False,
+                    known_counts: tuple[int, int] | None = None):
     """Exact linearly interpolated percentiles of the non-null ``column``.
 
     Returns a list of floats (all None when there is no non-null value).
@@ -72,204 +88,9 @@ def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float],
     non_null) already known, for instance observed while the input was
     written, and saves the counting pass.
     """
-    probs = [float(p) for p in probs]
-    x = F.col(column).cast("double")
-    eps = 1.0 / accuracy
-    if known_counts is None:
-        first = df.agg(F.count(F.lit(1)).alias("rows"), F.count(x).alias("n")).first()
-        rows, n = first["rows"], first["n"]
-    else:
-        rows, n = known_counts
-    if n == 0:
-        out = [None] * len(probs)
-        return (out, rows, n) if with_counts else out
-    values = df.select(x.alias("x")).where(F.col("x").isNotNull())
-    if n <= max_bracket_values:
-        # At most n distinct values: Spark's exact percentile holds them all
-        # in one bounded map, in a single pass.
-        q = values.agg(F.percentile("x", probs).alias("q")).first()["q"]
-        out = [float(v) for v in q]
-        return (out, rows, n) if with_counts else out
-    edges = sorted({min(1.0, max(0.0, p + s * _WIDTH * eps)) for p in probs for s in (-1, 1)})
-    sketch = dict(zip(edges, values.agg(F.percentile_approx("x", edges, accuracy).alias("q")).first()["q"]))
-
-    # Bracket [a, b] per target (None = unbounded), with counts below/inside.
-    brackets = []
-    for p in probs:
-        a = sketch[min(1.0, max(0.0, p - _WIDTH * eps))]
-        b = sketch[min(1.0, max(0.0, p + _WIDTH * eps))]
-        brackets.append([a, b, None, None])
-    for attempt in range(6):
-        _count_brackets(values, brackets)
-        if _widen_unproven(brackets, probs, n):
-            continue
-        wide = [i for i, br in enumerate(brackets) if br[3] > max_bracket_values]
-        if not wide or attempt == 5:
-            break
-        for i in wide:
-            _narrow(values, brackets[i], n, probs[i], accuracy)
-    # A bracket left unproven is widened until its counts prove it.
-    for _ in range(3):
-        _count_brackets(values, brackets)
-        if not _widen_unproven(brackets, probs, n):
-            break
-    return _finish(values, brackets, probs, n, rows, with_counts)
-
-
-def _widen_unproven(brackets: list, probs: Sequence[float], n: int) -> bool:
-    """Open the side of each bracket its counts do not prove; True if any moved."""
-    changed = False
-    for i, p in enumerate(probs):
-        lo, hi, _ = _targets(n, p)
-        _, _, below, inside = brackets[i]
-        widened = False
-        if below > lo:
-            brackets[i][0], widened = None, True
-        if below + inside < hi + 1:
-            brackets[i][1], widened = None, True
-        if widened:
-            brackets[i][2] = brackets[i][3] = None
-            changed = True
-    return changed
-
-
-def _in_bracket(a, b) -> Column:
-    cond = F.lit(True)
-    if a is not None:
-        cond = cond & (F.col("x") >= F.lit(a))
-    if b is not None:
-        cond = cond & (F.col("x") <= F.lit(b))
-    return cond
-
-
-def _count_brackets(values: DataFrame, brackets: list) -> None:
-    todo = [i for i, br in enumerate(brackets) if br[2] is None]
-    if not todo:
-        return
-    aggs = []
-    for i in todo:
-        a, b = brackets[i][0], brackets[i][1]
-        below = F.count_if(F.col("x") < F.lit(a)) if a is not None else F.lit(0)
-        aggs += [below.alias(f"below{i}"), F.count_if(_in_bracket(a, b)).alias(f"inside{i}")]
-    row = values.agg(*aggs).first()
-    for i in todo:
-        brackets[i][2], brackets[i][3] = row[f"below{i}"], row[f"inside{i}"]
-
-
-def _narrow(values: DataFrame, bracket: list, n: int, p: float, accuracy: int) -> None:
-    """Shrink a too-wide bracket with a sketch over its own values."""
-    a, b, below, inside = bracket
-    lo, hi, _ = _targets(n, p)
-    eps = 1.0 / accuracy
-    local = [min(1.0, max(0.0, (lo - below) / inside - _WIDTH * eps)),
-             min(1.0, max(0.0, (hi - below + 1) / inside + _WIDTH * eps))]
-    q = values.where(_in_bracket(a, b)).agg(
-        F.percentile_approx("x", local, accuracy).alias("q")).first()["q"]
-    bracket[:] = [q[0], q[1], None, None]
-
-
-def _finish(values, brackets, probs, n, rows, with_counts):
-    tag = F.array_compact(F.array(*[F.when(_in_bracket(a, b), F.lit(i))
-                                    for i, (a, b, _, _) in enumerate(brackets)]))
-    counts = (values.select("x", F.explode(tag).alias("k"))
-              .groupBy("k", "x").agg(F.count(F.lit(1)).alias("c")))
-    w = Window.partitionBy("k").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.withColumn("cum", F.sum("c").over(w))
-    wanted = []
-    for i, p in enumerate(probs):
-        lo, hi, _ = _targets(n, p)
-        below = brackets[i][2]
-        for t in (lo - below, hi - below):
-            wanted.append((F.col("k") == i) & (F.col("cum") - F.col("c") <= t) & (F.lit(t) < F.col("cum")))
-    cond = wanted[0]
-    for c in wanted[1:]:
-        cond = cond | c
-    found = {}
-    for r in ranked.where(cond).select("k", "x", "c", "cum").collect():
-        found.setdefault(r["k"], []).append((r["cum"] - r["c"], r["cum"], r["x"]))
-    out = []
-    for i, p in enumerate(probs):
-        lo, hi, g = _targets(n, p)
-        below = brackets[i][2]
-
-        def at(t, rows_=found[i]):
-            return next(x for start, end, x in rows_ if start <= t < end)
-        out.append(lerp(at(lo - below), at(hi - below), g))
-    return (out, rows, n) if with_counts else out
-
-
-def grouped_exact_quantiles(df: DataFrame, keys: Sequence[str], column: str,
-                            probs: Sequence[float], accuracy: int = DEFAULT_ACCURACY,
-                            max_bracket_values: int = MAX_BRACKET_VALUES) -> DataFrame:
-    """Exact percentiles per group, without collecting any group.
-
-    Returns ``keys + [n, q0, q1, ...]`` with one row per group that has a
-    non-null value.  When no group holds more than ``max_bracket_values``
-    values, one aggregate of Spark's exact ``percentile`` answers.
-    Otherwise small groups are ranked whole; a large group is first
-    bracketed with its own sketch and checked with exact counts, and a
-    group whose bracket fails the check is ranked whole instead.
-    """
-    keys = list(keys)
-    probs = [float(p) for p in probs]
-    eps = _WIDTH / accuracy
-    values = df.select(*keys, F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
-    largest = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
-    if largest is None or largest <= max_bracket_values:
-        # Every group is proven small: Spark's exact percentile per group
-        # holds at most that many values, in one aggregate.
-        q = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.percentile("x", probs).alias("q"))
-        return q.select(*keys, "n", *[F.col("q")[i].alias(f"q{i}") for i in range(len(probs))])
-    edges = [e for p in probs for e in (max(0.0, p - eps), min(1.0, p + eps))]
-    stats = values.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("x", edges, accuracy).alias("sk"))
-    bracket_cols = []
-    for i, p in enumerate(probs):
-        big = F.col("n") > max_bracket_values
-        v = (F.col("n") - 1) * p
-        bracket_cols += [
-            F.when(big, F.col("sk")[2 * i]).alias(f"a{i}"),
-            F.when(big, F.col("sk")[2 * i + 1]).alias(f"b{i}"),
-            F.floor(v).cast("long").alias(f"lo{i}"),
-            F.least(F.floor(v).cast("long") + 1, F.col("n") - 1).alias(f"hi{i}"),
-            (v - F.floor(v)).alias(f"g{i}"),
-        ]
-    stats = stats.select(*keys, "n", *bracket_cols)
-
-    def inside(i):
-        a, b = F.col(f"a{i}"), F.col(f"b{i}")
-        return (a.isNull() | (F.col("x") >= a)) & (b.isNull() | (F.col("x") <= b))
-
-    joined = values.join(stats, on=keys, how="inner")
-    checks = joined.groupBy(*keys).agg(*[
-        e for i in range(len(probs)) for e in (
-            F.count_if(F.col(f"a{i}").isNotNull() & (F.col("x") < F.col(f"a{i}"))).alias(f"below{i}"),
-            F.count_if(inside(i)).alias(f"inside{i}"))])
-    proven = stats.join(checks, on=keys, how="inner")
-    fixed = []
-    for i in range(len(probs)):
-        ok = (F.col(f"below{i}") <= F.col(f"lo{i}")) & \
-             (F.col(f"below{i}") + F.col(f"inside{i}") >= F.col(f"hi{i}") + 1)
-        fixed += [F.when(ok, F.col(f"a{i}")).alias(f"a{i}"), F.when(ok, F.col(f"b{i}")).alias(f"b{i}"),
-                  F.when(ok, F.col(f"below{i}")).otherwise(F.lit(0)).alias(f"below{i}"),
-                  f"lo{i}", f"hi{i}", f"g{i}"]
-    proven = proven.select(*keys, "n", *fixed)
-
-    tagged = values.join(proven, on=keys, how="inner").select(
-        *keys, "x", F.explode(F.array_compact(F.array(*[
-            F.when(inside(i), F.lit(i)) for i in range(len(probs))]))).alias("k"))
-    counts = tagged.groupBy(*keys, "k", "x").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy(*keys, "k").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.withColumn("cum", F.sum("c").over(w)).join(proven, on=keys, how="inner")
-    picks = []
-    for i in range(len(probs)):
-        is_i = F.col("k") == i
-        for side in ("lo", "hi"):
-            t = F.col(f"{side}{i}") - F.col(f"below{i}")
-            hit = is_i & (F.col("cum") - F.col("c") <= t) & (t < F.col("cum"))
-            picks.append(F.max(F.when(hit, F.col("x"))).alias(f"{side}_x{i}"))
-    picked = ranked.groupBy(*keys).agg(*picks, *[F.first(f"g{i}").alias(f"g{i}") for i in range(len(probs))],
-                                       F.first("n").alias("n"))
-    return picked.select(*keys, "n", *[
-        _lerp_col(F.col(f"lo_x{i}"), F.col(f"hi_x{i}"), F.col(f"g{i}")).alias(f"q{i}")
-        for i in range(len(probs))])
+    row = grouped_exact_quantiles(df, [], column, probs).first()
+    out = [row[f"q{i}"] if row else None for i in range(len(probs))]
+    if not with_counts:
+        return out
+    rows, n = known_counts or (df.count(), row["n"] if row else 0)
+    return out, rows, n

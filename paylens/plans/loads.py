@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.operators import quality
-from paylens.operators.batches import append_batches, audit_batches, rejection_reason
+from paylens.operators.batches import append_batches, audit_batches, completed_batches, rejection_reason
 from paylens.operators.cleaning import (ANSWER_COLUMNS, CLEAN_COLUMNS, CORE_COLUMNS, DEFAULT_RATE,
                                         LOWER_Q, UPPER_Q, Fence, clean_salaries, clean_salaries_wide,
-                                        convert_currency, drop_missing, filter_outliers, outlier_fence,
+                                        convert_currency, drop_missing, filter_outliers, lowercase_columns, outlier_fence,
                                         prepare_counted, prepare_staged)
 from paylens.operators.quantiles import exact_quantiles
 from paylens.operators.lookups import resolve_current_rate
@@ -27,8 +27,9 @@ from paylens.operators.reports import (salary_by_experience, salary_by_title,
                                        salary_by_work_setting)
 from paylens.plans.sql_cleaning import KEPT, PREPARED, WIDE_KEPT, parsed_rate
 from paylens.session import new_run_dir
+from paylens.sources.csv import read_csv
 from paylens.sources.store import STORED_TABLE, conform_table, query_table, read_stored, \
-    table_columns, write_table
+    table_columns, write_jdbc, write_table
 from paylens.sources.tables import read_answers, read_table
 
 log = logging.getLogger("paylens")
@@ -130,6 +131,23 @@ def rejected_rows_report(spark: SparkSession, tables_dir: str, target: str | Non
     return read_stored(spark, path)
 
 
+def csv_file_load(spark: SparkSession, csv_path: str, target: str | None = None, rate=DEFAULT_RATE,
+                  jdbc_url: str | None = None, jdbc_table: str = STORED_TABLE,
+                  jdbc_properties: dict | None = None) -> DataFrame:
+    """Headed CSV files at ``csv_path`` -> the stored salary table, replaced.
+
+    The needed columns are found by exact header name, then lower-cased.
+    With ``jdbc_url`` the rows go to the database table ``jdbc_table`` instead.
+    A missing path, a missing column or a failed write fails the job.
+    """
+    answers = lowercase_columns(read_csv(spark, csv_path, multi_line=True))
+    clean = clean_salaries(answers, rate, stage_path=f"{new_run_dir(spark, 'prepared-csv')}/rows")
+    if jdbc_url is None:
+        return store_clean(spark, clean, _target(spark, "csv-load", target))
+    write_jdbc(clean, jdbc_url, jdbc_table, properties=jdbc_properties)
+    return spark.read.jdbc(jdbc_url, jdbc_table, properties=jdbc_properties or {})
+
+
 def append_batch_load(spark: SparkSession, tables_dir: str, target: str | None = None,
                       ledger: str | None = None, rate=DEFAULT_RATE,
                       batches_per_commit: int | None = None) -> DataFrame:
@@ -140,6 +158,9 @@ def append_batch_load(spark: SparkSession, tables_dir: str, target: str | None =
     raw = read_table(spark, tables_dir, "pay_records")
     append_batches(raw, target, ledger, "batch_id", rate, batches_per_commit,
                    stage_dir=new_run_dir(spark, "prepared-batches"))
+    if not completed_batches(spark, ledger):  # no batch has ever arrived
+        clean = clean_salaries(raw.limit(0), keep=["batch_id"])
+        return clean.select("batch_id", *CLEAN_COLUMNS)
     stored = read_stored(spark, target)
     return stored.select(F.col("batch_id").cast(raw.schema["batch_id"].dataType), *CLEAN_COLUMNS)
 
@@ -204,9 +225,10 @@ def stored_table_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table_columns(spark, path)
 
 
-# A sample statement: the per-setting distribution over the stored table.
-SAMPLE_STATEMENT = (f"SELECT work_setting, COUNT(*) AS count, ROUND(AVG(salary_in_eur)) AS avg_salary "
-                    f"FROM {STORED_TABLE} GROUP BY work_setting")
+# A sample statement: how far apart remote pay lies within each level.
+SAMPLE_STATEMENT = f"""
+SELECT experience_level, MAX(salary_in_eur) - MIN(salary_in_eur) AS pay_range
+FROM {STORED_TABLE} WHERE lower(work_setting) = 'remote' GROUP BY experience_level"""
 
 
 def stored_table_query(spark: SparkSession, tables_dir: str, sql: str = SAMPLE_STATEMENT) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import time
 import uuid
@@ -15,6 +14,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Streams remember every submission seen; RocksDB keeps that state on disk.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -60,10 +62,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A new, empty folder for one run of ``job`` under the shared folder."""
+    """The path of a new folder for one run of ``job`` under the shared folder."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     base = shared_dir(spark)
-    run = f"{base}/paylens-runs/{job}-{stamp}-{uuid.uuid4().hex[:8]}"
-    if "://" not in run or run.startswith("file:"):
-        os.makedirs(run.removeprefix("file:"), exist_ok=True)
-    return run
+    return f"{base}/paylens-runs/{job}-{stamp}-{uuid.uuid4().hex[:8]}"

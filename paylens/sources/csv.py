@@ -20,6 +20,6 @@ def read_csv(spark: SparkSession, path: str, columns: Sequence[str] = CORE_COLUM
     breaks, at the cost of reading each file in one task.
     """
     df = (spark.read.option("header", True).option("inferSchema", False)
-          .option("escape", '"').option("multiLine", multi_line)
+          .option("escape", '"').option("multiLine", multi_line).option("encoding", "UTF-8")
           .option("mode", "PERMISSIVE").csv(path))
     return null_missing_tokens(select_exact(df, columns))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 # The name the stored table answers to in SQL statements.
-STORED_TABLE = "data_scientists_salaries"
+STORED_TABLE = "salaries"
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet",

@@ -4,6 +4,7 @@ Each job starts its streams with an ``availableNow`` trigger (process all
 that has arrived, then stop) and returns its final result read back from
 its sinks.  With a processing-time trigger the same queries run
 continuously; their checkpoints carry offsets and state across restarts.
+Give a job the ``run_dir`` of an earlier run to go on where that one stopped.
 
 The aggregate jobs read the cleaned stream written by
 ``streaming_clean_ingest`` as their own streaming source, so each query
@@ -15,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paylens.functions.money import money
 from paylens.operators import lookups, reports
 from paylens.plans.sql_cleaning import INTERVALS, PREPARED, money as sql_money
 from paylens.session import new_run_dir
@@ -27,13 +27,17 @@ LATE_AFTER = "7 days"
 
 
 def _ingest(spark: SparkSession, tables_dir: str, run: str) -> str:
-    """Run the cleaning ingest into ``run``; returns the cleaned sink path."""
+    """Run the cleaning ingest into ``run``; returns the cleaned sink's folder.
+
+    The path ends in a slash, so readers take the folder as a sink and see
+    only the files its commit log names.
+    """
     kept, dropped = clean_stream(file_stream(spark, table_path(tables_dir, "pay_records")))
     q1 = run_to_sink(kept, f"{run}/clean", f"{run}/checkpoints/clean")
     q2 = run_to_sink(dropped, f"{run}/quarantine", f"{run}/checkpoints/quarantine")
     q1.awaitTermination()
     q2.awaitTermination()
-    return f"{run}/clean"
+    return f"{run}/clean/"
 
 
 def _write_epoch(df: DataFrame, path: str, epoch: int) -> None:
@@ -66,15 +70,15 @@ def _latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return log.join(last, "epoch", "left_semi").drop("epoch")
 
 
-def streaming_clean_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_clean_ingest(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Cleaned survey lines, each row_id once, appended to a sink table."""
-    run = new_run_dir(spark, "stream-ingest")
+    run = run_dir or new_run_dir(spark, "stream-ingest")
     return spark.read.parquet(_ingest(spark, tables_dir, run)).select(*CLEAN_STREAM_COLUMNS)
 
 
-def streaming_setting_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_setting_counts(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Running count and mean euro salary per stored work setting."""
-    run = new_run_dir(spark, "stream-setting-counts")
+    run = run_dir or new_run_dir(spark, "stream-setting-counts")
     clean = file_stream(spark, _ingest(spark, tables_dir, run))
     counts = clean.groupBy("work_setting").agg(F.count(F.lit(1)).alias("count"),
                                                F.avg("salary_in_eur").alias("avg_salary_eur"))
@@ -83,23 +87,27 @@ def streaming_setting_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _latest_snapshot(spark, f"{run}/setting_counts")
 
 
-def streaming_top_titles(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def streaming_top_titles(spark: SparkSession, tables_dir: str, k: int = 10,
+                         run_dir: str | None = None) -> DataFrame:
     """The ten best-paid titles over the cleaned stream (no fence), kept current."""
-    run = new_run_dir(spark, "stream-top-titles")
+    run = run_dir or new_run_dir(spark, "stream-top-titles")
     clean = file_stream(spark, _ingest(spark, tables_dir, run))
-    per_title = clean.groupBy("job_title").agg(money(F.avg("salary_in_eur")).alias("avg_salary_eur"),
+    # Ranked in a wide decimal: an extreme mean still ranks, but is published
+    # as null when it does not fit the result's decimal(10,2).
+    per_title = clean.groupBy("job_title").agg(F.avg("salary_in_eur").try_cast("decimal(38,2)").alias("avg_salary_eur"),
                                                F.count(F.lit(1)).alias("total"))
     path = f"{run}/rankings"
 
     def publish(batch: DataFrame, epoch: int) -> None:
         ranking = reports.top_k(batch, "job_title", "avg_salary_eur", k)
-        _write_epoch(ranking.select("position", "job_title", "avg_salary_eur", "total"), path, epoch)
+        _write_epoch(ranking.select("position", "job_title", F.col("avg_salary_eur").try_cast("decimal(10,2)")
+                                    .alias("avg_salary_eur"), "total"), path, epoch)
 
     run_batches(per_title, publish, f"{run}/checkpoints/titles", "complete").awaitTermination()
     return _latest_snapshot(spark, path)
 
 
-def streaming_daily_pay(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_daily_pay(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Daily pay per level by reporting day, lines over 7 days late set aside.
 
     Three queries share the cleaned stream: closed days in append mode
@@ -108,7 +116,7 @@ def streaming_daily_pay(spark: SparkSession, tables_dir: str) -> DataFrame:
     arrived more than 7 days after it was reported; because lines arrive
     in order, the 7-day watermark never drops a line that is not late.
     """
-    run = new_run_dir(spark, "stream-daily-pay")
+    run = run_dir or new_run_dir(spark, "stream-daily-pay")
     clean = file_stream(spark, _ingest(spark, tables_dir, run))
     timed = clean.where(F.col("reported_at").isNotNull()).withColumn(
         "late", F.col("received_at") > F.col("reported_at") + F.expr(f"INTERVAL {LATE_AFTER}"))\
@@ -124,7 +132,7 @@ def streaming_daily_pay(spark: SparkSession, tables_dir: str) -> DataFrame:
     closed = run_to_sink(daily(timed), f"{run}/closed_days", f"{run}/checkpoints/closed")
     updates = run_batches(daily(timed), _append_epoch(f"{run}/day_updates"), f"{run}/checkpoints/updates",
                           "update")
-    late = timed.where(F.col("late")).withWatermark("event_time", LATE_AFTER).groupBy(
+    late = timed.where(F.col("late")).groupBy(  # no watermark: it would drop the latest lines
         F.window("event_time", "1 day").alias("w")).agg(F.count(F.lit(1)).alias("late_rows")).select(
         wall_clock(F.col("w.start")).alias("day"), "late_rows")
     late_q = run_batches(late, _append_epoch(f"{run}/late_days"), f"{run}/checkpoints/late", "update")
@@ -183,9 +191,9 @@ def latest_conversions(spark: SparkSession, run: str) -> DataFrame:
         "row_id", "reported_at", "salary_in_usd", "rate", "salary_in_eur")
 
 
-def streaming_asof_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_asof_conversion(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """The cleaned stream converted at the rate in force when each row was reported."""
-    run = new_run_dir(spark, "stream-asof")
+    run = run_dir or new_run_dir(spark, "stream-asof")
     clean_path = _ingest(spark, tables_dir, run)
     replies = file_stream(spark, table_path(tables_dir, "rate_responses"))
     asof_stream(spark, replies, file_stream(spark, clean_path), run).awaitTermination()

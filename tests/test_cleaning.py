@@ -60,11 +60,11 @@ def test_checks_and_fallback_conversion(spark):
     assert [(r.experience_level, r["count"], r.stddev) for r in stats] == [(None, 1, None), ("mid", 1, None)]
 
 
-def test_bracket_path_on_real_amounts(spark, data_dir):
+def test_fence_on_real_amounts(spark, data_dir):
     amounts = read_answers(spark, f"{data_dir}/sf0.01", ["salary_in_usd"]).select(
         F.col("salary_in_usd")).withColumn("salary_in_usd", F.expr("try_cast(salary_in_usd as double)"))
-    small = exact_quantiles(amounts, "salary_in_usd", [0.05, 0.95])
-    forced = exact_quantiles(amounts, "salary_in_usd", [0.05, 0.95], max_bracket_values=500)
-    assert forced == pytest.approx(small, rel=1e-12)
+    ranked = exact_quantiles(amounts, "salary_in_usd", [0.05, 0.95])
+    built_in = amounts.agg(F.percentile("salary_in_usd", [0.05, 0.95])).first()[0]
+    assert ranked == pytest.approx(built_in, rel=1e-12)
     fence = outlier_fence(amounts)
-    assert (fence.p_low, fence.p_high) == pytest.approx(small)
+    assert (fence.p_low, fence.p_high) == pytest.approx(ranked)

@@ -113,3 +113,12 @@ def test_map_labels_and_setting_key(spark):
 def test_parse_rate(spark, status, body, expected):
     df = spark.createDataFrame([(status, body)], "s int, b string")
     assert df.select(parse_rate("s", "b").alias("r")).first()["r"] == expected
+
+
+def test_rate_needs_one_whole_json_object(spark):
+    # Made-up replies, damaged on purpose.
+    bodies = ["{'conversion_rate':0.93}", '{"conversion_rate":0.93}}', '{"conversion_rate":0.93}{"a":1}',
+              '{"conversion_rate":0.93} junk }', '{"conversion_rate":0.93}, {"conversion_rate":0.5}']
+    rows = spark.createDataFrame([(b,) for b in bodies] + [(' {"conversion_rate": 0.93,\n "x": {"y": [1]}} ',)], "body string")
+    got = [r[0] for r in rows.select(parse_rate(F.lit(200), "body")).collect()]
+    assert got == [None] * len(bodies) + [0.93]

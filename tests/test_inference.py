@@ -29,3 +29,12 @@ def test_majority_quality_and_fill(spark, data_dir):
         "job_category").alias("given")).distinct(), "row_id")
     assert kept.where(F.col("given") != F.col("job_category")).count() == 0
     assert filled.where(F.col("job_title").isNotNull() & F.col("job_category").isNull()).count() == 0
+
+
+def test_many_categories_and_none(spark):
+    rows = [(f"role {i}", f"family {i:05d}") for i in range(10_500)] + [("role 77 lead", None), ("unheard", None)]
+    found = {r[0]: r[1] for r in infer_categories(spark.createDataFrame(rows, "job_title string, job_category string"))
+             .where("job_title IN ('role 77 lead', 'role 5', 'unheard')").collect()}
+    assert found == {"role 77 lead": "family 00077", "role 5": "family 00005", "unheard": "family 00000"}
+    bare = spark.createDataFrame([("analyst", None)], "job_title string, job_category string")
+    assert [tuple(r) for r in infer_categories(bare).collect()] == [("analyst", None)]

@@ -1,4 +1,4 @@
-"""Exact percentiles agree with NumPy's linear method, on every code path."""
+"""Exact percentiles agree with NumPy's linear method."""
 
 import numpy as np
 import pytest
@@ -25,7 +25,7 @@ amounts = st.lists(st.one_of(st.none(), st.integers(-1000, 1000), st.sampled_fro
 
 @settings(max_examples=12, deadline=None)
 @given(amounts)
-def test_small_path_matches_numpy(spark, values):
+def test_matches_numpy(spark, values):
     got = exact_quantiles(frame(spark, values), "x", PROBS)
     if all(v is None for v in values):
         assert got == [None] * len(PROBS)
@@ -33,12 +33,21 @@ def test_small_path_matches_numpy(spark, values):
         assert got == pytest.approx(expected(values), rel=1e-12, abs=1e-9)
 
 
-@settings(max_examples=8, deadline=None)
-@given(st.lists(st.integers(-500, 500), min_size=60, max_size=400))
-def test_bracket_path_matches_numpy(spark, values):
-    # A tiny bracket limit forces the sketch, the proof counts and narrowing.
-    got = exact_quantiles(frame(spark, values), "x", PROBS, accuracy=50, max_bracket_values=20)
-    assert got == pytest.approx(expected(values), rel=1e-12, abs=1e-9)
+def test_repeated_and_extreme_values(spark):
+    values = [50000.0] * 400 + [50000.01, -3.5, 0.0, 1e300, -1e300, 7.0]
+    assert exact_quantiles(frame(spark, values), "x", PROBS) == pytest.approx(expected(values), rel=1e-12)
+
+
+def jobs_run(spark, values, tag):
+    df = frame(spark, values)
+    spark.sparkContext.setJobGroup(tag, tag)
+    exact_quantiles(df, "x", PROBS)
+    spark.sparkContext.setJobGroup("", "")
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(tag))
+
+
+def test_repeated_values_need_no_more_jobs_than_distinct_ones(spark):
+    assert jobs_run(spark, [100, 200] * 300, "repeated") <= jobs_run(spark, range(1, 601), "distinct")
 
 
 def test_counts_and_empty(spark):
@@ -53,8 +62,7 @@ def test_counts_and_empty(spark):
 def test_grouped_matches_numpy(spark, pairs):
     groups = [g for g, _ in pairs]
     values = [v for _, v in pairs]
-    for limit in (10 ** 6, 15):
-        got = {r["g"]: [r[f"q{i}"] for i in range(len(PROBS))] for r in grouped_exact_quantiles(
-            frame(spark, values, groups), ["g"], "x", PROBS, accuracy=50, max_bracket_values=limit).collect()}
-        for g in set(groups):
-            assert got[g] == pytest.approx(expected([v for gg, v in pairs if gg == g]), rel=1e-12, abs=1e-9)
+    got = {r["g"]: [r[f"q{i}"] for i in range(len(PROBS))] for r in grouped_exact_quantiles(
+        frame(spark, values, groups), ["g"], "x", PROBS).collect()}
+    for g in set(groups):
+        assert got[g] == pytest.approx(expected([v for gg, v in pairs if gg == g]), rel=1e-12, abs=1e-9)
