@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from paylens.llm.tables import read_documents, stage
 
-CENTROIDS = 32
+CENTROIDS = 64
 # The codebooks are fitted on about this many vectors at most.
 FIT_VECTORS = 50_000
-# A query looks at cells until they hold this many entries.
-CANDIDATES = 12_000
+# A query looks at cells until they hold this share of all entries, and 50 per neighbour
+# at least.  Embeddings without clear clusters need this much for a recall over 0.9.
+CANDIDATE_SHARE = 0.45
 # Entries, and queries, that one task compares at a time.
 SHELF_ENTRIES, SHELF_QUERIES = 20_000, 4_000
 
@@ -80,7 +81,7 @@ def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
 
 
 def search(vectors: DataFrame, queries: DataFrame, k: int = 20, centroids: int = CENTROIDS,
-           candidates: int = CANDIDATES, id_column: str = "vec_id", vector_column: str = "embedding",
+           candidate_share: float = CANDIDATE_SHARE, id_column: str = "vec_id", vector_column: str = "embedding",
            seed: int = 7) -> DataFrame:
     """The ``k`` nearest rows found for every query, by largest inner product.
 
@@ -103,6 +104,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, centroids: int =
                     .groupBy("vector").agg(F.array_sort(F.collect_set("vec_id")).alias("ids")), "entries")
     half = lengths["length"] // 2
     n = entries.count()
+    enough = max(50 * k, int(candidate_share * n))
     share = min(1.0, FIT_VECTORS / n)
     sample = entries.where(F.pmod(F.xxhash64("vector"), F.lit(1 << 20)) < share * (1 << 20)).orderBy("ids").toPandas()
     points = np.stack(sample["vector"].to_numpy())
@@ -130,7 +132,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, centroids: int =
             for query, vector in zip(batch["vec_id"], batch["vector"], strict=True):
                 found = np.array(walk_cells(*(distances(x[None], b)[0] for x, b in
                                               zip((vector[:half], vector[half:]), books, strict=True)),
-                                            counts, candidates))
+                                            counts, enough))
                 for shelf in np.unique(found // k2):
                     mine = found[found // k2 == shelf]
                     out += [(int(shelf), part, query % query_parts, query, vector, mine)
