@@ -108,6 +108,17 @@ def commit_groups(sizes: dict, pending: Sequence, rows_per_commit: int,
     return groups
 
 
+def clear_batches(stored: DataFrame, target: str, key: str, batches: Sequence) -> None:
+    """Empty the partitions of ``batches`` that ``stored``, the table at ``target``, still has rows of.
+
+    Dynamic partition overwrite leaves a partition alone when no new row
+    belongs to it, so a batch that keeps nothing is overwritten by itself.
+    """
+    nothing = stored.sparkSession.createDataFrame([], stored.drop(key).schema)
+    for row in stored.where(F.col(key).isin(list(batches))).select(key).distinct().collect():
+        nothing.write.mode("overwrite").parquet(f"{target}/{key}={row[0]}")
+
+
 def append_batches(raw: DataFrame, target: str, ledger: str, key: str = "batch_id",
                    rate=DEFAULT_RATE, batches_per_commit: int | None = None,
                    only: Sequence | None = None, stage_dir: str | None = None,
@@ -134,6 +145,7 @@ def append_batches(raw: DataFrame, target: str, ledger: str, key: str = "batch_i
     if stage_dir:
         clean.hint("rebalance", key).write.partitionBy(key).parquet(f"{stage_dir}/clean")
         clean = spark.read.schema(clean.schema).parquet(f"{stage_dir}/clean")
+    kept = {r[0] for r in clean.select(key).distinct().collect()}
     loaded = []
     for group in commit_groups(sizes, pending, rows_per_commit, batches_per_commit):
         part = clean.where(F.col(key).isin(group))
@@ -141,6 +153,8 @@ def append_batches(raw: DataFrame, target: str, ledger: str, key: str = "batch_i
         # execution still splits a very large batch over several tasks.
         (part.hint("rebalance", key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(key).parquet(target))
+        if emptied := [b for b in group if b not in kept]:
+            clear_batches(spark.read.schema(clean.schema).parquet(target), target, key, emptied)
         stamp = F.current_timestamp()
         spark.createDataFrame([(b,) for b in group], f"batch {raw.schema[key].dataType.simpleString()}") \
             .withColumn("completed_at", stamp).write.mode("append").parquet(ledger)

@@ -221,12 +221,13 @@ def clean_salaries_wide(raw: DataFrame, rate=DEFAULT_RATE, lower: float = LOWER_
     """The load over every answer column.
 
     The local-currency ``salary`` is fenced first over all rows; the dollar
-    fence is then computed over the surviving rows only.  The work year is
-    parsed to a whole number.
+    fence is then computed over the surviving rows only.  The work year of
+    every row is parsed to a whole number while rows are prepared, so with
+    ``stage_path`` a fraction fails every job over these rows, also those
+    that never read the year.
     """
-    frame = raw.select(*keep, *ANSWER_COLUMNS)
+    frame = coerce_year(raw.select(*keep, *ANSWER_COLUMNS))
     prepared, counts = prepare_counted(frame, stage_path, LOAD_TEXT_COLUMNS, NUMERIC_COLUMNS)
     after_salary, _ = fence_column(prepared, "salary", lower, upper, k, counts=counts)
     after_usd, _ = fence_column(after_salary, "salary_in_usd", lower, upper, k)
-    out = convert_currency(coerce_year(after_usd), rate)
-    return drop_missing(out).select(*keep, *ANSWER_COLUMNS, "salary_in_eur")
+    return drop_missing(convert_currency(after_usd, rate)).select(*keep, *ANSWER_COLUMNS, "salary_in_eur")

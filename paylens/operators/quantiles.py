@@ -78,6 +78,32 @@ def grouped_exact_quantiles(df: DataFrame, keys: Sequence[str], column: str,
         for i, p in enumerate(probs)))
 
 
+def value_ranks(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Per group and distinct value: ``keys + [x, below, upto]``.
+
+    ``below`` and ``upto`` are the shares of the group's non-null values that
+    are less than x, and at most x.  Values are ranked within their bucket and
+    buckets within their group, so no group is sorted in one task.
+    """
+    keys = list(keys)
+    counts = (df.select(*keys, F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
+              .groupBy(*keys, "x").agg(F.count(F.lit(1)).alias("c")).withColumn("bucket", _bucket(F.col("x"))))
+    group = Window.partitionBy(*keys)
+    earlier = Window.unboundedPreceding, -1
+    buckets = (counts.groupBy(*keys, "bucket").agg(F.sum("c").alias("held"))
+               .select(*(F.col(k).alias(f"_{k}") for k in keys), F.col("bucket").alias("_bucket"),
+                       F.sum("held").over(group).alias("n"),
+                       F.coalesce(F.sum("held").over(group.orderBy("bucket").rowsBetween(*earlier)),
+                                  F.lit(0)).alias("before")))
+    same = F.col("bucket") == F.col("_bucket")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    inside = F.sum("c").over(Window.partitionBy(*keys, "bucket").orderBy("x").rowsBetween(*earlier))
+    below = F.col("before") + F.coalesce(inside, F.lit(0))
+    return counts.join(buckets, same).select(
+        *keys, "x", (below / F.col("n")).alias("below"), ((below + F.col("c")) / F.col("n")).alias("upto"))
+
+
 def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], with_counts: bool = False,
                     known_counts: tuple[int, int] | None = None):
     """Exact linearly interpolated percentiles of the non-null ``column``.

@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 
 from paylens.functions.labels import FRENCH_SETTING_LABELS, map_labels
 from paylens.functions.money import money, round_whole, share_percent, show_amount
+from paylens.functions.text import WHITESPACE
+from paylens.operators.quantiles import grouped_exact_quantiles
 
 AMOUNT = "salary_in_eur"
+# Words before a job title that name its seniority.
+SENIORITY_PREFIXES = ("senior", "lead", "junior")
 # Career order of the cleaned experience levels; anything else ranks 5.
 LEVEL_ORDER = ("entry", "mid", "senior", "executive")
 # Levels that get their own mean column in the per-setting report.
@@ -69,6 +73,26 @@ def salary_by_experience(clean: DataFrame, order: Sequence[str] = LEVEL_ORDER) -
         "nombre_postes", "sort_rank")
 
 
+def title_families(clean: DataFrame, prefixes: Sequence[str] = SENIORITY_PREFIXES) -> DataFrame:
+    """Euro pay per title without its leading seniority words, and the titles each group holds.
+
+    A prefix only goes when another word follows it, so 'senior' stays a title.
+    """
+    leading = f"^(({'|'.join(prefixes)})[{WHITESPACE}]+)+"
+    return (clean.groupBy(F.regexp_replace("job_title", leading, "").alias("base_title"))
+            .agg(F.array_sort(F.collect_set("job_title")).alias("titles"), F.count(F.lit(1)).alias("count"),
+                 money(F.avg(AMOUNT)).alias("avg_salary_eur"), money(F.min(AMOUNT)).alias("min_salary_eur"),
+                 money(F.max(AMOUNT)).alias("max_salary_eur")))
+
+
+def pay_bands(clean: DataFrame, keys: Sequence[str] = ("job_title", "experience_level"),
+              percents: Sequence[int] = (10, 25, 50, 75, 90)) -> DataFrame:
+    """Rows and exact pay percentiles per group, named p10, p25 and so on."""
+    found = grouped_exact_quantiles(clean, keys, AMOUNT, [p / 100 for p in percents])
+    return found.select(*keys, F.col("n").alias("count"), *(
+        F.col(f"q{i}").alias(f"p{p}") for i, p in enumerate(percents)))
+
+
 def setting_stats(clean: DataFrame, levels=SETTING_LEVELS) -> DataFrame:
     """Per stored work setting: the spread statistics, per-level means and share."""
     level_means = [money(F.avg(F.when(F.col("experience_level") == lv, F.col(AMOUNT)))).alias(name)

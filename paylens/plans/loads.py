@@ -21,11 +21,12 @@ from paylens.operators.cleaning import (ANSWER_COLUMNS, CLEAN_COLUMNS, CORE_COLU
                                         LOWER_Q, UPPER_Q, Fence, clean_salaries, clean_salaries_wide,
                                         convert_currency, drop_missing, filter_outliers, lowercase_columns, outlier_fence,
                                         prepare_counted, prepare_staged)
+from paylens.operators.currencies import PAID_COLUMNS, paid_answers, usd_per_unit
 from paylens.operators.quantiles import exact_quantiles
 from paylens.operators.lookups import resolve_current_rate
 from paylens.operators.reports import (salary_by_experience, salary_by_title,
                                        salary_by_work_setting)
-from paylens.plans.sql_cleaning import KEPT, PREPARED, WIDE_KEPT, parsed_rate
+from paylens.plans.sql_cleaning import IMPLIED_RATES, KEPT, PREPARED, WIDE_KEPT, parsed_rate
 from paylens.session import new_run_dir
 from paylens.sources.csv import read_csv
 from paylens.sources.store import STORED_TABLE, conform_table, query_table, read_stored, \
@@ -148,6 +149,29 @@ def csv_file_load(spark: SparkSession, csv_path: str, target: str | None = None,
     return spark.read.jdbc(jdbc_url, jdbc_table, properties=jdbc_properties or {})
 
 
+def salary_load_in_currency(spark: SparkSession, tables_dir: str, currency: str = "GBP",
+                            target: str | None = None) -> DataFrame:
+    """The cleaning load with pay in ``currency``, replacing the stored table.
+
+    Dollars and euros have fixed rates; any other currency is converted at the
+    median rate that the answers given in it imply.  Without such an answer the
+    job fails before the stored table is touched, unless there is no row to convert.
+    """
+    clean = clean_rows(spark, tables_dir)
+    rate = {"USD": 1.0, "EUR": DEFAULT_RATE}.get(currency)
+    if rate is None:
+        paid = paid_answers(read_answers(spark, tables_dir, PAID_COLUMNS)).where(F.col("salary_currency") == currency)
+        implied = usd_per_unit(paid).first()
+        if implied is not None:
+            rate = 1 / implied["usd_per_unit"]
+        elif not clean.isEmpty():
+            raise ValueError(f"no answer gives a rate for the currency {currency!r}")
+    converted = clean.select("job_title", "salary_in_usd", "experience_level", "work_setting",
+                             F.lit(currency).alias("currency"),
+                             (F.col("salary_in_usd") * F.lit(rate).cast("double")).alias("salary_converted"))
+    return store_clean(spark, converted, _target(spark, "currency-load", target))
+
+
 def append_batch_load(spark: SparkSession, tables_dir: str, target: str | None = None,
                       ledger: str | None = None, rate=DEFAULT_RATE,
                       batches_per_commit: int | None = None) -> DataFrame:
@@ -156,13 +180,12 @@ def append_batch_load(spark: SparkSession, tables_dir: str, target: str | None =
     target = target or f"{run}/salaries"
     ledger = ledger or f"{run}/completed_batches"
     raw = read_table(spark, tables_dir, "pay_records")
+    columns = clean_salaries(raw.limit(0), keep=["batch_id"]).select("batch_id", *CLEAN_COLUMNS)
     append_batches(raw, target, ledger, "batch_id", rate, batches_per_commit,
                    stage_dir=new_run_dir(spark, "prepared-batches"))
     if not completed_batches(spark, ledger):  # no batch has ever arrived
-        clean = clean_salaries(raw.limit(0), keep=["batch_id"])
-        return clean.select("batch_id", *CLEAN_COLUMNS)
-    stored = read_stored(spark, target)
-    return stored.select(F.col("batch_id").cast(raw.schema["batch_id"].dataType), *CLEAN_COLUMNS)
+        return columns
+    return spark.read.schema(columns.schema).parquet(target).select(*columns.columns)
 
 
 def batch_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -281,6 +304,11 @@ SELECT batch_id, job_title, salary_in_usd, experience_level, work_setting,
        salary_in_usd * 0.94::DOUBLE AS salary_in_eur
 FROM tagged WHERE reason IS NULL"""
 
+SALARY_LOAD_IN_CURRENCY_SQL = "WITH " + KEPT + "," + IMPLIED_RATES + """
+SELECT job_title, salary_in_usd, experience_level, work_setting, 'GBP' AS currency,
+       salary_in_usd * (SELECT 1 / usd_per_unit FROM implied WHERE salary_currency = 'GBP') AS salary_converted
+FROM kept"""
+
 VALIDATED_CLEAN_LOAD_SQL = "WITH " + KEPT + """
 SELECT count(*) AS rows,
        count(*) FILTER (WHERE job_title IS NULL OR salary_in_usd IS NULL OR experience_level IS NULL)

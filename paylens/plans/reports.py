@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paylens.operators import reports
 from paylens.plans.loads import clean_rows, wide_rows
-from paylens.plans.sql_cleaning import KEPT, WIDE_KEPT, money as _m, whole as _w
+from paylens.plans.sql_cleaning import KEPT, WIDE_KEPT, WS, money as _m, whole as _w
 
 
 def salary_by_title(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -59,6 +59,16 @@ def level_setting_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.level_setting_matrix(clean_rows(spark, tables_dir))
 
 
+def title_normalisation_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Euro pay per group of titles that differ only in seniority prefixes."""
+    return reports.title_families(clean_rows(spark, tables_dir))
+
+
+def salary_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What low, typical and high earners get per job title and experience level."""
+    return reports.pay_bands(clean_rows(spark, tables_dir))
+
+
 def pay_by_year_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Euro pay per work year and level over the wide cleaned rows."""
     return reports.pay_by(wide_rows(spark, tables_dir), ["work_year", "experience_level"])
@@ -120,6 +130,16 @@ ORDER BY avg_salary_eur DESC, job_title LIMIT 10"""
 SALARY_BY_TITLE_SQL = "WITH " + KEPT + _TOP.format(avg=_m("avg(salary_in_eur)"), src="kept")
 SALARY_BY_TITLE_WIDE_SQL = "WITH " + WIDE_KEPT + _TOP.format(avg=_m("avg(salary_in_eur)"), src="wide")
 
+TITLE_NORMALISATION_GROUPS_SQL = "WITH " + KEPT + f"""
+SELECT regexp_replace(job_title, '^((senior|lead|junior){WS}+)+', '') AS base_title,
+       list_sort(list(DISTINCT job_title)) AS titles, count(*) AS count, {_m('avg(salary_in_eur)')} AS avg_salary_eur,
+       {_m('min(salary_in_eur)')} AS min_salary_eur, {_m('max(salary_in_eur)')} AS max_salary_eur
+FROM kept GROUP BY base_title"""
+
+SALARY_BANDS_SQL = "WITH " + KEPT + "SELECT job_title, experience_level, count(*) AS count, " + ", ".join(
+    f"quantile_cont(salary_in_eur, {p / 100}) AS p{p}" for p in (10, 25, 50, 75, 90)
+) + " FROM kept GROUP BY job_title, experience_level"
+
 _SPREAD = (f"{_m('avg(salary_in_eur)')} AS salaire_moyen, {_m('min(salary_in_eur)')} AS salaire_min, "
            f"{_m('max(salary_in_eur)')} AS salaire_max, {_m('stddev_samp(salary_in_eur)')} AS ecart_type, "
            f"count(*) AS nombre_postes")

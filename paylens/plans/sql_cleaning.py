@@ -110,6 +110,15 @@ wide AS (
   SELECT a.*, a.salary_in_usd * 0.94::DOUBLE AS salary_in_eur FROM after_salary a, f2 f
   WHERE {inside('a.salary_in_usd')} AND a.job_title IS NOT NULL)"""
 
+# Dollars per unit of each currency, as the answers given in it imply.
+IMPLIED_RATES = f"""
+paid AS (
+  SELECT * FROM (
+    SELECT DISTINCT ON (row_id) row_id, {nz('salary_currency')} AS salary_currency, {num(nz('salary'))} AS salary,
+           {num(nz('salary_in_usd'))} AS salary_in_usd FROM pay_records)
+  WHERE salary_currency IS NOT NULL AND salary > 0 AND salary_in_usd > 0),
+implied AS (SELECT salary_currency, median(salary_in_usd / salary) AS usd_per_unit FROM paid GROUP BY salary_currency)"""
+
 
 def parsed_rate(status: str = "status_code", body: str = "body") -> str:
     """The usable rate of a reply, or null."""

@@ -64,3 +64,20 @@ def test_commit_groups():
     sizes = {1: 5, 2: 5, 3: 20, 4: 1, 5: 1}
     assert commit_groups(sizes, [1, 2, 3, 4, 5], 10) == [[1, 2], [3], [4, 5]]
     assert commit_groups(sizes, [1, 2, 3, 4, 5], 100, batches_per_commit=2) == [[1, 2], [3, 4], [5]]
+
+
+def test_rerun_that_keeps_nothing_clears_the_old_rows(spark, scratch):
+    df = survey(spark)
+    target, ledger = f"{scratch}/table", f"{scratch}/ledger"
+    append_batches(df, target, ledger)
+    junk = df.withColumn("salary_in_usd", F.when(F.col("batch_id") != 2, F.col("salary_in_usd")))
+    append_batches(junk, target, ledger, only=[2])
+    stored = spark.read.parquet(target)
+    assert {r.batch_id for r in stored.select("batch_id").distinct().collect()} == {1, 3}
+    append_batches(df, target, ledger, only=[2])
+    assert spark.read.parquet(target).where("batch_id = 2").count() == len(batch_alone(df, 2))
+
+
+def test_first_load_that_keeps_nothing(spark, scratch):
+    junk = survey(spark).withColumn("salary_in_usd", F.lit("unknown"))
+    assert append_batches(junk, f"{scratch}/table", f"{scratch}/ledger") == [1, 2, 3]

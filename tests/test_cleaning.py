@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from paylens.operators.cleaning import (Fence, clean_dataframe, clean_salaries, coerce_year,
+from paylens.operators.cleaning import (ANSWER_COLUMNS, Fence, clean_dataframe, clean_salaries, clean_salaries_wide, coerce_year,
                                         filter_outliers, lowercase_columns, outlier_fence)
 from paylens.operators.lookups import convert_with_fallback
 from paylens.operators.quality import check_not_null, check_positive, check_required
@@ -68,3 +68,10 @@ def test_fence_on_real_amounts(spark, data_dir):
     assert ranked == pytest.approx(built_in, rel=1e-12)
     fence = outlier_fence(amounts)
     assert (fence.p_low, fence.p_high) == pytest.approx(ranked)
+
+
+def test_fractional_year_fails_jobs_that_ignore_the_year(spark, scratch):
+    answer = dict.fromkeys(ANSWER_COLUMNS, "a") | {"salary": "10", "salary_in_usd": "10", "work_year": "2023.5"}
+    raw = spark.createDataFrame([answer], ", ".join(f"{c} string" for c in ANSWER_COLUMNS))
+    with pytest.raises(Exception, match="not a whole number"):
+        clean_salaries_wide(raw, stage_path=f"{scratch}/rows").select("company_location").collect()

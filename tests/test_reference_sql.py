@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from paylens.plans import loads, profiles, rates, reports
+from paylens.plans import consistency, loads, profiles, rates, reports
 from paylens.streaming import jobs as streaming
 
 PAIRS = {
@@ -38,6 +38,11 @@ PAIRS = {
     "salary_by_currency": (reports.salary_by_currency, reports.SALARY_BY_CURRENCY_SQL),
     "salary_by_residence": (reports.salary_by_residence, reports.SALARY_BY_RESIDENCE_SQL),
     "level_mix_by_year": (reports.level_mix_by_year, reports.LEVEL_MIX_BY_YEAR_SQL),
+    "salary_load_in_currency": (loads.salary_load_in_currency, loads.SALARY_LOAD_IN_CURRENCY_SQL),
+    "title_normalisation_groups": (reports.title_normalisation_groups, reports.TITLE_NORMALISATION_GROUPS_SQL),
+    "salary_bands": (reports.salary_bands, reports.SALARY_BANDS_SQL),
+    "batch_drift_check": (consistency.batch_drift_check, consistency.BATCH_DRIFT_CHECK_SQL),
+    "currency_mismatch_report": (consistency.currency_mismatch_report, consistency.CURRENCY_MISMATCH_REPORT_SQL),
     "row_counts": (profiles.row_counts, profiles.ROW_COUNTS_SQL),
     "describe_salary": (profiles.describe_salary, profiles.DESCRIBE_SALARY_SQL),
     "missing_counts": (profiles.missing_counts, profiles.MISSING_COUNTS_SQL),
