@@ -121,6 +121,14 @@ def test_encoding_equals_the_library(spark, docs):
                        for i, ids in expected.items()}
 
 
+def test_shared_agenda_merges_as_single_ones(spark):
+    # Made-up stretches: common words, unknown characters, line breaks, repeats and a long one.
+    codec = pieces.codec(pieces.model_path())
+    stretches = ["▁the", "▁a\nb", "▁日本語😀", "▁▁▁x", "▁" + "ab" * 60, "▁aaaaaaa", "▁\x00é"] + [f"▁{w}.,{w}" for w in prose(3, 50)]
+    assert codec.merge_all(stretches) == [codec.merge(s) for s in stretches]
+    assert codec.merge_all([]) == []
+
+
 def test_shards_are_gapless_and_level(spark, docs):
     rows = sharding.shard_records(docs, shards=4).toPandas()
     assert len(rows) == len(sample_rows())
