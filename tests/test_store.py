@@ -21,7 +21,7 @@ def test_replace_append_columns_and_query(spark, scratch):
     assert spark.read.parquet(path).count() == 2
     assert [r.column_name for r in table_columns(spark, path).collect()] == [
         "job_title", "salary_in_usd", "experience_level", "work_setting", "salary_in_eur"]
-    got = query_table(spark, path, "SELECT count(*) AS n FROM data_scientists_salaries").first()["n"]
+    got = query_table(spark, path, "SELECT count(*) AS n FROM salaries").first()["n"]
     assert got == 2
 
 
