@@ -1,8 +1,9 @@
 """Mixing sources to target weights with Sainte-Laguë apportionment.
 
-The mix is a number of equal blocks of words.  Sainte-Laguë's rule hands them
-to the sources one by one, by the highest quotient target / (2k + 1), and deals
-them to the shards in turn, so every shard has an integer quota per source.
+The mix is a number of equal blocks of words, small enough that the smallest
+source wins many.  Sainte-Laguë's rule hands them to the sources one by one, by
+the highest quotient target / (2k + 1), and deals each source's blocks to the
+shards in turn, so every shard has an integer quota per source.
 Within a source, a seeded hash puts the documents in a random but repeatable
 line; the source's quota takes that line's first blocks, starting over when
 the quota is larger than the source.
@@ -18,7 +19,9 @@ from paylens.llm.tables import read_documents, stage
 WORD = r"[^\x20\x09-\x0D]+"
 # A source is repeated at most this often.
 MOST_REPEATS = 3
+# The mix has at least this many blocks, and the smallest target at least LEAST_WON of them.
 BLOCKS = 32768
+LEAST_WON = 256
 # Each source's line is cut into this many stretches, so no task sorts a whole source.
 STRETCHES = 1024
 
@@ -48,20 +51,34 @@ def source_targets(sizes: DataFrame) -> DataFrame:
 def block_quotas(targets: DataFrame, blocks: int = BLOCKS, shards: int = 8) -> DataFrame:
     """Blocks per shard and source: shard, source, quota, and the words in a block.
 
-    The k-th block of a source has the quotient target / (2k + 1); the
-    ``blocks`` highest win.  No source can win more than its share of
-    (blocks + sources / 2), plus one, so only that many quotients are ranked.
+    The k-th block of a source has the quotient target / (2k + 1); the highest
+    win, ``blocks`` of them or as many as give the smallest target LEAST_WON.
+    A source's wins differ from its share of the blocks by no more than
+    (sources * share + 1) / 2.  So only the quotients within that range are
+    ranked, about two per source, however many blocks there are.
     """
     everything = Window.partitionBy()
-    total = F.sum("target").over(everything)
-    most = F.ceil(F.col("target") * (blocks + F.count("*").over(everything) / 2) / total)
+    share = F.col("target") / F.col("total")
+    wins = lambda spare: F.floor(share * (F.col("blocks") + spare * F.col("sources") / 2) + 0.5)
+    sized = (targets.where("target > 0").withColumn("total", F.sum("target").over(everything))
+             .withColumn("sources", F.count("*").over(everything))
+             .withColumn("blocks", F.greatest(F.lit(blocks).cast("long"), F.ceil(
+                 LEAST_WON * F.col("total") / F.min("target").over(everything)))))
+    # One more on either side covers rounding.
+    sure = (sized.withColumn("sure", F.greatest(F.lit(0).cast("long"), wins(-1) - 1))
+            .withColumn("open", F.col("blocks") - F.sum("sure").over(everything)))
     quotient = F.col("target") / (2 * F.col("k") + 1)
     ranked = F.row_number().over(Window.orderBy(F.desc("quotient"), F.col("source").asc_nulls_last(), "k"))
-    return (targets.withColumn("total", total).withColumn("most", most).where("target > 0")
-            .select("source", "total", F.explode(F.sequence(F.lit(0).cast("long"), "most")).alias("k"), "target")
-            .withColumn("quotient", quotient).withColumn("rank", ranked).where(F.col("rank") <= blocks)
-            .groupBy(((F.col("rank") - 1) % shards).alias("shard"), "source")
-            .agg(F.count("*").alias("quota"), (F.first("total") / blocks).alias("block_words")))
+    won = (sure.withColumn("k", F.explode(F.sequence("sure", wins(1) + 1)))
+           .withColumn("quotient", quotient).withColumn("rank", ranked).groupBy("source")
+           .agg((F.first("sure") + F.count_if(F.col("rank") <= F.col("open"))).alias("won"),
+                (F.first("total") / F.first("blocks")).alias("block_words")))
+    earlier = Window.orderBy(F.col("source").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    dealt = lambda end: F.floor((end + shards - 1 - F.col("shard")) / shards)
+    return (won.withColumn("start", F.coalesce(F.sum("won").over(earlier), F.lit(0)))
+            .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+            .select("shard", "source", (dealt(F.col("start") + F.col("won")) - dealt(F.col("start"))).alias("quota"),
+                    "block_words").where("quota > 0"))
 
 
 def mix_sources(docs: DataFrame, blocks: int = BLOCKS, shards: int = 8, seed: int = 7,

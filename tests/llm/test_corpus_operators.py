@@ -161,6 +161,31 @@ def test_mix_meets_its_targets(spark, docs):
         assert taken == pytest.approx(wanted, rel=0.02, abs=3)
 
 
+def test_block_quotas_follow_the_highest_quotients(spark):
+    targets = {"a": 700.0, "b": 31.0, "c": 30.0, None: 5.5}
+    frame = spark.createDataFrame(list(targets.items()), "source string, target double")
+    quotas = mixing.block_quotas(frame, 40_000, shards=3).toPandas()
+    ranked = sorted((-t / (2 * k + 1), s is None, s or "", k) for s, t in targets.items() for k in range(40_000))[:40_000]
+    expected = {s: sum(r[2] == (s or "") for r in ranked) for s in targets}
+    assert {s: quotas["quota"][quotas["source"].eq(s) if s else quotas["source"].isna()].sum() for s in targets} == expected
+    per_shard = quotas.groupby("shard")["quota"].sum()
+    assert len(per_shard) == 3 and per_shard.max() - per_shard.min() <= 1
+
+
+def test_tiny_source_beside_a_huge_one_meets_its_target(spark):
+    # Made-up texts: nine million words in one source, twenty in the other.
+    huge = spark.range(9).select(F.col("id").alias("doc_id"), F.expr("repeat('word ', 1000000)").alias("text"),
+                                 F.lit("huge").alias("source"))
+    frame = huge.union(spark.createDataFrame([(100, " ".join(prose(1, 20)), "tiny")], huge.schema))
+    tiny = mixing.mix_sources(frame).where("doc_id = 100").first()
+    assert (tiny.target, tiny.taken) == (60, 60)
+    assert mixing.apply_mix(frame).where("source = 'tiny'").count() == 3
+    far_apart = spark.createDataFrame([("huge", 5e12), ("tiny", 3.0)], "source string, target double")
+    words = {r.source: r.words for r in mixing.block_quotas(far_apart).groupBy("source").agg(
+        F.sum(F.col("quota") * F.col("block_words")).alias("words")).collect()}
+    assert words == pytest.approx({"huge": 5e12, "tiny": 3.0}, rel=0.01)
+
+
 def test_quality_keeps_good_documents_and_drops_junk(spark):
     # Made-up texts: good ones are prose, bad ones are full of symbols.
     good = [(i, " ".join(prose(i, 80))) for i in range(200)]
