@@ -1,11 +1,13 @@
 """Quality filtering by importance resampling.
 
-Two generative models over hashed n-grams are compared: one of target text
-(documents labelled good) and one of all raw text.  A document's log
-importance weight is the mean log probability ratio of its n-grams, times a
-standard length, so that long and short texts are judged alike.  Adding Gumbel
-noise and taking the k highest draws k documents without replacement, in
-proportion to their weights.
+Two generative models are compared: one of target text (documents labelled
+good) and one of all raw text.  Each draws a text's hashed n-grams and, apart
+from them, how far back each n-gram last occurred.  The distances tell prose
+from the same common words over and over, which n-grams alone do not.  A
+document's log importance weight is the mean log probability ratio of its
+n-grams and distances, times a standard length, so that long and short texts
+are judged alike.  Adding Gumbel noise and taking the k highest draws k
+documents without replacement, in proportion to their weights.
 """
 
 from __future__ import annotations
@@ -22,6 +24,11 @@ from paylens.llm.tables import read_documents, stage
 from paylens.llm.words import byte_grams
 
 BUCKETS = 1 << 16
+# Distances to the last occurrence are told apart by powers of two, up to this one.
+FAR_STEP = 8
+FEATURES = BUCKETS + FAR_STEP + 1
+# Last occurrences are looked up within stretches of this many n-grams.
+STRETCH = 1 << 20
 # The target model and the cut are fitted on about this many labelled rows at most.
 FIT_DOCUMENTS = 20_000
 # Every document weighs as much as a text of this many n-grams.
@@ -33,38 +40,58 @@ def buckets(text: bytes) -> np.ndarray:
     return (byte_grams(text) * np.uint32(0x9E3779B1)) >> np.uint32(16)
 
 
-def _bucket_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = {False: np.zeros(BUCKETS, np.int64), True: np.zeros(BUCKETS, np.int64)}
+def distance_steps(grams: np.ndarray) -> np.ndarray:
+    """Per n-gram, the whole log2 of the distance to its last occurrence, FAR_STEP if far or none."""
+    steps = np.empty(len(grams), np.uint32)
+    for start in range(0, len(grams), STRETCH):
+        part = grams[start:start + STRETCH].astype(np.uint16)
+        order = np.argsort(part, kind="stable")
+        again = np.flatnonzero(part[order[1:]] == part[order[:-1]])
+        distances = np.full(len(part), 1 << FAR_STEP)
+        distances[order[again + 1]] = order[again + 1] - order[again]
+        steps[start:start + STRETCH] = np.log2(np.minimum(distances, 1 << FAR_STEP))
+    return steps
+
+
+def features(text: bytes) -> np.ndarray:
+    """The n-gram buckets of ``text``, then as many distance steps, numbered from BUCKETS."""
+    grams = buckets(text)
+    return np.concatenate([grams, distance_steps(grams) + np.uint32(BUCKETS)])
+
+
+def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = {False: np.zeros(FEATURES, np.int64), True: np.zeros(FEATURES, np.int64)}
     for rows, texts in text_pieces(batches):
         for target, text in zip(rows.column(0).to_pylist(), texts, strict=True):
-            counts[target] += np.bincount(buckets(text or b""), minlength=BUCKETS)
-    yield output({"bucket": (np.arange(BUCKETS), pa.int32()), "raw": (counts[False] + counts[True], pa.int64()),
+            counts[target] += np.bincount(features(text or b""), minlength=FEATURES)
+    yield output({"feature": (np.arange(FEATURES), pa.int32()), "raw": (counts[False] + counts[True], pa.int64()),
                   "target": (counts[True], pa.int64())})
 
 
 def log_ratios(docs: DataFrame, good: DataFrame) -> np.ndarray:
-    """log p_target - log p_raw per n-gram bucket; raw counts cover every document.
+    """log p_target - log p_raw per feature; raw counts cover every document.
 
     ``docs`` has doc_id and text; ``good`` is a bounded set of target ids.
     """
     flagged = docs.join(F.broadcast(good.select(F.col("doc_id").alias("good_id")).distinct()),
                         F.col("doc_id") == F.col("good_id"), "left")
     total = (flagged.select(F.col("good_id").isNotNull().alias("target"), "text")
-             .mapInArrow(_bucket_counts, "bucket int, raw long, target long")
-             .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas())
-    raw, target = np.ones(BUCKETS), np.ones(BUCKETS)
-    raw[total["bucket"]] += total["raw"]
-    target[total["bucket"]] += total["target"]
+             .mapInArrow(_feature_counts, "feature int, raw long, target long")
+             .groupBy("feature").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas())
+    raw, target = np.ones(FEATURES), np.ones(FEATURES)
+    raw[total["feature"]] += total["raw"]
+    target[total["feature"]] += total["target"]
     if not total["target"].sum():
-        return np.zeros(BUCKETS)
-    return np.log(target / target.sum()) - np.log(raw / raw.sum())
+        return np.zeros(FEATURES)
+    return np.concatenate([np.log(target[kind] / target[kind].sum()) - np.log(raw[kind] / raw[kind].sum())
+                           for kind in (slice(BUCKETS), slice(BUCKETS, None))])
 
 
 def importance(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
     """doc_id and log_weight of every row of ``docs`` (doc_id, text)."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_pieces(batches):
-            weights = [STANDARD_LENGTH * float(ratios[buckets(text or b"")].mean()) for text in texts]
+            weights = [2 * STANDARD_LENGTH * float(ratios[features(text or b"")].mean()) for text in texts]
             yield output({"doc_id": (rows.column(0), rows.schema.field(0).type), "log_weight": (weights, pa.float64())})
 
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -197,6 +197,21 @@ def test_quality_keeps_good_documents_and_drops_junk(spark):
     assert quality.select_quality(frame, labels, k=50).where("kept").count() == 50
 
 
+def test_quality_tells_repeated_words_from_prose(spark):
+    # Made-up texts of the same words: good ones are mixed, bad ones say every word twice.
+    common = "the of and to in is was for that with on as by at from".split()
+
+    def mixed(seed, n):
+        rng = np.random.default_rng(seed)
+        return [common[rng.integers(15)] if rng.random() < 0.5 else f"w{rng.integers(5000)}" for _ in range(n)]
+
+    good = [(i, " ".join(mixed(i, 80))) for i in range(200)]
+    bad = [(5000 + i, " ".join(w for w in mixed(5000 + i, 40) for _ in range(2))) for i in range(40)]
+    frame = spark.createDataFrame(good + bad, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 5000)) for i, _ in (good + bad)[::2]], "doc_id long, quality int")
+    assert {r.doc_id for r in quality.select_quality(frame, labels).where("kept").collect()} == {i for i, _ in good}
+
+
 def test_neighbours_equal_brute_force_when_all_cells_are_seen(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(300, 8)).round(3)
