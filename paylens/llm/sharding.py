@@ -2,7 +2,7 @@
 
 Every record hashes into one of SLOTS virtual slots, for good.  Shards own
 slots, and a small versioned table says which.  Rebalancing weighs the slots
-and edits that table; records never hash anew.  Equal texts share a slot, so
+and adds an edited version to that table; records never hash anew.  Equal texts share a slot, so
 copies are stored together.  Only a slot heavier than a fixed share of the
 corpus is divided into parts, which spread over the shards.
 """
@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import heapq
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paylens.llm.tables import read_documents, stage
+from paylens.session import new_run_dir
 
 SLOTS = 4096
 # A slot part holds at most about this share of all bytes and of all rows.
@@ -23,6 +25,8 @@ PART_SHARE = 1 / 32
 LEVELLING = 0.02
 # Rows of a shard are numbered in this many stretches, so no task sorts a whole shard.
 STRETCHES = 1024
+# ``parts`` is the number of parts that the slot is divided into.
+MAP_COLUMNS = "virtual_slot int, slot_part int, parts int, shard int, map_version int"
 
 Part = tuple[int, int]
 
@@ -71,8 +75,21 @@ def rebalance(slot_map: dict[Part, int], weights: dict[Part, int], shards: int)
     return edited
 
 
+def latest_map(spark: SparkSession, path: str) -> tuple[int, dict[Part, int], dict[int, int]]:
+    """Version, shard per slot part, and parts per slot of the newest map in ``path``; version 0 if none."""
+    try:
+        stored = spark.read.schema(MAP_COLUMNS).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0, {}, {}
+    version = stored.agg(F.max("map_version")).first()[0] or 0
+    rows = stored.where(F.col("map_version") == version).collect()
+    return version, {(r.virtual_slot, r.slot_part): r.shard for r in rows}, {r.virtual_slot: r.parts for r in rows}
+
+
 def shard_records(docs: DataFrame, shards: int = 8, slots: int = SLOTS, id_column: str = "doc_id",
-                  text_column: str = "text") -> DataFrame:
+                  text_column: str = "text", map_path: str | None = None) -> DataFrame:
     """Every row's shard, and its gapless place in it, with near-equal bytes per shard.
 
     Columns: doc_id, size (UTF-8 bytes of the text plus 1), text_crc32, law
@@ -80,8 +97,16 @@ def shard_records(docs: DataFrame, shards: int = 8, slots: int = SLOTS, id_colum
     (null under this law), virtual_slot, slot_part, map_version.  A null text
     has no bytes and the checksum of none.  Rows with a null or repeated id
     are placed like any other.  An empty table gives an empty result.
+
+    ``map_path`` is the table of slot maps.  Its latest version is rebalanced
+    for ``docs`` and ``shards`` and the result added as the next one, so few
+    records change shards between calls with the same ``slots``.  One call at
+    a time may use it.  Without a path, a first map is dealt and written to
+    the session's shared folder.
     """
     spark = docs.sparkSession
+    map_path = map_path or f"{new_run_dir(spark, 'slot_map')}/slot_map"
+    version, slot_map, known_parts = latest_map(spark, map_path)
     text, row_id = F.coalesce(F.col(text_column), F.lit("")), F.col(id_column)
     rows = stage(docs.select(
         row_id.alias("doc_id"), (F.octet_length(text) + 1).cast("long").alias("size"),
@@ -89,9 +114,11 @@ def shard_records(docs: DataFrame, shards: int = 8, slots: int = SLOTS, id_colum
         F.pmod(F.xxhash64(text), F.lit(slots)).cast("int").alias("virtual_slot")), "sized_rows")
     by_slot = rows.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).collect()
     most_bytes, most_rows = (max(1, sum(r[k] for r in by_slot) * PART_SHARE) for k in ("bytes", "n"))
-    parts = {r.virtual_slot: max(1, -int(-max(r.bytes / most_bytes, r.n / most_rows) // 1)) for r in by_slot}
-    divided = {s: n for s, n in parts.items() if n > 1 and next(r.n for r in by_slot if r.virtual_slot == s) > 1}
-    # At most 2 / PART_SHARE slots are divided, so these literals stay few.
+    # A divided slot stays so, or its records would hash anew.
+    parts = {r.virtual_slot: max(known_parts.get(r.virtual_slot, 1), -int(-max(r.bytes / most_bytes, r.n / most_rows) // 1)) for r in by_slot}
+    single = {r.virtual_slot for r in by_slot if r.n == 1} - {s for s, n in known_parts.items() if n > 1}
+    divided = {s: n for s, n in parts.items() if n > 1 and s not in single}
+    # At most 2 / PART_SHARE slots become divided in one version, so these literals stay few.
     count = F.lit(1)
     if divided:
         pairs = [F.lit(x) for pair in divided.items() for x in pair]
@@ -99,13 +126,14 @@ def shard_records(docs: DataFrame, shards: int = 8, slots: int = SLOTS, id_colum
     rows = rows.withColumn("slot_part", F.pmod(F.xxhash64("doc_id"), count).cast("int"))
     weighed = rows.groupBy("virtual_slot", "slot_part").agg(F.sum("size").alias("bytes")).collect()
     weights = {(r.virtual_slot, r.slot_part): r.bytes for r in weighed}
-    versions = [first_map(weights, shards)]
-    versions.append(rebalance(versions[0], weights, shards))
-    # The map has at most `slots` + 2 / PART_SHARE rows, the stretches shards * STRETCHES.
-    slot_map = F.broadcast(spark.createDataFrame(
-        [(*part, shard, len(versions)) for part, shard in versions[-1].items()],
-        "virtual_slot int, slot_part int, shard int, map_version int"))
-    placed = (rows.join(slot_map, ["virtual_slot", "slot_part"])
+    if not version:
+        version, slot_map = 1, first_map(weights, shards)
+    # The map has few more rows than `slots`, the stretches shards * STRETCHES.
+    edited = spark.createDataFrame(
+        [(*part, divided.get(part[0], 1), shard, version + 1)
+         for part, shard in rebalance(slot_map, weights, shards).items()], MAP_COLUMNS)
+    edited.coalesce(1).write.mode("append").parquet(map_path)
+    placed = (rows.join(F.broadcast(edited.drop("parts")), ["virtual_slot", "slot_part"])
               .withColumn("stretch", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(STRETCHES)).cast("int")))
     before, starts = [0] * shards, []
     for r in sorted(placed.groupBy("shard", "stretch").count().collect()):

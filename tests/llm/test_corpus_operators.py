@@ -142,6 +142,19 @@ def test_shards_are_gapless_and_level(spark, docs):
     assert sum(before[p] != after[p] for p in many) < 0.2 * len(many)
 
 
+def test_one_more_shard_moves_few_records(spark, scratch):
+    # Made-up texts: 4000 different ones and 400 copies of one, whose slot is divided.
+    frame = spark.range(4400).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 4000, F.concat(
+        F.lit("text number "), F.col("id") + 10000)).otherwise("many copies of this").alias("text"))
+    path = f"{scratch}/slot_map"
+    before, after = (sharding.shard_records(frame, shards=n, map_path=path).toPandas().set_index("doc_id") for n in (8, 9))
+    assert (before["shard"] != after["shard"].reindex(before.index)).mean() < 0.2
+    assert after["size"].groupby(after["shard"]).sum().agg(lambda x: x.max() / x.min()) < 1.05
+    assert set(after["map_version"]) == {3}
+    stored = spark.read.parquet(path)
+    assert {r.map_version for r in stored.select("map_version").distinct().collect()} == {2, 3}
+
+
 def test_mix_meets_its_targets(spark, docs):
     rows = mixing.mix_sources(docs).toPandas()
     sources = defaultdict(int)
