@@ -97,8 +97,7 @@ class Fence:
 
 
 def outlier_fence(df: DataFrame, column: str = "salary_in_usd", lower: float = LOWER_Q,
-                  upper: float = UPPER_Q, exact: bool = True, accuracy: int = 10_000,
-                  counts: dict | None = None) -> Fence:
+                  upper: float = UPPER_Q, exact: bool = True, accuracy: int = 10_000) -> Fence:
     """Percentiles of the non-null ``column`` that define the fence.
 
     ``exact=True`` interpolates linearly between order statistics;
@@ -106,9 +105,7 @@ def outlier_fence(df: DataFrame, column: str = "salary_in_usd", lower: float = L
     n / accuracy), one pass and no ranking.
     """
     if exact:
-        known = (counts["rows"], counts[column]) if counts and column in counts else None
-        (lo, hi), rows, n = exact_quantiles(df, column, [lower, upper], with_counts=True,
-                                            known_counts=known)
+        (lo, hi), rows, n = exact_quantiles(df, column, [lower, upper], with_counts=True)
         return Fence(column, lo, hi, rows, n)
     lo, hi = approx_quantiles(df, column, [lower, upper], accuracy)
     return Fence(column, lo, hi)
@@ -123,9 +120,9 @@ def filter_outliers(df: DataFrame, fence: Fence, k: float = FENCE_K) -> DataFram
 
 
 def fence_column(df: DataFrame, column: str, lower: float = LOWER_Q, upper: float = UPPER_Q,
-                 k: float = FENCE_K, exact: bool = True, counts: dict | None = None) -> tuple[DataFrame, Fence]:
-    """Compute the fence on ``column`` and apply it (``counts``: known row counts of ``df``)."""
-    fence = outlier_fence(df, column, lower, upper, exact, counts=counts)
+                 k: float = FENCE_K, exact: bool = True) -> tuple[DataFrame, Fence]:
+    """Compute the fence on ``column`` and apply it."""
+    fence = outlier_fence(df, column, lower, upper, exact)
     return filter_outliers(df, fence, k), fence
 
 
@@ -207,8 +204,8 @@ def clean_salaries(raw: DataFrame, rate=DEFAULT_RATE, lower: float = LOWER_Q,
     passes read the stored amounts.
     """
     frame = raw.select(*keep, *CORE_COLUMNS)
-    prepared, counts = prepare_counted(frame, stage_path)
-    fenced, fence = fence_column(prepared, "salary_in_usd", lower, upper, k, exact, counts)
+    prepared = prepare_staged(frame, stage_path)
+    fenced, fence = fence_column(prepared, "salary_in_usd", lower, upper, k, exact)
     if fence.rows is not None:
         log.info("rows before cleaning: %s; fence %s", fence.rows, fence.bounds(k))
     converted = convert_currency(fenced, rate)
@@ -227,7 +224,7 @@ def clean_salaries_wide(raw: DataFrame, rate=DEFAULT_RATE, lower: float = LOWER_
     that never read the year.
     """
     frame = coerce_year(raw.select(*keep, *ANSWER_COLUMNS))
-    prepared, counts = prepare_counted(frame, stage_path, LOAD_TEXT_COLUMNS, NUMERIC_COLUMNS)
-    after_salary, _ = fence_column(prepared, "salary", lower, upper, k, counts=counts)
+    prepared = prepare_staged(frame, stage_path, LOAD_TEXT_COLUMNS, NUMERIC_COLUMNS)
+    after_salary, _ = fence_column(prepared, "salary", lower, upper, k)
     after_usd, _ = fence_column(after_salary, "salary_in_usd", lower, upper, k)
     return drop_missing(convert_currency(after_usd, rate)).select(*keep, *ANSWER_COLUMNS, "salary_in_eur")

@@ -1,6 +1,7 @@
 """Exact and approximate percentiles that scale to very large inputs.
 
-The exact method is the same at every size and per group or over all rows:
+Over all rows, ``exact_quantiles`` narrows down the wanted ranks in a few
+passes.  Per group, ``grouped_exact_quantiles`` works in one go:
 
 1. count every distinct value, with a partial count per task, so a common
    salary is one row however often it repeats;
@@ -8,7 +9,7 @@ The exact method is the same at every size and per group or over all rows:
    scale, and find the buckets that hold the target ranks;
 3. rank the distinct values of those buckets only.
 
-The result interpolates linearly between the values at 0-based ranks
+Both are the same at every size.  The result interpolates linearly between the values at 0-based ranks
 floor((n-1)p) and floor((n-1)p)+1 of the sorted non-null values, like
 NumPy's default ``linear`` method.
 """
@@ -23,11 +24,13 @@ from pyspark.sql import functions as F
 DEFAULT_ACCURACY = 10_000
 # Buckets per unit of log(1 + |x|): each spans about 0.02 % of its values.
 BUCKETS_PER_UNIT = 4096
+# Over all rows, the first pass uses wider buckets, and the next ones divide the wanted ones in this many parts.
+COARSE_PER_UNIT, PARTS = 128, 4096
 
 
-def _bucket(x: Column) -> Column:
+def _bucket(x: Column, per_unit: int = BUCKETS_PER_UNIT) -> Column:
     """A number that never falls as ``x`` grows; infinities get the outermost buckets."""
-    return F.floor(F.signum(x) * F.least(F.log1p(F.abs(x)), F.lit(1000.0)) * BUCKETS_PER_UNIT)
+    return F.floor(F.signum(x) * F.least(F.log1p(F.abs(x)), F.lit(1000.0)) * per_unit)
 
 
 def _lerp(lo: Column, hi: Column, g: Column) -> Column:
@@ -104,19 +107,68 @@ def value_ranks(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
         *keys, "x", (below / F.col("n")).alias("below"), ((below + F.col("c")) / F.col("n")).alias("upto"))
 
 
-def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], with_counts: bool = False,
-                    known_counts: tuple[int, int] | None = None):
+def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], with_counts: bool = False):
     """Exact linearly interpolated percentiles of the non-null ``column``.
 
     Returns a list of floats (all None when there is no non-null value).
     With ``with_counts`` returns ``(quantiles, rows, non_null)`` where
-    ``rows`` counts every input row.  ``known_counts`` passes (rows,
-    non_null) already known, for instance observed while the input was
-    written, and saves the counting pass.
+    ``rows`` counts every input row.
+
+    One pass counts the values per bucket of a logarithmic scale.  Further
+    passes read only the buckets that hold a wanted rank and divide them
+    evenly, until each rank's bucket is a single value: two passes for
+    amounts in whole units, however many rows there are.  At most PARTS
+    counts per wanted rank come back from a pass.
+    """
+    values = df.select(F.col(column).cast("double").alias("x"))
+    found = _tally(values, _bucket(F.col("x"), COARSE_PER_UNIT))
+    rows = sum(held for _, _, _, held in found)
+    found = [tallied for tallied in found if tallied[1] is not None]
+    n = sum(held for _, _, _, held in found)
+    if not n:
+        return ([None] * len(probs), rows, 0) if with_counts else [None] * len(probs)
+    places = [(n - 1) * p for p in probs]
+    ranks = sorted({rank for place in places for rank in (int(place), min(int(place) + 1, n - 1))})
+    value_at, open_ranges = {}, _locate(found, [(rank, rank) for rank in ranks])
+    while True:
+        value_at.update({rank: low for (low, high), wanted in open_ranges.items() if low == high for rank, _ in wanted})
+        open_ranges = {span: wanted for span, wanted in open_ranges.items() if span[0] < span[1]}
+        if not open_ranges:
+            break
+        inside, part, x = F.lit(False), F.lit(None), F.col("x")
+        for i, (low, high) in enumerate(open_ranges):
+            here = x.between(low, high)
+            inside = inside | here
+            part = F.when(here, i * (PARTS + 1) + F.floor((x - low) / (high - low) * PARTS)).otherwise(part)
+        found, narrower = _tally(values.where(inside), part), {}
+        for i, wanted in enumerate(open_ranges.values()):
+            narrower |= _locate([f for f in found if f[0] // (PARTS + 1) == i], wanted)
+        open_ranges = narrower
+    out = []
+    for place in places:
+        low, high, g = value_at[int(place)], value_at[min(int(place) + 1, n - 1)], place - int(place)
+        # As NumPy interpolates, exact at both ends.
+        out.append(low if low == high else high - (high - low) * (1 - g) if g >= 0.5 else low + (high - low) * g)
+    return (out, rows, n) if with_counts else out
+
+
+def _tally(values: DataFrame, bucket: Column) -> list[tuple[int | None, float | None, float | None, int]]:
+    """Number, least and greatest value and row count of every bucket, in order; nulls come first."""
+    tallied = values.groupBy(bucket.alias("bucket")).agg(F.min("x"), F.max("x"), F.count(F.lit(1))).collect()
+    return sorted(map(tuple, tallied), key=lambda t: (t[0] is not None, t[0]))
+
+
+def _locate(found: list[tuple], wanted: list[tuple[int, int]]) -> dict[tuple[float, float], list[tuple[int, int]]]:
+    """The value span of the bucket that holds each wanted rank.
+
+    ``wanted`` pairs each rank among all values with its rank among those
+    ``found``, in order; so does the result, per span.
     """
-    row = grouped_exact_quantiles(df, [], column, probs).first()
-    out = [row[f"q{i}"] if row else None for i in range(len(probs))]
-    if not with_counts:
-        return out
-    rows, n = known_counts or (df.count(), row["n"] if row else 0)
-    return out, rows, n
+    spans, before, buckets = {}, 0, iter(found)
+    _, low, high, held = next(buckets)
+    for rank, inner in wanted:
+        while inner >= before + held:
+            before += held
+            _, low, high, held = next(buckets)
+        spans.setdefault((low, high), []).append((rank, inner - before))
+    return spans

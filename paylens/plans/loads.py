@@ -218,8 +218,7 @@ def salary_etl_run(spark: SparkSession, tables_dir: str, run_dir: str | None = N
                                        f"{run}/prepared")
     log.info("raw rows: %s", counts["rows"])
     # One exact pass gives the fence percentiles and the quartiles of the summary.
-    p05, p95, p25, p50, p75 = exact_quantiles(prepared, "salary_in_usd", [LOWER_Q, UPPER_Q, 0.25, 0.5, 0.75],
-                                              known_counts=(counts["rows"], counts["salary_in_usd"]))
+    p05, p95, p25, p50, p75 = exact_quantiles(prepared, "salary_in_usd", [LOWER_Q, UPPER_Q, 0.25, 0.5, 0.75])
     x = F.col("salary_in_usd")
     profile = prepared.agg(
         F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("stddev"),

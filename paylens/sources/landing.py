@@ -22,9 +22,9 @@ from paylens.functions.text import MISSING_TOKENS
 from paylens.operators.cleaning import CORE_COLUMNS
 from paylens.operators.joins import small_side
 
-# A comma followed by an even number of quote marks up to the end of the
-# line lies outside any quoted field.
-_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it: quoted stretches may hold commas.  Nothing is
+# ever tried twice, so the time is proportional to the length of the line.
+_FIELD = r',((?:[^",]++|"[^"]*+")*+)'
 
 
 def split_fields(line: Column) -> Column:
@@ -35,14 +35,14 @@ def split_fields(line: Column) -> Column:
     """
     quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
     closed = F.when(quotes % 2 == 1, F.concat(line, F.lit('"'))).otherwise(line)
-    return F.split(closed, _SPLIT, -1)
+    return F.regexp_extract_all(F.concat(F.lit(","), closed), F.lit(_FIELD), F.lit(1))
 
 
 def unquote(field: Column) -> Column:
     """Field content: outer quotes removed and doubled quotes undone."""
-    inner = F.regexp_extract(field, r'(?s)^"(.*)"$', 1)
-    return F.when(field.rlike(r'(?s)^".*"$'), F.replace(inner, F.lit('""'), F.lit('"'))) \
-        .otherwise(field)
+    quoted = (F.char_length(field) > 1) & field.startswith('"') & field.endswith('"')
+    inner = F.substring(field, F.lit(2), F.char_length(field) - 2)
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def field_value(field: Column) -> Column:

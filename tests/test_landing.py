@@ -109,3 +109,12 @@ def test_real_landing_files_match_python(spark, data_dir):
         assert sorted(map(tuple, scan.accepted.collect()), key=str) == sorted(want_rows, key=str)
         got_audit = {r.file_id: tuple(r)[1:] for r in scan.audit.collect()}
         assert got_audit == want_audit
+
+
+def test_very_many_quoted_fields_in_one_line(spark):
+    names = NEEDED + [f"c{i}" for i in range(100_000)]
+    values = [f'"{i}, ""x"""' for i in range(len(names))]
+    wide = [",".join(f'"{n}"' for n in names), ",".join(values), ",".join(values + ['"more"']), '"' + ',""' * 100_000]
+    scan = scan_landing(spark.createDataFrame(lines_of(1, wide), SCHEMA))
+    assert [tuple(r) for r in scan.accepted.where("line_no = 2").collect()] == [(1, 2, *(f'{i}, "x"' for i in range(4)))]
+    assert [r.line_no for r in scan.rejected_lines.collect()] == [3]

@@ -38,6 +38,14 @@ def test_repeated_and_extreme_values(spark):
     assert exact_quantiles(frame(spark, values), "x", PROBS) == pytest.approx(expected(values), rel=1e-12)
 
 
+def test_infinite_and_crowded_values(spark):
+    values = [float("inf")] * 3 + [float("-inf")] * 40 + [1 + i * 2.0 ** -50 for i in range(500)] + [5e-324, -5e-324]
+    spots = [0.0, 0.05, 0.5, 0.9, 1.0]
+    ordered = sorted(values)
+    assert exact_quantiles(frame(spark, values), "x", spots)[::4] == [ordered[0], ordered[-1]]
+    assert exact_quantiles(frame(spark, values), "x", [0.5]) == [float(np.quantile(values, 0.5))]
+
+
 def jobs_run(spark, values, tag):
     df = frame(spark, values)
     spark.sparkContext.setJobGroup(tag, tag)
