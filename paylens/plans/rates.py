@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paylens.functions.numbers import parse_number
 from paylens.functions.rates import parse_rate
-from paylens.operators import lookups, reports
+from paylens.operators import lookups, outages, reports
 from paylens.plans.loads import clean_rows
 from paylens.plans.reports import _SETTING_STATS
 from paylens.plans.sql_cleaning import INTERVALS, KEPT, clean, money, num, nz, parsed_rate
@@ -44,6 +44,11 @@ def rate_reply_health(spark: SparkSession, tables_dir: str) -> DataFrame:
         .orderBy("day")
 
 
+def rate_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When the rate service was down: every unbroken run of failed replies."""
+    return outages.rate_outages(_responses(spark, tables_dir))
+
+
 def convert_asof_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row's dollar salary at the rate in force when it was reported."""
     rows = read_answers(spark, tables_dir, ["row_id", "reported_at", "salary_in_usd"]) \
@@ -172,3 +177,13 @@ SELECT CAST(reported_at AS DATE) AS day, count(*) AS rows, count(*) FILTER (WHER
        avg(rate) AS avg_rate, avg(eur_fixed) AS avg_eur_fixed, avg(eur_asof) AS avg_eur_asof,
        avg(eur_asof) - avg(eur_fixed) AS gap
 FROM kc GROUP BY 1 ORDER BY 1"""
+
+RATE_OUTAGES_SQL = f"""
+WITH parsed AS (SELECT response_id, fetched_at, {parsed_rate()} IS NULL AS failed FROM rate_responses),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE NOT failed) OVER (ORDER BY fetched_at, response_id ROWS UNBOUNDED PRECEDING) AS run,
+         lead(fetched_at) OVER (ORDER BY fetched_at, response_id) AS next_at
+  FROM parsed)
+SELECT first(response_id ORDER BY fetched_at, response_id), min(fetched_at), max(fetched_at),
+       last(next_at ORDER BY fetched_at, response_id), count(*)
+FROM numbered WHERE failed GROUP BY run"""

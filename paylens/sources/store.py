@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from paylens.operators.table_changes import table_changes
+
 # The name the stored table answers to in SQL statements.
 STORED_TABLE = "salaries"
 
@@ -50,6 +52,14 @@ def query_table(spark: SparkSession, path: str, sql: str, view: str = STORED_TAB
     return spark.sql(sql)
 
 
+def stored_changes(spark: SparkSession, old_path: str, new_path: str, fmt: str = "parquet") -> DataFrame:
+    """Rows that the stored table at ``new_path`` gained and lost against the one at ``old_path``.
+
+    Fails when their columns differ.  See ``table_changes`` for the result.
+    """
+    return table_changes(read_stored(spark, old_path, fmt), read_stored(spark, new_path, fmt))
+
+
 # Documented table: bounded text lengths, exact amounts.
 TEXT_LIMITS = {"job_title": 255, "experience_level": 50, "work_setting": 50}
 AMOUNT_TYPE = DecimalType(24, 6)

@@ -59,6 +59,7 @@ PAIRS = {
     "parse_rate_responses": (rates.parse_rate_responses, rates.PARSE_RATE_RESPONSES_SQL),
     "resolve_current_rate": (rates.resolve_current_rate, rates.RESOLVE_CURRENT_RATE_SQL),
     "rate_validity_intervals": (rates.rate_validity_intervals, rates.RATE_VALIDITY_INTERVALS_SQL),
+    "rate_outages": (rates.rate_outages, rates.RATE_OUTAGES_SQL),
     "rate_reply_health": (rates.rate_reply_health, rates.RATE_REPLY_HEALTH_SQL),
     "convert_asof_rate": (rates.convert_asof_rate, rates.CONVERT_ASOF_RATE_SQL),
     "asof_rate_coverage": (rates.asof_rate_coverage, rates.ASOF_RATE_COVERAGE_SQL),
@@ -78,17 +79,17 @@ PAIRS = {
 def norm(v):
     if isinstance(v, float):
         return None if math.isnan(v) else v
-    if isinstance(v, decimal.Decimal):
-        return float(v)
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     return v
 
 
 def near(a, b):
-    """Equal, floats to 1e-9 relative; rounded amounts may differ by one cent (half-cent ties)."""
+    """Equal, floats to 1e-9 relative; decimals, which are rounded amounts, may differ by one cent (half-cent ties)."""
     if isinstance(a, float) and isinstance(b, float):
-        return abs(a - b) <= max(1e-9 * max(abs(a), abs(b)), 0.0100001)
+        return abs(a - b) <= 1e-9 * max(abs(a), abs(b), 1)
+    if isinstance(a, decimal.Decimal) and isinstance(b, decimal.Decimal):
+        return abs(a - b) <= decimal.Decimal("0.01")
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(near(x, y) for x, y in zip(a, b))
     return a == b
