@@ -2,9 +2,10 @@
 
 Every record hashes into one of SLOTS virtual slots, for good.  Shards own
 slots, and a small versioned table says which.  Rebalancing weighs the slots
-and adds an edited version to that table; records never hash anew.  Equal texts share a slot, so
-copies are stored together.  Only a slot heavier than a fixed share of the
-corpus is divided into parts, which spread over the shards.
+and adds an edited version to that table; records never hash anew.  Equal
+texts share a slot, so copies are stored together.  A slot heavier than a fixed
+share of the corpus is divided by text into parts, which spread over the
+shards.  Only copies of a text that would overfill a whole shard are separated.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import heapq
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paylens.llm.tables import read_documents, stage
@@ -88,6 +89,12 @@ def latest_map(spark: SparkSession, path: str) -> tuple[int, dict[Part, int], di
     return version, {(r.virtual_slot, r.slot_part): r.shard for r in rows}, {r.virtual_slot: r.parts for r in rows}
 
 
+def _lookup(values: dict[int, int], key: Column, default: int) -> Column:
+    """The value of ``key`` in a small dictionary, as a literal."""
+    pairs = [F.lit(x) for pair in values.items() for x in pair]
+    return F.coalesce(F.create_map(*pairs)[key], F.lit(default)) if pairs else F.lit(default)
+
+
 def shard_records(docs: DataFrame, shards: int = 8, slots: int = SLOTS, id_column: str = "doc_id",
                   text_column: str = "text", map_path: str | None = None) -> DataFrame:
     """Every row's shard, and its gapless place in it, with near-equal bytes per shard.
@@ -111,19 +118,23 @@ def shard_records(docs: DataFrame, shards: int = 8, slots: int = SLOTS, id_colum
     rows = stage(docs.select(
         row_id.alias("doc_id"), (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
-        F.pmod(F.xxhash64(text), F.lit(slots)).cast("int").alias("virtual_slot")), "sized_rows")
+        F.pmod(F.xxhash64(text), F.lit(slots)).cast("int").alias("virtual_slot"),
+        F.xxhash64(F.lit("part"), text).alias("text_key")), "sized_rows")
     by_slot = rows.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).collect()
     most_bytes, most_rows = (max(1, sum(r[k] for r in by_slot) * PART_SHARE) for k in ("bytes", "n"))
     # A divided slot stays so, or its records would hash anew.
     parts = {r.virtual_slot: max(known_parts.get(r.virtual_slot, 1), -int(-max(r.bytes / most_bytes, r.n / most_rows) // 1)) for r in by_slot}
-    single = {r.virtual_slot for r in by_slot if r.n == 1} - {s for s, n in known_parts.items() if n > 1}
-    divided = {s: n for s, n in parts.items() if n > 1 and s not in single}
+    divided = {s: n for s, n in parts.items() if n > 1}
     # At most 2 / PART_SHARE slots become divided in one version, so these literals stay few.
-    count = F.lit(1)
-    if divided:
-        pairs = [F.lit(x) for pair in divided.items() for x in pair]
-        count = F.coalesce(F.create_map(*pairs)[F.col("virtual_slot")], F.lit(1))
-    rows = rows.withColumn("slot_part", F.pmod(F.xxhash64("doc_id"), count).cast("int"))
+    count = _lookup(divided, F.col("virtual_slot"), 1)
+    # Fewer texts than shards can overfill a shard.
+    total = F.sum("size").alias("bytes")
+    overfull = {r.text_key: int(r.bytes / most_bytes) + 1 for r in
+                rows.where(count > 1).groupBy("text_key").agg(total, F.count("*").alias("n"))
+                .where((F.col("n") > 1) & (F.col("bytes") > sum(r.bytes for r in by_slot) / shards)).collect()}
+    pieces = _lookup(overfull, F.col("text_key"), 0)
+    rows = rows.withColumn("slot_part", F.when(pieces > 0, count + F.pmod(F.xxhash64("doc_id"), pieces))
+                           .otherwise(F.pmod("text_key", count)).cast("int"))
     weighed = rows.groupBy("virtual_slot", "slot_part").agg(F.sum("size").alias("bytes")).collect()
     weights = {(r.virtual_slot, r.slot_part): r.bytes for r in weighed}
     if not version:

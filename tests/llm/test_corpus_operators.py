@@ -151,10 +151,23 @@ def test_one_more_shard_moves_few_records(spark, scratch):
     assert (before["shard"] != after["shard"].reindex(before.index)).mean() < 0.2
     assert after["size"].groupby(after["shard"]).sum().agg(lambda x: x.max() / x.min()) < 1.05
     assert set(after["map_version"]) == {3}
+    assert before["shard"][4000:].nunique() == after["shard"][4000:].nunique() == 1  # copies stay together
     stored = spark.read.parquet(path)
     assert {r.map_version for r in stored.select("map_version").distinct().collect()} == {2, 3}
 
 
+def test_only_copies_that_overfill_a_shard_are_separated(spark):
+    # Made-up texts: half of all rows are one text, a tenth another, and the rest differ.
+    text = (F.when(F.col("id") % 2 == 0, "half of all rows have this text")
+            .when(F.col("id") % 10 == 1, "a tenth of the rows have this").otherwise(F.concat(F.lit("number "), F.col("id") + 10 ** 18)))
+    frame = spark.range(6000).select(F.col("id").alias("doc_id"), text.alias("text")).repartition(4)
+    rows = sharding.shard_records(frame).toPandas()
+    groups = rows.groupby("text_crc32")["shard"].nunique()
+    assert sorted(groups)[-2:] == [1, rows[rows["doc_id"] % 2 == 0]["shard"].nunique()] and groups.max() >= 4
+    load = rows.groupby("shard")["size"].sum()
+    assert len(load) == 8 and load.max() < 1.1 * load.min() and len(rows) == 6000
+
+
 def test_mix_meets_its_targets(spark, docs):
     rows = mixing.mix_sources(docs).toPandas()
     sources = defaultdict(int)
