@@ -5,6 +5,10 @@ centroids, one per half, names a cell; K + K centroids give K * K cells.  A
 query walks the cells by summed distance of the two halves with a heap, until
 the cells it has seen hold enough entries, and those entries are ranked by
 their exact inner product.
+
+The nearest cells are those with the largest products only among vectors of
+equal length.  So for choosing cells, every stored vector gets one more
+component that makes it as long as the longest; queries get a zero there.
 """
 
 from __future__ import annotations
@@ -71,6 +75,11 @@ def walk_cells(first: np.ndarray, second: np.ndarray, counts: np.ndarray, enough
     return found
 
 
+def equally_long(points: np.ndarray, length: float) -> np.ndarray:
+    """``points`` with one more component that brings each to ``length``."""
+    return np.column_stack([points, np.sqrt(np.maximum(length ** 2 - (points ** 2).sum(axis=1), 0))])
+
+
 def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """vec_id and vector of the rows that can take part in a search."""
     vector = F.col(vector_column).cast("array<double>")
@@ -107,14 +116,16 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, centroids: int =
     enough = max(50 * k, int(candidate_share * n))
     share = min(1.0, FIT_VECTORS / n)
     sample = entries.where(F.pmod(F.xxhash64("vector"), F.lit(1 << 20)) < share * (1 << 20)).orderBy("ids").toPandas()
-    points = np.stack(sample["vector"].to_numpy())
+    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
+    longest = entries.agg(F.sqrt(F.max(square))).first()[0]
+    points = equally_long(np.stack(sample["vector"].to_numpy()), longest)
     books = [fit_codebook(points[:, :half], centroids, seed), fit_codebook(points[:, half:], centroids, seed)]
     k1, k2 = map(len, books)
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                points = np.stack(batch["vector"].to_numpy())
+                points = equally_long(np.stack(batch["vector"].to_numpy()), longest)
                 yield batch.assign(cell=closest(points[:, :half], books[0]) * k2 + closest(points[:, half:], books[1]))
 
     cells = stage(entries.mapInPandas(assign, "vector array<double>, ids array<long>, cell int"), "cells")
@@ -130,8 +141,9 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, centroids: int =
         for batch in batches:
             out = []
             for query, vector in zip(batch["vec_id"], batch["vector"], strict=True):
+                aim = np.append(vector * (longest / np.linalg.norm(vector)), 0.0)
                 found = np.array(walk_cells(*(distances(x[None], b)[0] for x, b in
-                                              zip((vector[:half], vector[half:]), books, strict=True)),
+                                              zip((aim[:half], aim[half:]), books, strict=True)),
                                             counts, enough))
                 for shelf in np.unique(found // k2):
                     mine = found[found // k2 == shelf]

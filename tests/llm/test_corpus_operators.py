@@ -156,6 +156,23 @@ def test_one_more_shard_moves_few_records(spark, scratch):
     assert {r.map_version for r in stored.select("map_version").distinct().collect()} == {2, 3}
 
 
+@pytest.mark.parametrize("lengths", ["equal", "mixed"])
+def test_neighbour_recall_with_most_entries_skipped(spark, lengths):
+    rng = np.random.default_rng(3)  # made-up vectors around 40 centres
+    points = rng.standard_normal((40, 16))[rng.integers(0, 40, 6000)] + 0.4 * rng.standard_normal((6000, 16))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    if lengths == "mixed":
+        points *= rng.lognormal(0, 0.5, (6000, 1))
+    frame = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = nearest.search(frame, frame.where("vec_id % 100 = 0"), candidate_share=0.3).toPandas()
+    hits = 0
+    for query, rows in found.groupby("query_id"):
+        scores = points @ points[query]
+        scores[query] = -np.inf
+        hits += len(set(np.argsort(-scores)[:20]) & set(rows["vec_id"]))
+    assert found["query_id"].nunique() == 60 and hits >= 0.9 * 60 * 20
+
+
 def test_only_copies_that_overfill_a_shard_are_separated(spark):
     # Made-up texts: half of all rows are one text, a tenth another, and the rest differ.
     text = (F.when(F.col("id") % 2 == 0, "half of all rows have this text")
