@@ -110,35 +110,46 @@ def streaming_top_titles(spark: SparkSession, tables_dir: str, k: int = 10,
 def streaming_daily_pay(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Daily pay per level by reporting day, lines over 7 days late set aside.
 
-    Three queries share the cleaned stream: closed days in append mode
-    (each day emitted once the watermark passes it), running updates of
-    every day, and per-day counts of late lines.  A line is late when it
-    arrived more than 7 days after it was reported; because lines arrive
-    in order, the 7-day watermark never drops a line that is not late.
+    Three queries share the cleaned stream: closed days in append mode,
+    running updates of every day, and per-day counts of late lines.  A line is
+    late when it arrived more than 7 days after it was reported.  A day is
+    closed, and emitted to ``closed_days``, once a line has arrived more than
+    7 days after its end.  The days still open when the input is drained are
+    added to ``open_days`` with the time of the run.
     """
     run = run_dir or new_run_dir(spark, "stream-daily-pay")
     clean = file_stream(spark, _ingest(spark, tables_dir, run))
-    timed = clean.where(F.col("reported_at").isNotNull()).withColumn(
-        "late", F.col("received_at") > F.col("reported_at") + F.expr(f"INTERVAL {LATE_AFTER}"))\
-        .withColumn("event_time", event_time(F.col("reported_at")))
-
-    def daily(frame: DataFrame) -> DataFrame:
-        return frame.where(~F.col("late")).withWatermark("event_time", LATE_AFTER).groupBy(
-            F.window("event_time", "1 day").alias("w"), "experience_level").agg(
-            F.count(F.lit(1)).alias("count"), F.avg("salary_in_eur").alias("avg_salary_eur")).select(
+    timed = clean.withColumns({
+        "late": F.col("received_at") > F.col("reported_at") + F.expr(f"INTERVAL {LATE_AFTER}"),
+        "event_time": event_time(F.col("reported_at")), "arrival": event_time(F.col("received_at"))})
+    # Every line also stands for the time of its arrival, which moves the watermark but counts for no day.
+    counted = F.struct(F.col("event_time").alias("at"), F.col("salary_in_eur").alias("pay"))
+    arrived = F.struct(F.col("arrival").alias("at"), F.lit(None).cast("double").alias("pay"))
+    moments = timed.select("experience_level", F.explode(
+        F.when(F.col("late") | F.col("event_time").isNull(), F.array(arrived)).otherwise(F.array(counted, arrived))
+    ).alias("moment")).select("experience_level", "moment.*")
+
+    def daily() -> DataFrame:
+        return moments.withWatermark("at", LATE_AFTER).groupBy(
+            F.window("at", "1 day").alias("w"), "experience_level").agg(
+            F.count("pay").alias("count"), F.avg("pay").alias("avg_salary_eur")).where("count > 0").select(
             wall_clock(F.col("w.start")).alias("window_start"), wall_clock(F.col("w.end")).alias("window_end"),
             "experience_level", "count", "avg_salary_eur")
 
-    closed = run_to_sink(daily(timed), f"{run}/closed_days", f"{run}/checkpoints/closed")
-    updates = run_batches(daily(timed), _append_epoch(f"{run}/day_updates"), f"{run}/checkpoints/updates",
+    closed = run_to_sink(daily(), f"{run}/closed_days", f"{run}/checkpoints/closed")
+    updates = run_batches(daily(), _append_epoch(f"{run}/day_updates"), f"{run}/checkpoints/updates",
                           "update")
-    late = timed.where(F.col("late")).groupBy(  # no watermark: it would drop the latest lines
+    late = timed.where("late").groupBy(  # no watermark: it would drop the latest lines
         F.window("event_time", "1 day").alias("w")).agg(F.count(F.lit(1)).alias("late_rows")).select(
         wall_clock(F.col("w.start")).alias("day"), "late_rows")
     late_q = run_batches(late, _append_epoch(f"{run}/late_days"), f"{run}/checkpoints/late", "update")
     for q in (closed, updates, late_q):
         q.awaitTermination()
-    return _latest(spark, f"{run}/day_updates", ["window_start", "experience_level"])
+    days = _latest(spark, f"{run}/day_updates", ["window_start", "experience_level"])
+    done = spark.read.schema(days.schema).parquet(f"{run}/closed_days/").select("window_start").distinct()
+    (days.join(done, "window_start", "left_anti").withColumn("published_at", F.current_timestamp())
+     .write.mode("append").parquet(f"{run}/open_days"))
+    return days
 
 
 def asof_stream(spark: SparkSession, replies: DataFrame, rows: DataFrame, run: str, once: bool = True):

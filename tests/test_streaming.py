@@ -81,6 +81,10 @@ def test_daily_pay_sets_late_lines_aside(spark, scratch):
             line(4, T + timedelta(days=1), 0, level="Senior"), line(5, None, 0)]
     spark.createDataFrame(rows, cols).write.parquet(f"{tables}/pay_records.parquet")
     got = sorted((r.window_start, r.window_end, r.experience_level, r["count"], r.avg_salary_eur)
-                 for r in streaming_daily_pay(spark, tables).collect())
+                 for r in streaming_daily_pay(spark, tables, f"{scratch}/run").collect())
     assert got == [(T, T + timedelta(days=1), "mid", 2, pytest.approx(1880.0)),
                    (T + timedelta(days=1), T + timedelta(days=2), "senior", 1, pytest.approx(940.0))]
+    # The late line arrived more than 7 days after the first day's end, but not after the second's.
+    published = {name: [r.window_start for r in spark.read.parquet(f"{scratch}/run/{name}/").collect()]
+                 for name in ("closed_days", "open_days")}
+    assert published == {"closed_days": [T], "open_days": [T + timedelta(days=1)]}
