@@ -40,13 +40,13 @@ def _ingest(spark: SparkSession, tables_dir: str, run: str) -> str:
     return f"{run}/clean/"
 
 
-def _write_epoch(df: DataFrame, path: str, epoch: int) -> None:
-    """Write one epoch's rows to ``path/epoch=N``.
+def _write_epoch(df: DataFrame, path: str, epoch: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write one epoch's rows to ``path/epoch=N``, in folders by ``partition_by``.
 
     A micro-batch that runs again after a failure replaces its own folder,
     so the log never holds an epoch twice.
     """
-    df.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path}/epoch={epoch}")
 
 
 def _append_epoch(path: str):
@@ -158,10 +158,12 @@ def asof_stream(spark: SparkSession, replies: DataFrame, rows: DataFrame, run: s
     ``replies`` carries response_id, fetched_at, status_code and body;
     ``rows`` carries row_id, reported_at and salary_in_usd.  Both arrive on
     one tagged stream.  Each epoch stores its new replies and rows,
-    converts the new rows with intervals from every reply stored so far,
+    converts the new rows with intervals from the replies stored so far,
     and re-converts stored rows reported in the hours a new reply can
     change (a reply moves the end of the previous interval and starts its
-    own, both within an hour).  ``latest_conversions(spark, run)`` reads the
+    own, both within an hour).  What is stored lies in folders by day, and an
+    epoch reads only the days next to those of its own rows and replies.
+    ``latest_conversions(spark, run)`` reads the
     latest conversion of each row, whatever order its inputs came in.
     """
     tagged = replies.select(F.lit("reply").alias("kind"), "response_id", "fetched_at", "status_code", "body") \
@@ -179,17 +181,25 @@ def asof_stream(spark: SparkSession, replies: DataFrame, rows: DataFrame, run: s
         new_replies = batch.where(F.col("kind") == "reply").select("response_id", "fetched_at",
                                                                    "status_code", "body")
         new_rows = batch.where(F.col("kind") == "row").select("row_id", "reported_at", "salary_in_usd")
-        _write_epoch(new_replies, reply_log, epoch)
-        _write_epoch(new_rows, row_log, epoch)
+        _write_epoch(new_replies.withColumn("day", F.to_date("fetched_at")), reply_log, epoch, ("day",))
+        _write_epoch(new_rows.withColumn("day", F.to_date("reported_at")), row_log, epoch, ("day",))
+        # One date per day that the epoch touches, and the days before and after it.
+        at = F.coalesce("fetched_at", "reported_at")
+        days = [r.day for r in batch.select(F.explode(F.array(*(F.date_add(F.to_date(at), n) for n in (-1, 0, 1))))
+                                            .alias("day")).where("day IS NOT NULL").distinct().collect()]
+
+        def stored(log: str, kind: DataFrame) -> DataFrame:
+            schema = f"{', '.join(f'{name} {of}' for name, of in kind.dtypes)}, epoch long, day date"
+            return spark.read.schema(schema).parquet(log).where(F.col("day").isin(days)).select(*kind.columns)
+
         todo = new_rows
         touched = new_replies.select(F.explode(F.array(
             bucket(F.col("fetched_at")) - 1, bucket(F.col("fetched_at")), bucket(F.col("fetched_at")) + 1))
             .alias("b")).distinct()
         if not touched.isEmpty():
-            stored = spark.read.parquet(row_log).drop("epoch")
-            todo = stored.join(touched, bucket(F.col("reported_at")) == F.col("b"), "left_semi") \
+            todo = stored(row_log, new_rows).join(touched, bucket(F.col("reported_at")) == F.col("b"), "left_semi") \
                 .unionByName(new_rows).dropDuplicates(["row_id"])
-        intervals = lookups.rate_validity_intervals(spark.read.parquet(reply_log).drop("epoch"))
+        intervals = lookups.rate_validity_intervals(stored(reply_log, new_replies))
         _write_epoch(lookups.convert_asof(todo, intervals), out_log, epoch)
         batch.unpersist()
 

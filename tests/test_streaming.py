@@ -45,7 +45,7 @@ def test_asof_stream_settles_whatever_arrives_first(spark, scratch):
     reply_schema = "response_id long, fetched_at timestamp_ntz, status_code int, body string"
     row_schema = "row_id long, reported_at timestamp_ntz, salary_in_usd double"
     # Made-up rows first: no reply yet, so they fall back to 0.94.
-    spark.createDataFrame([(1, T + timedelta(minutes=30), 100.0), (2, T + timedelta(hours=5), 100.0)],
+    spark.createDataFrame([(1, T + timedelta(minutes=30), 100.0), (2, T + timedelta(hours=5), 100.0), (3, None, 100.0)],
                           row_schema).coalesce(1).write.parquet(rows_dir)
     spark.createDataFrame([], reply_schema).write.parquet(replies_dir)
 
@@ -54,13 +54,17 @@ def test_asof_stream_settles_whatever_arrives_first(spark, scratch):
                     run).awaitTermination()
 
     run_once()
-    assert sorted((r.row_id, r.rate) for r in latest_conversions(spark, run).collect()) == [(1, 0.94), (2, 0.94)]
-    # A reply from before row 1 arrives late; row 1 is converted again.
-    spark.createDataFrame([(7, T, 200, '{"conversion_rate":0.9}')], reply_schema) \
+    assert sorted((r.row_id, r.rate) for r in latest_conversions(spark, run).collect()) == [(1, 0.94), (2, 0.94), (3, 0.94)]
+    # A reply from before row 1, on the day before, arrives late; row 1 is converted again.
+    spark.createDataFrame([(7, T - timedelta(minutes=10), 200, '{"conversion_rate":0.9}')], reply_schema) \
         .coalesce(1).write.mode("append").parquet(replies_dir)
     run_once()
     got = sorted((r.row_id, r.rate, r.salary_in_eur) for r in latest_conversions(spark, run).collect())
-    assert got == [(1, 0.9, 90.0), (2, 0.94, 94.0)]
+    assert got == [(1, 0.9, 90.0), (2, 0.94, 94.0), (3, 0.94, 94.0)]
+    # A row that arrives last still finds the reply of an earlier run.
+    spark.createDataFrame([(4, T + timedelta(minutes=40), 100.0)], row_schema).coalesce(1).write.mode("append").parquet(rows_dir)
+    run_once()
+    assert {r.row_id: r.rate for r in latest_conversions(spark, run).collect()} == {1: 0.9, 2: 0.94, 3: 0.94, 4: 0.9}
 
 
 def test_daily_pay_sets_late_lines_aside(spark, scratch):
