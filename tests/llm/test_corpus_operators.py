@@ -97,13 +97,14 @@ def test_small_and_chained_sets_link_exactly(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == components(rows, 3, 90)
 
 
-def test_repeated_passages(spark, docs):
+@pytest.mark.parametrize("map_cells", [passages.MAP_CELLS, 0])
+def test_repeated_passages(spark, docs, map_cells):
     rows, first = {i: t for i, t, _ in sample_rows()}, {}
     words = {i: WORD.findall((t or "").encode()) for i, t in rows.items()}
     for i in sorted(words):
         for j in range(len(words[i]) - 49):
             first.setdefault(tuple(words[i][j:j + 50]), i)
-    found = {r.doc_id: r for r in passages.remove_repeats(docs).collect()}
+    found = {r.doc_id: r for r in passages.remove_repeats(docs, map_cells=map_cells).collect()}
     for i, own in words.items():
         gone = np.zeros(len(own), bool)
         for j in range(len(own) - 49):
@@ -112,6 +113,16 @@ def test_repeated_passages(spark, docs):
         assert (found[i].n_words, found[i].n_removed, found[i].kept_text) == (len(own), gone.sum(), kept)
 
 
+def test_unique_windows_are_no_candidates(spark):
+    # Made-up texts of unique words; the last two also share a passage of 55 words.
+    shared = " ".join(prose(1, 55))
+    rows = [(i, " ".join(f"{i}w{j}" for j in range(400)) + (f" {shared}" if i >= 298 else "")) for i in range(300)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    for map_cells in (passages.MAP_CELLS, 0):
+        found = passages.candidate_windows(frame, map_cells=map_cells).toPandas()
+        assert set(found["doc_id"]) == {298, 299} and 12 <= len(found) < 150
+
+
 def test_encoding_equals_the_library(spark, docs):
     library = sentencepiece.SentencePieceProcessor(model_file=pieces.model_path())
     expected = {i: library.encode(t or "", add_eos=True) for i, t, _ in sample_rows()}
