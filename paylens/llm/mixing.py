@@ -5,8 +5,8 @@ source wins many.  Sainte-Laguë's rule hands them to the sources one by one, by
 the highest quotient target / (2k + 1), and deals each source's blocks to the
 shards in turn, so every shard has an integer quota per source.
 Within a source, a seeded hash puts the documents in a random but repeatable
-line; the source's quota takes that line's first blocks, starting over when
-the quota is larger than the source.
+line.  One shard after the other takes its quota of blocks from that line,
+starting over at its end when the quotas are larger than the source.
 """
 
 from __future__ import annotations
@@ -78,7 +78,7 @@ def block_quotas(targets: DataFrame, blocks: int = BLOCKS, shards: int = 8) -> D
     return (won.withColumn("start", F.coalesce(F.sum("won").over(earlier), F.lit(0)))
             .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
             .select("shard", "source", (dealt(F.col("start") + F.col("won")) - dealt(F.col("start"))).alias("quota"),
-                    "block_words").where("quota > 0"))
+                    "block_words"))
 
 
 def mix_sources(docs: DataFrame, blocks: int = BLOCKS, shards: int = 8, seed: int = 7,
@@ -87,7 +87,8 @@ def mix_sources(docs: DataFrame, blocks: int = BLOCKS, shards: int = 8, seed: in
     """How many words of each document the mix takes.
 
     Columns: doc_id, size (words), source_size, target (the source's), taken
-    (words taken, repeats counted; at most three times the size).  A null text
+    (words taken, repeats counted; at most three times the size), shard_words
+    (how many of those go to each shard).  A null text
     has no words, and a null source is a source of its own, last in order.
     Repeated rows count as separate documents.  Without any words the targets
     are null or 0 and nothing is taken.  An empty table gives an empty result.
@@ -97,28 +98,33 @@ def mix_sources(docs: DataFrame, blocks: int = BLOCKS, shards: int = 8, seed: in
         F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64(id_column, F.lit(seed)).alias("draw")), "document_sizes")
     targets = source_targets(sizes)
-    quotas = (block_quotas(targets, blocks, shards).groupBy(F.col("source").alias("winner"))
-              .agg((F.sum("quota") * F.first("block_words")).alias("won")))
+    so_far = F.sum("quota").over(Window.partitionBy("source").orderBy("shard")) * F.col("block_words")
+    quotas = (block_quotas(targets, blocks, shards).select(F.col("source").alias("winner"), so_far.alias("end"))
+              .groupBy("winner").agg(F.array_sort(F.collect_list(F.round("end").cast("long"))).alias("ends")))
+    # Where in the source's line each shard's blocks end.
+    ends = F.coalesce("ends", F.array_repeat(F.lit(0).cast("long"), shards))
     targets = targets.join(quotas, F.col("source").eqNullSafe(F.col("winner")), "left").select(
         F.col("source").alias("owner"), "source_size", "target",
-        F.least(F.round(F.coalesce("won", F.lit(0.0))).cast("long"), "cap").alias("words"))
+        F.transform(ends, lambda end: F.least(end, "cap")).alias("ends"))
     stretch = F.pmod(F.shiftright("draw", 20), F.lit(STRETCHES)).alias("stretch")
     sizes = sizes.withColumn("stretch", stretch)
     earlier = Window.partitionBy("source").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     starts = (sizes.groupBy("source", "stretch").agg(F.sum("size").alias("length"))
               .withColumn("begins", F.coalesce(F.sum("length").over(earlier), F.lit(0))))
     starts = stage(starts.join(targets, F.col("source").eqNullSafe(F.col("owner"))).select(
-        "owner", F.col("stretch").alias("part"), "begins", "source_size", "target", "words"), "source_line")
+        "owner", F.col("stretch").alias("part"), "begins", "source_size", "target", "ends"), "source_line")
     line = (Window.partitionBy("source", "stretch").orderBy("draw", "doc_id", "size")
             .rowsBetween(Window.unboundedPreceding, -1))
     placed = sizes.withColumn("offset", F.coalesce(F.sum("size").over(line), F.lit(0)))
-    rest = F.col("words") % F.col("source_size") - F.col("begins") - F.col("offset")
-    taken = F.floor(F.col("words") / F.col("source_size")) * F.col("size") + F.greatest(
-        F.lit(0), F.least(rest, F.col("size")))
+    before = F.col("begins") + F.col("offset")
+    taken = lambda end: (F.floor(end / F.col("source_size")) * F.col("size") + F.greatest(
+        F.lit(0), F.least(end % F.col("source_size") - before, F.col("size")))).cast("long")
+    up_to = F.when(F.col("source_size") > 0, F.transform("ends", taken)).otherwise(F.col("ends"))
     here = F.col("source").eqNullSafe(F.col("owner")) & (F.col("stretch") == F.col("part"))
-    return (placed.join(starts, here)
-            .select("doc_id", "size", "source_size", "target",
-                    F.when(F.col("source_size") > 0, taken).otherwise(0).cast("long").alias("taken")))
+    return (placed.join(starts, here).withColumn("up_to", up_to)
+            .select("doc_id", "size", "source_size", "target", F.element_at("up_to", -1).alias("taken"),
+                    F.transform("up_to", lambda n, shard: n - F.when(shard > 0, F.get("up_to", shard - 1)).otherwise(0))
+                    .alias("shard_words")))
 
 
 def apply_mix(docs: DataFrame, id_column: str = "doc_id", **options: object) -> DataFrame:

@@ -215,6 +215,21 @@ def test_mix_meets_its_targets(spark, docs):
         assert taken == pytest.approx(wanted, rel=0.02, abs=3)
 
 
+def test_each_shard_takes_its_own_quota(spark):
+    # Made-up texts of 1 to 50 words from three sources, the last too small for its share.
+    rows = [(i, " ".join(prose(i, 1 + i % 50)), "abc"[0 if i % 2 else 1 if i % 10 else 2]) for i in range(2000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(frame, blocks=900, shards=4).toPandas()
+    assert (mixed["shard_words"].map(sum) == mixed["taken"]).all() and mixed["shard_words"].map(min).min() >= 0
+    source = mixed["doc_id"].map({i: s for i, _, s in rows})
+    sizes = mixed.groupby(source)[["source_size", "target"]].first().reset_index()
+    quotas = mixing.block_quotas(spark.createDataFrame(sizes[["doc_id", "target"]].rename(columns={"doc_id": "source"})),
+                                 900, 4).toPandas()
+    for _, quota in quotas.iterrows():
+        words = mixed["shard_words"][source == quota["source"]].map(lambda w: w[int(quota["shard"])]).sum()
+        assert words == pytest.approx(quota["quota"] * quota["block_words"], abs=quota["block_words"] + 1)
+
+
 def test_block_quotas_follow_the_highest_quotients(spark):
     targets = {"a": 700.0, "b": 31.0, "c": 30.0, None: 5.5}
     frame = spark.createDataFrame(list(targets.items()), "source string, target double")
