@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.llm.tables import read_documents, stage
@@ -23,10 +23,14 @@ FAN_IN = 16
 ROUNDS = 2
 
 
+def normalised(text_column: str) -> Column:
+    """The text in lower case (A-Z only); null counts as empty."""
+    return F.translate(F.coalesce(F.col(text_column), F.lit("")), ascii_uppercase, ascii_lowercase)
+
+
 def text_digests(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Per row: id, SHA-256 of the normalised text, and an independent check hash."""
-    text = F.translate(F.coalesce(F.col(text_column), F.lit("")), ascii_uppercase, ascii_lowercase)
-    return (docs.select(F.col(id_column).alias("id"), text.alias("text"))
+    return (docs.select(F.col(id_column).alias("id"), normalised(text_column).alias("text"))
             .select("id", F.sha2("text", 256).alias("digest"), F.xxhash64("text").alias("check")))
 
 
@@ -75,12 +79,15 @@ def drop_copies(docs: DataFrame, keep: str = "largest", id_column: str = "doc_id
                 text_column: str = "text") -> DataFrame:
     """``docs`` with one row per distinct text, all columns unchanged.
 
-    A row delivered twice (same id, same text) also stays once.
+    A row delivered twice (same id, same text) also stays once.  Rows are told
+    apart by id and text, so another text under a copy's id stays, and a copy
+    without an id goes.
     """
     found = exact_duplicates(docs, keep, id_column, text_column)
-    copies = found.where("NOT kept AND doc_id IS NOT NULL").select(F.col("doc_id").alias("_copy_id"))
-    return (docs.join(copies, docs[id_column] == copies["_copy_id"], "left_anti")
-            .dropDuplicates([id_column, text_column]))
+    copies = found.where("NOT kept").select(F.struct(F.col("doc_id").alias("id"), F.col("text_sha256").alias("digest")).alias("key"))
+    key = F.struct(F.col(id_column).alias("id"), F.sha2(normalised(text_column), 256).alias("digest"))
+    return (docs.select(F.struct("*").alias("row"), key.alias("key")).join(copies, "key", "left_anti")
+            .dropDuplicates(["key"]).select("row.*"))
 
 
 def corpus_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -137,8 +137,9 @@ def apply_mix(docs: DataFrame, id_column: str = "doc_id", **options: object) ->
     copies = F.round(F.col("taken") / F.col("size")).cast("int")
     taken = (mix_sources(docs, id_column=id_column, **options).where("taken > 0")
              .groupBy(F.col("doc_id").alias("_taken_id")).agg(F.max(copies).alias("_copies")).where("_copies > 0"))
-    return (docs.join(taken, docs[id_column].eqNullSafe(taken["_taken_id"]))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*(docs[c] for c in docs.columns)))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"))
+    return (rows.join(taken, rows["id"].eqNullSafe(taken["_taken_id"]))
+            .select("row", F.explode(F.sequence(F.lit(1), "_copies"))).select("row.*"))
 
 
 def corpus_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

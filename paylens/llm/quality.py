@@ -168,7 +168,11 @@ def select_quality(docs: DataFrame, labels: DataFrame, k: int | None = None, see
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", **options: object) -> DataFrame:
-    """``docs`` without the rows that the resampling leaves out, all columns unchanged."""
+    """``docs`` without the rows that the resampling leaves out, all columns unchanged.
+
+    Rows are dropped by id: one without an id always stays, and rows that
+    share an id go together when one of them is left out.
+    """
     found = select_quality(docs, labels, id_column=id_column, **options)
     rejected = found.where("NOT kept").select(F.col("doc_id").alias("_rejected_id"))
     return docs.join(rejected, docs[id_column] == rejected["_rejected_id"], "left_anti")

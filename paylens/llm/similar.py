@@ -285,7 +285,11 @@ def similar_groups(docs: DataFrame, width: int, percent: int, id_column: str = "
 
 def drop_similar(docs: DataFrame, width: int = 5, percent: int = 80, id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
-    """``docs`` with the smallest id of every group of similar texts, all columns unchanged."""
+    """``docs`` with the smallest id of every group of similar texts, all columns unchanged.
+
+    Rows are dropped by id: one without an id always stays, and rows that
+    share an id go together when one of them has a similar text of smaller id.
+    """
     found = similar_groups(docs, width, percent, id_column, text_column)
     others = found.where("doc_id <> component_id").select(F.col("doc_id").alias("_similar_id"))
     return docs.join(others, docs[id_column] == others["_similar_id"], "left_anti")

@@ -13,7 +13,8 @@ from paylens.llm import exact_dedup, mixing, nearest, passages, pieces, quality,
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 # Made-up columns whose names the operators also use internally.
-CLASHES = {"id": "1", "digest": "x", "kept": "no", "size": "9", "root": "r", "start": "s", "_copy_id": "c"}
+CLASHES = {"id": "1", "digest": "x", "kept": "no", "size": "9", "root": "r", "start": "s", "_copy_id": "c", "_copy": "1", "_copies": "2",
+           "row": "r", "key": "k"}
 
 
 def prose(seed, n):
@@ -60,6 +61,18 @@ def test_exact_copies(spark, docs):
     assert sorted(r.doc_id for r in left.collect()) == sorted(max(ids) for ids in groups.values())
 
 
+def test_copies_are_dropped_by_id_and_text(spark):
+    # Made-up rows: an id with two texts, copies without an id, and one that differs in case only.
+    rows = [(1, "a"), (1, "other"), (2, "A"), (None, "a"), (None, "b"), (None, "B"), (3, None), (None, ""), (4, "c"), (4, "C")]
+    left = exact_dedup.drop_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, (r.text or "").lower()) for r in left) == [(0, "b"), (1, "other"), (2, "a"), (3, ""), (4, "c")]
+
+
+def test_mix_keeps_all_columns(spark, docs):
+    mixed = mixing.apply_mix(docs)
+    assert mixed.columns == docs.columns and mixed.where("_copies <> '2' OR row <> 'r'").isEmpty()
+
+
 def components(rows, width, percent):
     sets = {}
     for i, text, _ in rows:
