@@ -61,6 +61,13 @@ def test_misspelt_titles_equal_brute_force(spark):
     assert sorted(map(tuple, misspelt_titles(frame).collect())) == sorted(expected)
 
 
+def test_index_of_long_titles_is_never_broadcast(spark, scratch):
+    # Made-up titles: a small file whose index of shortened titles is hundreds of times larger.
+    spark.createDataFrame([(f"{i} " + "ab" * 200,) for i in range(20)], "job_title string").write.parquet(f"{scratch}/titles")
+    found = misspelt_titles(spark.read.parquet(f"{scratch}/titles"))
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_intervals_hold_the_right_share_of_resampled_means(spark):
     rng = np.random.default_rng(9)
     groups = {"even": np.full(30, 0.1), "few": rng.normal(50, 9, 29), "skewed": rng.lognormal(10, 1, 40),
