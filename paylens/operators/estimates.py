@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paylens.operators.quantiles import grouped_exact_quantiles
+from paylens.operators.joins import small_side
+from paylens.operators.quantiles import medians_without_folds
 
 # From the most specific group to all answers.
 GROUPS = (("experience_level", "job_category", "job_title"), ("experience_level", "job_category"),
@@ -20,6 +21,8 @@ LEAST = 50
 # An answer's own pay must not shape its estimate, so each fold has medians that leave it out.
 FOLDS = 5
 ALL_FOLDS = -1
+# Medians of one kind of group that every task may hold; their names can be long.
+WIDEST_BROADCAST = 200_000
 
 
 def fold_of(id_column: str) -> Column:
@@ -39,29 +42,30 @@ def learn_pay(kept: DataFrame, id_column: str = "row_id", amount: str = "salary_
     ``fold`` ALL_FOLDS has the medians of all answers.  Groups with fewer than
     ``least`` answers are left out, except the last.
     """
-    others = F.filter(F.sequence(F.lit(ALL_FOLDS), F.lit(FOLDS - 1)), lambda fold: fold != fold_of(id_column))
-    spread = (kept.select(F.explode(_groups(groups)).alias("group"), others.alias("folds"), F.col(amount).alias("pay"))
-              .select("group", F.explode("folds").alias("fold"), "pay"))
+    pay = kept.select(F.explode(_groups(groups)).alias("group"), fold_of(id_column).alias("own"), F.col(amount).alias("pay"))
     rank = F.substring_index("group", "\n", 1).cast("int")
-    return (grouped_exact_quantiles(spread, ["group", "fold"], "pay", [0.5]).withColumn("rank", rank)
+    return (medians_without_folds(pay, "group", "own", "pay", FOLDS).withColumn("rank", rank)
             .where((F.col("n") >= least) | (F.col("rank") == len(groups) - 1))
-            .select("rank", "group", "fold", F.col("q0").alias("estimate")))
+            .select("rank", "group", "fold", F.col("median").alias("estimate")))
 
 
 def estimate_pay(answers: DataFrame, model: DataFrame, learned: Column, id_column: str = "row_id",
                  groups: Sequence[Sequence[str]] = GROUPS) -> DataFrame:
-    """``id_column`` and estimate_eur for every answer; one row per id.
+    """``answers`` with estimate_eur, which is looked up in one kind of group after the other.
 
     ``learned`` tells which answers the model was learned from: they get the
     medians without their own fold.  Nulls and details never seen before fall
     back on a wider group.  Estimates are null only if the model is empty.
     """
     fold = F.when(learned, fold_of(id_column)).otherwise(F.lit(ALL_FOLDS))
+    found = answers.select("*", _groups(groups).alias("_groups"), fold.alias("_fold"))
+    for rank in range(len(groups)):
+        medians = model.where(F.col("rank") == rank).select(
+            F.col("group").alias("_group"), F.col("fold").alias("_of"), F.col("estimate").alias(f"_estimate{rank}"))
+        found = found.join(small_side(medians, WIDEST_BROADCAST), (F.col("_groups")[rank] == F.col("_group"))
+                           & (F.col("_fold") == F.col("_of")), "left").drop("_group", "_of")
     # A single answer to learn from leaves its own fold without a median; the last resort is that of all.
-    last = F.struct(F.lit(str(len(groups) - 1)).alias("group"), F.lit(ALL_FOLDS).alias("fold"), F.lit(1).alias("resort"))
-    asked = answers.select(id_column, F.explode(F.concat(
-        F.transform(_groups(groups), lambda g: F.struct(g.alias("group"), fold.alias("fold"), F.lit(0).alias("resort"))),
-        F.array(last))).alias("asked")).select(id_column, "asked.*")
-    best = F.min(F.when(F.col("estimate").isNotNull(), F.struct("resort", "rank", "estimate")))
-    return (asked.join(model, ["group", "fold"], "left").groupBy(id_column).agg(best.alias("best"))
-            .select(id_column, F.col("best.estimate").alias("estimate_eur")))
+    resort = model.where((F.col("rank") == len(groups) - 1) & (F.col("fold") == ALL_FOLDS)).agg(F.max("estimate").alias("_resort"))
+    estimates = [f"_estimate{rank}" for rank in range(len(groups))]
+    return found.crossJoin(F.broadcast(resort)).select(
+        *answers.columns, F.coalesce(*estimates, "_resort").alias("estimate_eur"))

@@ -5,6 +5,7 @@ import statistics
 from pyspark.sql import functions as F
 
 from paylens.operators.estimates import FOLDS, estimate_pay, fold_of, learn_pay
+from paylens.operators.quantiles import medians_without_folds
 
 SCHEMA = "row_id long, experience_level string, job_category string, job_title string, salary_in_eur double"
 
@@ -29,3 +30,22 @@ def test_one_answer_and_none_to_learn_from(spark):
     one = spark.createDataFrame([(1, "mid", None, "x", 50.0)], SCHEMA)
     assert estimate_pay(one, learn_pay(one), F.lit(True)).first().estimate_eur == 50.0
     assert estimate_pay(one, learn_pay(one.limit(0)), F.lit(False)).first().estimate_eur is None
+
+
+def test_medians_without_folds_equal_brute_force(spark):
+    rows = [(("a", "b", None)[i % 3], i % 7 % 3, None if i % 11 == 0 else float(i * i * 31 % 997) - 300) for i in range(500)]
+    rows += [("single", 2, 5.0)]
+    found = medians_without_folds(spark.createDataFrame(rows, "g string, own int, x double"), "g", "own", "x", 3).collect()
+    expected = {}
+    for g in ("a", "b", "single"):
+        for fold in range(-1, 3):
+            values = [x for name, own, x in rows if name == g and own != fold and x is not None]
+            if values:
+                expected[g, fold] = (len(values), statistics.median(values))
+    assert {(r.g, r.fold): (r.n, r["median"]) for r in found} == expected
+
+
+def test_answers_are_not_multiplied_to_look_up_their_estimates(spark):
+    kept = spark.createDataFrame([(i, "mid", "data", "analyst", 1.0 * i) for i in range(9)], SCHEMA)
+    model = spark.createDataFrame(learn_pay(kept).collect())
+    assert "Generate" not in estimate_pay(kept, model, F.lit(True))._jdf.queryExecution().executedPlan().toString()
