@@ -68,6 +68,12 @@ def test_index_of_long_titles_is_never_broadcast(spark, scratch):
     assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_large_groups_get_the_normal_interval(spark):
+    frame = spark.range(20_000).selectExpr("'a' job_title", "cast(id * 7919 % 20000 as double) salary_in_eur")
+    row, reach = mean_confidence(frame).first(), 1.959964 * np.arange(20_000).std() / 20_000 ** 0.5
+    assert (row.ci_low, row.ci_high) == pytest.approx((9999.5 - reach, 9999.5 + reach), rel=1e-7)
+
+
 def test_intervals_hold_the_right_share_of_resampled_means(spark):
     rng = np.random.default_rng(9)
     groups = {"even": np.full(30, 0.1), "few": rng.normal(50, 9, 29), "skewed": rng.lognormal(10, 1, 40),
