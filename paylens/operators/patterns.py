@@ -60,6 +60,16 @@ def rejection_patterns(rows: DataFrame, rejected: Column, store: Store, columns:
     return found.withColumn("share", F.col("rejected") / F.col("rows")).orderBy(F.desc("share"))
 
 
+def _covers(columns: Sequence[str], size: int, width: int) -> list[tuple[str, ...]]:
+    """Sets of ``width`` columns such that any ``size`` columns are together in one of them."""
+    missing, chosen = set(combinations(columns, size)), []
+    candidates = list(combinations(columns, min(width, len(columns))))
+    while missing:
+        chosen.append(max(candidates, key=lambda cover: len(missing.intersection(combinations(cover, size)))))
+        missing.difference_update(combinations(chosen[-1], size))
+    return chosen
+
+
 def column_rules(rows: DataFrame, store: Store, columns: Sequence[str] = FACT_COLUMNS, most_determinants: int = 3,
                  most_error: float = 0.05) -> DataFrame:
     """Which columns determine another one: determinants, dependent, answers, error.
@@ -72,7 +82,14 @@ def column_rules(rows: DataFrame, store: Store, columns: Sequence[str] = FACT_CO
     that contain its determinants, for the same dependent, are left out.
     """
     spark = rows.sparkSession
-    cells = store(rows.groupBy(*columns).agg(F.count("*").alias("n")), "cells")
+    # Few columns have few different values together, however many rows there are.  So rows are counted by some
+    # wider sets of columns first, and the many smaller sets are counted from those.
+    covers = _covers(columns, min(most_determinants + 1, len(columns)), most_determinants + 3)
+    texts = rows.select(*(F.col(c).cast("string").alias(c) for c in columns)).groupBy(*columns).agg(F.count("*").alias("n"))
+    dealt = texts.select("n", F.explode(F.array(*(F.struct(F.lit(i).alias("cover"), *(
+        (F.col(c) if c in cover else F.lit(None).cast("string")).alias(c) for c in columns))
+        for i, cover in enumerate(covers)))).alias("cell")).select("n", "cell.*")
+    cells = store(dealt.groupBy("cover", *columns).agg(F.sum("n").alias("n")), "cells")
     held: list[tuple[tuple[str, ...], str, int, float]] = []
     for size in range(1, most_determinants + 1):
         known = [(set(determinants), dependent) for determinants, dependent, _, _ in held]
@@ -85,9 +102,16 @@ def column_rules(rows: DataFrame, store: Store, columns: Sequence[str] = FACT_CO
             together.setdefault(used, []).append(used.index(c) + 1)
         if not together:
             break
-        choices = F.array(*(F.when(~F.greatest(*(F.col(c).isNull() for c in used)), F.struct(
-            F.lit(i).alias("used"), F.array(*(F.col(c).cast("string") for c in used)).alias("values")))
-            for i, used in enumerate(together)))
+        choices = F.array().cast("array<struct<used:int,values:array<string>>>")
+        for number, cover in enumerate(covers):
+            # Each set is counted from the first cover that holds it.
+            here = [(i, used) for i, used in enumerate(together)
+                    if next(k for k, c in enumerate(covers) if set(used) <= set(c)) == number]
+            if here:
+                choices = F.when(F.col("cover") == number, F.array(*(
+                    F.when(~F.greatest(*(F.col(c).isNull() for c in used)), F.struct(
+                        F.lit(i).alias("used"), F.array(*map(F.col, used)).alias("values")))
+                    for i, used in here))).otherwise(choices)
         counts = (cells.select("n", F.explode(F.filter(choices, F.isnotnull)).alias("c"))
                   .groupBy("c.used", "c.values").agg(F.sum("n").alias("n")))
         places = F.array(*(F.array(*map(F.lit, at)) for at in together.values()))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from paylens.operators.cleaning import stage
 from paylens.operators.disclosure import publishable_pay
-from paylens.operators.patterns import column_rules, rejection_patterns
+from paylens.operators.patterns import _covers, column_rules, rejection_patterns
 
 COLUMNS = ["a", "b", "c", "d", "e", "f"]
 
@@ -97,3 +97,9 @@ def test_no_hidden_count_follows_and_none_is_hidden_needlessly(spark, seed):
     assert all((r.answers, r.avg_salary_in_eur) == (None, None) if r.hidden else r.answers == counts[c] for c, r in cells.items())
     assert {c for c, n in counts.items() if n < 5} <= hidden and not unsafe(cells, hidden)
     assert all(unsafe(cells, hidden - {c}) for c in hidden if counts[c] >= 5)
+
+
+def test_any_columns_of_a_rule_are_counted_from_one_wider_set():
+    covers = _covers(COLUMNS + ["g", "h", "i", "j"], 4, 6)
+    assert all(any(set(used) <= set(cover) for cover in covers) for used in combinations(COLUMNS + ["g", "h", "i", "j"], 4))
+    assert len(covers) < 40 and _covers(COLUMNS[:2], 2, 6) == [("a", "b")]
